@@ -1,0 +1,13 @@
+"""Reference SQL (DuckDB dialect) that states what some queries return.
+
+Each statement reads the tables as views named after them. The tests compare each query with its
+statement; the SQL is written independently from the Spark plans.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+ORACLE_SQL: dict[str, str] = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
