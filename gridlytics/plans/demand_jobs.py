@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from gridlytics.functions.timecols import floor_to
 from gridlytics.operators import demand as D
 from gridlytics.plans.lake import Lake
+from gridlytics.session import shared_dir
 
 
 class DemandPlan:
     def __init__(self, spark: SparkSession, folder: str, as_of=D.AS_OF):
+        shared_dir(spark)
         self.lake = Lake(spark, folder)
         self.as_of = as_of
-        self.splits = D.leave_last_out(self.lake.sessions)
+        self.splits = D.leave_last_out(self.lake.sessions).checkpoint(eager=True)
 
     @property
     def train(self) -> DataFrame:

@@ -18,7 +18,7 @@ class ForecastPlan:
     """Shared sub-plans of the forecasting jobs for one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.lake = Lake(spark, folder)
+        self.lake = Lake(spark, folder, materialize=True)
         self.series = self.lake.hourly.select("station_id", "event_hour", "load_kwh")
 
     def origins(self) -> DataFrame:

@@ -13,15 +13,20 @@ from pyspark.sql import functions as F
 
 from gridlytics.operators import panel as P
 from gridlytics.operators import quality as Q
+from gridlytics.session import shared_dir
 from gridlytics.sources.tables import LAKE_TABLES, Tables
 
 
 class Lake:
     SOURCES = list(LAKE_TABLES)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, materialize: bool = False):
+        """``materialize`` checkpoints the clean sources and the hourly panel to the shared
+        checkpoint folder the first time they are used. Jobs that read them many times set it, so
+        each is computed once; single-use jobs leave it off and stay one lazy plan."""
         self.spark = spark
         self.folder = folder
+        self.materialize = materialize
         self.tables = Tables(spark, folder)
         self._tagged: dict[str, DataFrame] = {}
         self._clean: dict[str, DataFrame] = {}
@@ -71,10 +76,16 @@ class Lake:
             good = Q.repair_capacity(good)
         elif source == "bms":
             good = Q.repair_bms(good)
-        out = Q.drop_context(good)
+        out = self._keep(Q.drop_context(good))
         self._clean[source] = out
         return out
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        shared_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     def rule_report(self) -> DataFrame:
         parts = [Q.rule_report(self.tagged(s), s, Q.rules_for(s)) for s in self.SOURCES]
         out = parts[0]
@@ -101,7 +112,7 @@ class Lake:
     @cached_property
     def hourly(self) -> DataFrame:
         """The station x hour panel (see :func:`gridlytics.operators.panel.station_hourly_panel`)."""
-        return P.station_hourly_panel(self.sessions, self.snapshots, self.stations, self.weather)
+        return self._keep(P.station_hourly_panel(self.sessions, self.snapshots, self.stations, self.weather))
 
     @cached_property
     def data_day(self) -> DataFrame:
