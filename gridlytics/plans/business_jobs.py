@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlytics.operators import business as B
+from gridlytics.operators import ledger as L
 from gridlytics.operators.nearest import nearest
 from gridlytics.sources.tables import Tables
 
@@ -127,3 +128,27 @@ def predicted_idle_rate(spark: SparkSession, folder: str, as_of=B.AS_OF) -> Data
     t = Tables(spark, folder)
     hour = (as_of + datetime.timedelta(hours=1)).hour
     return B.predicted_idle_rate(B.hourly_profile_forecast(t.orders, as_of), t.piles, hour)
+
+
+def rate_meter_readings(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return L.rate_meter_readings(t.readings, t.orders, t.users)
+
+
+def wallet_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return L.wallet_ledger(t.wallet, t.users, t.orders)
+
+
+def screen_start_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order row screened as the start request that opened it."""
+    t = Tables(spark, folder)
+    return L.screen_start_requests(t.orders, t.users, t.piles)
+
+
+def reservation_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return L.reservation_conflicts(Tables(spark, folder).reservations)
+
+
+def notification_inbox(spark: SparkSession, folder: str, keep: int = 100) -> DataFrame:
+    return L.notification_inbox(L.order_events(Tables(spark, folder).orders), keep)
