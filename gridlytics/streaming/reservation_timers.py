@@ -32,24 +32,28 @@ REMIND_BEFORE, APPOINTMENT_GRACE, ASSIGN_GRACE = 600, 900, 30
 RES_QUEUE, RES_APPOINTMENT, RES_ACTIVE = C.RES_QUEUE, C.RES_APPOINTMENT, C.RES_ACTIVE
 
 
+def _int(v):
+    return None if v is None or pd.isna(v) else int(v)
+
+
 def _timers(key, batches, state):
     timers, waiting = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else ([], [])
     for pdf in batches:
         for r in pdf.itertuples(index=False):
-            rid, done = int(r.id), (None if pd.isna(r.fulfilled_s) else int(r.fulfilled_s))
-            if r.type == RES_APPOINTMENT and not pd.isna(r.start_s):
-                if r.remind_sent == 0:
-                    timers.append([int(r.start_s) - REMIND_BEFORE, rid, "reminder", done])
-                timers.append([int(r.end_s) + APPOINTMENT_GRACE, rid, "expired", done])
-            elif r.type == RES_QUEUE and r.status == RES_ACTIVE:
-                waiting.append([int(r.created_s), rid])
-            elif r.type == RES_QUEUE and not pd.isna(r.assign_s):
-                timers.append([int(r.assign_s) + ASSIGN_GRACE, rid, "expired", done])
+            rid, done = int(r.id), _int(r.fulfilled_s)
+            start, end, assign, created = _int(r.start_s), _int(r.end_s), _int(r.assign_s), _int(r.created_s)
+            if r.type == RES_APPOINTMENT and start is not None:
+                if _int(r.remind_sent) == 0:
+                    timers.append([start - REMIND_BEFORE, rid, "reminder", done])
+                if end is not None:
+                    timers.append([end + APPOINTMENT_GRACE, rid, "expired", done])
+            elif r.type == RES_QUEUE and r.status == RES_ACTIVE and created is not None:
+                waiting.append([created, rid])
+            elif r.type == RES_QUEUE and assign is not None:
+                timers.append([assign + ASSIGN_GRACE, rid, "expired", done])
             if done is not None:
                 timers.append([done, rid, "fulfilled", done])
-    watermark = state.getCurrentWatermarkMs() // 1000 if not state.hasTimedOut else None
-    if state.hasTimedOut:
-        watermark = state.getCurrentWatermarkMs() // 1000
+    watermark = state.getCurrentWatermarkMs() // 1000
     timers.sort()
     waiting.sort()
     out, keep = [], []
