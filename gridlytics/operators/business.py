@@ -111,7 +111,7 @@ def order_history(orders: DataFrame, piles: DataFrame, stations: DataFrame, page
     return o.join(p, "pile_id", "left").join(s, "station_id", "left").select(
         F.col("id").alias("order_id"), "user_id", "pile_code", "station_name", "position",
         F.ceil(F.col("position") / page_size).cast("int").alias("page"), "user_orders",
-        (is_open & (F.col("_open_pos") == 1)).alias("latest_open"),
+        F.coalesce(is_open & (F.col("_open_pos") == 1), F.lit(False)).alias("latest_open"),
     )
 
 
@@ -377,7 +377,8 @@ def clean_station_directory(places: DataFrame) -> DataFrame:
 
 def progress_series(readings: DataFrame) -> DataFrame:
     """Charging progress runs per order; a new run starts when minutes go backwards."""
-    r = readings.dropDuplicates(["order_id", "seq", "sim_minute", "reading_time", "energy_kwh", "power_kw", "pile_fault"])
+    replay = Window.partitionBy("order_id", "seq").orderBy("reading_time", "energy_kwh", "sim_minute")
+    r = readings.withColumn("_copy", F.row_number().over(replay)).filter(F.col("_copy") == 1).drop("_copy")
     order = Window.partitionBy("order_id").orderBy("seq", "reading_time")
     r = r.withColumn("_back", F.coalesce(F.col("sim_minute") < F.lag("sim_minute").over(order), F.lit(False)).cast("int"))
     r = r.withColumn("run", (F.sum("_back").over(order.rowsBetween(Window.unboundedPreceding, 0)) + 1).cast("int"))
