@@ -3,7 +3,7 @@
 Targets are bucketed on a latitude/longitude grid. Each query point looks only at the 3 x 3 block of
 cells around its own. Its k-th candidate is provably the true k-th neighbour when it lies within
 the distance that the block is guaranteed to cover; points that are not settled move on to a
-coarser grid, and whatever remains after the coarsest level is compared with every target. The
+coarser grid (each level's result is checkpointed so the plan stays shallow), and whatever remains after the coarsest level is compared with every target. The
 work per point therefore tracks local density instead of the total number of targets.
 """
 
@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlytics.functions.geo import EARTH_RADIUS_KM, haversine_km
+from gridlytics.session import shared_dir
 
 KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180.0
-CELL_DEGREES = (0.05, 0.25, 1.0, 5.0, 30.0)
+CELL_DEGREES = (0.1, 1.0, 10.0)
 
 
 def _cells(df: DataFrame, lat: str, lon: str, size: float) -> DataFrame:
@@ -38,6 +39,7 @@ def nearest(points: DataFrame, targets: DataFrame, k: int, cell_degrees=CELL_DEG
 
     Ranks are by distance, ties to the lower target id. Returns point_id, rank, target_id, distance_km.
     """
+    shared_dir(points.sparkSession)
     p = points.select("point_id", F.col("lat").alias("_plat"), F.col("lon").alias("_plon"))
     t = targets.select("target_id", F.col("lat").alias("_tlat"), F.col("lon").alias("_tlon"))
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
@@ -61,8 +63,9 @@ def nearest(points: DataFrame, targets: DataFrame, k: int, cell_degrees=CELL_DEG
         ok = top.groupBy("point_id").agg(
             F.count(F.lit(1)).alias("_n"), F.max("distance_km").alias("_kth"), F.first(cover).alias("_cover")
         ).filter((F.col("_n") >= k) & (F.col("_kth") <= F.col("_cover"))).select("point_id")
-        settled_parts.append(top.join(ok, "point_id", "left_semi").select("point_id", "rank", "target_id", "distance_km"))
-        pending = pending.join(ok, "point_id", "left_anti")
+        level = top.join(ok, "point_id", "left_semi").select("point_id", "rank", "target_id", "distance_km")
+        settled_parts.append(level.checkpoint(eager=True))
+        pending = pending.join(level.select("point_id").distinct(), "point_id", "left_anti").checkpoint(eager=True)
     rest = pending.crossJoin(t).select(
         "point_id", "target_id",
         haversine_km(F.col("_plat"), F.col("_plon"), F.col("_tlat"), F.col("_tlon")).alias("distance_km"),
