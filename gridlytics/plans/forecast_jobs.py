@@ -12,14 +12,24 @@ from gridlytics.operators import features as FT
 from gridlytics.operators import forecast as M
 from gridlytics.operators import reports as R
 from gridlytics.plans.lake import Lake
+from gridlytics.session import shared_dir
 
 
 class ForecastPlan:
     """Shared sub-plans of the forecasting jobs for one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.lake = Lake(spark, folder, materialize=True)
-        self.series = self.lake.hourly.select("station_id", "event_hour", "load_kwh")
+    def __init__(self, spark: SparkSession, folder: str, materialize: bool = False):
+        self.lake = Lake(spark, folder, materialize=materialize)
+        self._series = None
+
+    @property
+    def series(self) -> DataFrame:
+        """The station-hour load series, checkpointed on first use: it is small (three columns per
+        station hour) and every forecasting plan reads it several times."""
+        if self._series is None:
+            shared_dir(self.lake.spark)
+            self._series = self.lake.hourly.select("station_id", "event_hour", "load_kwh").checkpoint(eager=True)
+        return self._series
 
     def origins(self) -> DataFrame:
         return M.forecast_origins(self.series, M.TEST_START)

@@ -257,7 +257,7 @@ def publish_report_bundle(spark: SparkSession, folder: str, root: str | None = N
                           run_id: str | None = None) -> DataFrame:
     run_id = run_id or datetime.datetime.now().strftime("%Y%m%d_%H%M%S_") + uuid.uuid4().hex[:6]
     root = root or fresh_dir(spark, "bundle")
-    plan = forecast_jobs.ForecastPlan(spark, folder)
+    plan = forecast_jobs.ForecastPlan(spark, folder, materialize=True)
     reports = operation_reports(spark, folder, plan.lake)
     points = plan.intervals().withColumn("time", F.timestamp_add("HOUR", F.col("step") - 1, F.col("origin")))
     violations = forecast_jobs.M.validate_forecast(points, plan.lake.stations).count()
@@ -280,7 +280,7 @@ def run_health_summary(spark: SparkSession, folder: str) -> DataFrame:
     """SUCCESS or DEGRADED for a run of the lake jobs, from its audit facts: quality warnings and
     errors, the conservation audit, forecast-grid violations and models that fell back to a
     baseline."""
-    plan = forecast_jobs.ForecastPlan(spark, folder)
+    plan = forecast_jobs.ForecastPlan(spark, folder, materialize=True)
     lake = plan.lake
     report = lake.rule_report()
     audit = load_jobs.check_conservation(lake)
