@@ -341,8 +341,8 @@ def gap_safe_baseline(series: DataFrame, horizons=(1, 6, 24), weeks: int = WEEKS
         F.struct(F.lit(h).alias("horizon"), F.sum("_v").over(w.rangeBetween(0, h - 1)).alias("baseline_kwh"))
         for h in horizons
     ])
-    out = g.filter(F.col("_y").isNotNull() | (F.col("_h") <= F.col("_hi"))).select("station_id", "_h", "_y", "_hi", sums.alias("_s"))
-    out = out.join(s.select("station_id", "_h"), ["station_id", "_h"], "left_semi")
+    # Sum over the whole extended grid first; only then keep the hours that are in the series.
+    out = g.select("station_id", "_h", sums.alias("_s")).join(s.select("station_id", "_h"), ["station_id", "_h"], "left_semi")
     return out.select("station_id", _ts_from_hours(F.col("_h")).alias("event_hour"), F.inline("_s")).select(
         "station_id", "event_hour", F.col("horizon").cast("int").alias("horizon"), "baseline_kwh"
     )
