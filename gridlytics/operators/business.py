@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridlytics.functions import codes as C
 from gridlytics.functions.timecols import hhmm_to_minutes, minutes_to_hhmm
+from gridlytics.operators.stats import grouped_position
 
 AS_OF = datetime.datetime(2025, 6, 1)
 
@@ -95,23 +96,24 @@ def pile_usage(piles: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def order_history(orders: DataFrame, piles: DataFrame, stations: DataFrame, page_size: int = 20) -> DataFrame:
-    """Each user's orders newest first with page numbers, totals and the latest open order."""
+    """Each user's orders newest first with page numbers, totals and the latest open order.
+
+    Positions come from :func:`grouped_position`, and totals and the latest open order from
+    aggregates, so a user with a very large share of all orders never sits in one task.
+    """
     p = piles.select(F.col("id").alias("pile_id"), F.trim("code").alias("pile_code"))
     s = stations.select("station_id", F.trim("station_name").alias("station_name"))
-    by_user = Window.partitionBy("user_id")
-    newest = Window.partitionBy("user_id").orderBy(F.desc("start_time"), F.desc("id"))
-    is_open = F.col("status").isin(C.ORDER_CHARGING, C.ORDER_WAITING)
-    open_rank = Window.partitionBy("user_id", is_open).orderBy(F.desc("start_time"), F.desc("id"))
-    o = orders.select("id", "user_id", "pile_id", "station_id", "start_time", "status", "energy").withColumns({
-        "position": F.row_number().over(newest),
-        "user_orders": F.count(F.lit(1)).over(by_user),
-        "user_energy": F.sum("energy").over(by_user),
-        "_open_pos": F.row_number().over(open_rank),
-    })
-    return o.join(p, "pile_id", "left").join(s, "station_id", "left").select(
+    is_open = F.coalesce(F.col("status").isin(C.ORDER_CHARGING, C.ORDER_WAITING), F.lit(False))
+    o = orders.select("id", "user_id", "pile_id", "station_id", "start_time", "status", "energy")
+    o = grouped_position(o, "user_id", [F.desc_nulls_last("start_time"), F.desc("id")])
+    totals = o.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("user_orders"), F.sum("energy").alias("user_energy"),
+        F.min(F.when(is_open, F.col("position"))).alias("_open_pos"),
+    )
+    return o.join(totals, "user_id").join(p, "pile_id", "left").join(s, "station_id", "left").select(
         F.col("id").alias("order_id"), "user_id", "pile_code", "station_name", "position",
         F.ceil(F.col("position") / page_size).cast("int").alias("page"), "user_orders",
-        F.coalesce(is_open & (F.col("_open_pos") == 1), F.lit(False)).alias("latest_open"),
+        F.coalesce(F.col("position") == F.col("_open_pos"), F.lit(False)).alias("latest_open"),
     )
 
 

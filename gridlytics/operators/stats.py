@@ -57,3 +57,23 @@ def dense_ids(df: DataFrame, column: str, out: str) -> DataFrame:
 
 def clip(col: Column, lo: Column, hi: Column) -> Column:
     return F.least(F.greatest(col, lo), hi)
+
+
+def grouped_position(df: DataFrame, key: str, order: list, out: str = "position") -> DataFrame:
+    """1-based position of each row within its ``key`` group in the order ``order`` (Columns or
+    names, directions allowed), computed without putting a whole group in one task.
+
+    Rows are range-partitioned on (key, order), so a very large group spans many partitions. Each
+    partition counts its rows per key; a key's offset in a partition is the count of that key in
+    the partitions before it; the local row number only ever sorts one partition's share of a key.
+    """
+    shared_dir(df.sparkSession)
+    keys = [F.col(key)] + [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_pid", F.spark_partition_id())
+    ranged = ranged.checkpoint(eager=True)
+    counts = ranged.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", key).orderBy(*keys[1:])))
+    return local.join(offsets, ["_pid", key]).withColumn(out, (F.col("_off") + F.col("_local")).cast("int")).drop(
+        "_pid", "_off", "_local")

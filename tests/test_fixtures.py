@@ -171,3 +171,18 @@ def test_billing_stops_on_balance(spark):
     users = spark.createDataFrame([(5, 0.25)], "id long, balance double")
     r = rate_meter_readings(readings, orders, users).first()
     assert r.finish_type == "balance" and r.amount == 0.25 and r.energy_kwh == 0.25
+
+
+def test_grouped_position_splits_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from gridlytics.operators.stats import grouped_position
+
+    # One key holds most rows so that it spans several range partitions.
+    rows = [(1, i, float(i % 97)) for i in range(3000)] + [(k, i, float(i)) for k in range(2, 40) for i in range(20)]
+    df = spark.createDataFrame(rows, "k long, id long, v double").repartition(16)
+    got = grouped_position(df, "k", [F.desc("v"), "id"])
+    want = df.withColumn("position", F.row_number().over(Window.partitionBy("k").orderBy(F.desc("v"), "id")))
+    diff = got.select("k", "id", "position").exceptAll(want.select("k", "id", F.col("position").cast("int")))
+    assert diff.count() == 0
+    assert got.count() == len(rows)
