@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gridlytics.functions import codes as C
 from gridlytics.functions.timecols import epoch_seconds, hhmm_to_minutes
+from gridlytics.operators.stats import grouped_running_max
 
 # Functions of this module run in Python workers; ship them by value so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -158,8 +159,8 @@ def screen_start_requests(requests: DataFrame, users: DataFrame, piles: DataFram
     """First failure of each start request (an order row), or NULL when it may start.
 
     Open-order and busy-pile checks look at earlier requests of the same user or pile whose
-    sessions are still running at this start, using running maxima over ordered windows rather
-    than pairing requests.
+    sessions are still running at this start, using running maxima of their end times (computed
+    skew-safely, see :func:`grouped_running_max`) rather than pairing requests.
     """
     u = users.select(F.col("id").alias("user_id"), F.col("status").alias("_ustatus"), F.col("balance").alias("_bal"))
     p = piles.select(F.col("id").alias("pile_id"), F.col("status").alias("_pstatus"))
@@ -167,13 +168,8 @@ def screen_start_requests(requests: DataFrame, users: DataFrame, piles: DataFram
     end = F.coalesce("end_time", far)
     req = requests.select(F.col("id").alias("request_id"), "user_id", "pile_id", "start_time", "end_time",
                           "target_type", "target_value")
-    before = Window.orderBy("start_time", "request_id").rowsBetween(Window.unboundedPreceding, -1)
-    by_user = before.partitionBy("user_id")
-    by_pile = before.partitionBy("pile_id")
-    req = req.withColumns({
-        "_user_busy_until": F.max(end).over(by_user),
-        "_pile_busy_until": F.max(end).over(by_pile),
-    })
+    req = grouped_running_max(req, "user_id", ["start_time", "request_id"], end, "_user_busy_until")
+    req = grouped_running_max(req, "pile_id", ["start_time", "request_id"], end, "_pile_busy_until")
     x = req.join(u, "user_id", "left").join(p, "pile_id", "left")
     tt, tv = F.col("target_type"), F.col("target_value")
     limit = F.when(tt == C.TARGET_ENERGY, TARGET_LIMITS[C.TARGET_ENERGY]).when(

@@ -77,3 +77,20 @@ def grouped_position(df: DataFrame, key: str, order: list, out: str = "position"
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", key).orderBy(*keys[1:])))
     return local.join(offsets, ["_pid", key]).withColumn(out, (F.col("_off") + F.col("_local")).cast("int")).drop(
         "_pid", "_off", "_local")
+
+
+def grouped_running_max(df: DataFrame, key: str, order: list, value, out: str) -> DataFrame:
+    """Maximum of ``value`` over the strictly earlier rows of each ``key`` group in ``order``
+    (NULL for a group's first row), with the same range-partitioned plan as
+    :func:`grouped_position`, so a very large group is spread over many tasks."""
+    shared_dir(df.sparkSession)
+    keys = [F.col(key)] + [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = (df.withColumn("_val", value if not isinstance(value, str) else F.col(value))
+              .repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_pid", F.spark_partition_id()))
+    ranged = ranged.checkpoint(eager=True)
+    parts = ranged.groupBy("_pid", key).agg(F.max("_val").alias("_part"))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select("_pid", key, F.max("_part").over(before).alias("_carry"))
+    local = Window.partitionBy("_pid", key).orderBy(*keys[1:]).rowsBetween(Window.unboundedPreceding, -1)
+    x = ranged.withColumn("_local", F.max("_val").over(local)).join(carried, ["_pid", key])
+    return x.withColumn(out, F.greatest("_carry", "_local")).drop("_pid", "_val", "_carry", "_local")

@@ -186,3 +186,17 @@ def test_grouped_position_splits_a_hot_key(spark):
     diff = got.select("k", "id", "position").exceptAll(want.select("k", "id", F.col("position").cast("int")))
     assert diff.count() == 0
     assert got.count() == len(rows)
+
+
+def test_grouped_running_max_matches_window(spark):
+    from pyspark.sql import Window
+
+    from gridlytics.operators.stats import grouped_running_max
+
+    # One key holds most rows so that it spans several range partitions.
+    rows = [(1, i, float((i * 37) % 101)) for i in range(2500)] + [(k, i, float(i)) for k in range(2, 30) for i in range(15)]
+    df = spark.createDataFrame(rows, "k long, id long, v double").repartition(12)
+    got = grouped_running_max(df, "k", ["id"], "v", "prev_max")
+    w = Window.partitionBy("k").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("prev_max", F.max("v").over(w))
+    assert got.select("k", "id", "prev_max").exceptAll(want.select("k", "id", "prev_max")).count() == 0
