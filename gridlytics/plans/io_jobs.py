@@ -120,7 +120,7 @@ def referential_sample(spark: SparkSession, folder: str, station_ids: list[int]
     of those sessions and all weather. Default choice: the ``top`` stations with most session rows."""
     t = Tables(spark, folder)
     if station_ids is None:
-        per = t.sessions.groupBy("station_id").agg(F.count(F.lit(1)).alias("_n"))
+        per = t.sessions.filter(F.col("station_id").isNotNull()).groupBy("station_id").agg(F.count(F.lit(1)).alias("_n"))
         chosen = per.orderBy(F.desc("_n"), "station_id").limit(top).select("station_id")
     else:
         chosen = spark.createDataFrame([(int(s),) for s in station_ids], "station_id bigint")
