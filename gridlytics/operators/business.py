@@ -225,14 +225,17 @@ def reservation_status(reservations: DataFrame, orders: DataFrame, as_of=AS_OF)
         _slot_time("reserve_date", hhmm_to_minutes("reserve_start")).alias("_start"),
         _slot_time("reserve_date", hhmm_to_minutes("reserve_end")).alias("_end"),
     )
-    o = orders.select("user_id", "pile_id", F.col("start_time").alias("_ostart"))
+    # Orders are reduced per user and pile before joining, so no reservation is paired with every
+    # order of a heavy user: an appointment needs an order on its date, a queue entry an order
+    # after its assignment (that is, a latest start after it).
+    starts = orders.filter(F.col("start_time").isNotNull())
+    days = starts.select("user_id", "pile_id", F.to_date("start_time").alias("reserve_date")).distinct().withColumn(
+        "_on_day", F.lit(True))
+    latest = starts.groupBy("user_id", "pile_id").agg(F.max("start_time").alias("_latest"))
     appointment = F.col("type") == C.RES_APPOINTMENT
-    hit = (appointment & (F.to_date("_ostart") == F.col("reserve_date"))) | (
-        (~appointment) & (F.col("_ostart") > F.col("assign_time"))
-    )
-    fulfilled = (
-        r.join(o, ["user_id", "pile_id"]).filter(hit).select("id").distinct().withColumn("_fulfilled", F.lit(True))
-    )
+    r = r.join(days, ["user_id", "pile_id", "reserve_date"], "left").join(latest, ["user_id", "pile_id"], "left")
+    hit = (appointment & F.col("_on_day").isNotNull()) | ((~appointment) & (F.col("_latest") > F.col("assign_time")))
+    r = r.withColumn("_fulfilled", F.coalesce(hit, F.lit(False)))
     now = _ts(as_of)
     expired = (appointment & (now > F.col("_end") + F.expr("INTERVAL 15 MINUTES"))) | (
         (~appointment) & (F.col("status") == C.RES_ASSIGNED) & (now > F.col("assign_time") + F.expr("INTERVAL 30 SECONDS"))
@@ -244,7 +247,7 @@ def reservation_status(reservations: DataFrame, orders: DataFrame, as_of=AS_OF)
         .when(F.coalesce(remind, F.lit(False)), "remind_due")
         .otherwise("active")
     )
-    return r.join(fulfilled, "id", "left").select(F.col("id").alias("reservation_id"), state.alias("state"))
+    return r.select(F.col("id").alias("reservation_id"), state.alias("state"))
 
 
 FIRST_SLOT, LAST_SLOT, SLOT_MINUTES = 8 * 60, 21 * 60 + 30, 30
