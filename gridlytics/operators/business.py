@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridlytics.functions import codes as C
 from gridlytics.functions.timecols import hhmm_to_minutes, minutes_to_hhmm
-from gridlytics.operators.stats import grouped_position
+from gridlytics.operators.stats import grouped_position, rank_rows
 
 AS_OF = datetime.datetime(2025, 6, 1)
 
@@ -53,9 +53,9 @@ def station_revenue(orders: DataFrame, stations: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue")
     )
     names = stations.select("station_id", F.trim("station_name").alias("station_name"))
-    w = Window.orderBy(F.desc("revenue"), "station_id")
-    return per.join(names, "station_id").select(
-        "station_id", "station_name", "orders", "revenue", F.row_number().over(w).alias("rank")
+    joined = per.join(names, "station_id")
+    return rank_rows(joined, [F.desc("revenue"), F.col("station_id")]).select(
+        "station_id", "station_name", "orders", "revenue", "rank"
     )
 
 
@@ -137,9 +137,9 @@ def search_stations(stations: DataFrame, piles: DataFrame, text: str = "hub") ->
     needle = text.lower()
     match = F.contains(F.lower("station_name"), F.lit(needle)) | F.contains(F.lower("address"), F.lit(needle))
     idle = piles.filter(F.col("status") == C.PILE_IDLE).groupBy("station_id").agg(F.count(F.lit(1)).alias("idle_piles"))
-    w = Window.orderBy(F.desc("idle_piles"), "price", "station_id")
-    return stations.filter(F.coalesce(match, F.lit(False))).join(idle, "station_id").select(
-        "station_id", "idle_piles", "price", F.row_number().over(w).alias("rank")
+    found = stations.filter(F.coalesce(match, F.lit(False))).join(idle, "station_id")
+    return rank_rows(found, [F.desc("idle_piles"), F.col("price"), F.col("station_id")]).select(
+        "station_id", "idle_piles", "price", "rank"
     )
 
 

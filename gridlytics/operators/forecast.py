@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlytics.functions.timecols import EPOCH, epoch_seconds
+from gridlytics.operators.stats import rank_rows
 
 STEPS = 24
 WEEKS = 8
@@ -290,10 +291,8 @@ def forecast_health_rank(metrics: DataFrame, health: DataFrame) -> DataFrame:
     score = F.when(F.col("accuracy").isNull(), F.lit(None)).when(
         F.col("_u").isNull() | F.col("_f").isNull(), F.col("accuracy")
     ).otherwise(blend)
-    w = Window.orderBy(F.desc_nulls_last("score"), "station_id")
-    return x.withColumn("score", score.cast("double")).select(
-        "station_id", "accuracy", "score", F.row_number().over(w).alias("rank")
-    )
+    scored = x.withColumn("score", score.cast("double")).select("station_id", "accuracy", "score")
+    return rank_rows(scored, [F.desc_nulls_last("score"), F.col("station_id")])
 
 
 def weekday_profile_forecast(snapshots: DataFrame, weeks: int = 8, mape_days: int = 14) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlytics.functions.timecols import epoch_seconds, monday_weekday
+from gridlytics.operators.stats import rank_rows
 
 
 def on_data_day(panel: DataFrame, data_day: DataFrame) -> DataFrame:
@@ -51,10 +52,8 @@ def station_health_rank(panel: DataFrame, data_day: DataFrame) -> DataFrame:
         100 - 60 * F.col("fault_rate") - F.least(F.lit(20.0), 2 * F.col("_q"))
         - 100 * F.greatest(F.lit(0.0), F.col("utilization") - 0.85),
     )
-    w = Window.orderBy(F.desc("health"), "station_id")
-    return agg.withColumn("health", health).withColumn("rank", F.row_number().over(w)).select(
-        "station_id", "energy_kwh", "utilization", "fault_rate", "peak_queue", "health", "rank"
-    )
+    ranked = rank_rows(agg.withColumn("health", health), [F.desc("health"), F.col("station_id")])
+    return ranked.select("station_id", "energy_kwh", "utilization", "fault_rate", "peak_queue", "health", "rank")
 
 
 def district_map(rank: DataFrame, stations: DataFrame) -> DataFrame:
@@ -116,9 +115,9 @@ def tariff_band_contribution(panel: DataFrame) -> DataFrame:
 
 
 def station_alerts(rank: DataFrame) -> DataFrame:
-    w = Window.orderBy(F.desc("peak_queue"), "station_id")
-    return rank.filter((F.col("peak_queue") > 0) | (F.col("fault_rate") > 0)).select(
-        F.row_number().over(w).alias("alert_rank"), "station_id", "peak_queue", "fault_rate", "health"
+    alerts = rank.filter((F.col("peak_queue") > 0) | (F.col("fault_rate") > 0))
+    return rank_rows(alerts, [F.desc("peak_queue"), F.col("station_id")], "alert_rank").select(
+        "alert_rank", "station_id", "peak_queue", "fault_rate", "health"
     )
 
 

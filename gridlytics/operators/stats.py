@@ -94,3 +94,10 @@ def grouped_running_max(df: DataFrame, key: str, order: list, value, out: str) -
     local = Window.partitionBy("_pid", key).orderBy(*keys[1:]).rowsBetween(Window.unboundedPreceding, -1)
     x = ranged.withColumn("_local", F.max("_val").over(local)).join(carried, ["_pid", key])
     return x.withColumn(out, F.greatest("_carry", "_local")).drop("_pid", "_val", "_carry", "_local")
+
+
+def rank_rows(df: DataFrame, order: list, out: str = "rank") -> DataFrame:
+    """1-based position in a total order over the whole frame (``order`` must break all ties),
+    computed with :func:`with_global_index` instead of an unpartitioned window."""
+    return with_global_index(df, order, "_rank_index").withColumn(out, (F.col("_rank_index") + 1).cast("int")).drop(
+        "_rank_index")
