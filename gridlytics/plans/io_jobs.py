@@ -46,10 +46,11 @@ def ingest_archives(spark: SparkSession, pattern: str, raw_dir: str, manifest_di
     changed = checked.filter(F.col("_prev").isNotNull() & ~F.array_contains("_prev", F.col("sha256"))).collect()
     if changed:
         raise AR.ArchiveError("changed bytes under a known name: " + ", ".join(r.file_name for r in changed))
-    target = f"{raw_dir.rstrip('/')}/run_date={run_date}"
+    # Each ingestion writes a new folder; earlier raw files are never replaced.
+    target = f"{raw_dir.rstrip('/')}/run_date={run_date}/run={uuid.uuid4().hex[:12]}"
     lines = AR.archive_lines(spark, pattern)
-    lines.repartition("source").sortWithinPartitions("source", "line_no").select("source", "line").write.mode(
-        "overwrite").partitionBy("source").text(target)
+    lines.repartition("source").sortWithinPartitions("source", "line_no").select("source", "line").write.partitionBy(
+        "source").text(target)
     counts = []
     for source in LAKE_TABLES:
         n = AR.contract_csv_scan(spark, f"{target}/source={source}", source).count()
@@ -78,8 +79,8 @@ def prepare_nanos_feed(spark: SparkSession, path: str, work: str | None = None)
     and the dense station-hour load of the clean rows."""
     tagged = FD.clean_nanos_orders(FD.read_nanos_orders(spark, path))
     if work:
-        tagged.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{work}/rejected")
-        tagged.groupBy("reject_reason").count().write.mode("overwrite").parquet(f"{work}/reasons")
+        tagged.filter(F.col("reject_reason").isNotNull()).write.parquet(f"{work}/rejected")
+        tagged.groupBy("reject_reason").count().write.parquet(f"{work}/reasons")
         clean = tagged.filter(~F.col("duplicate") & F.col("reject_reason").isNull()).select(
             F.col("station_id").alias("station_id"), "order_key", F.col("charge_start_time").alias("created"),
             F.col("charge_end_time").alias("ended"), F.col("total_elec_kwh").alias("kwh"))
@@ -87,7 +88,7 @@ def prepare_nanos_feed(spark: SparkSession, path: str, work: str | None = None)
 
         hourly = allocate_intervals(clean, {"_kwh": "kwh"}, step=3600, bucket_col="event_hour").groupBy(
             "station_id", "event_hour").agg(F.sum("_kwh").alias("load_kwh"))
-        densify_hours(hourly).write.mode("overwrite").parquet(f"{work}/station_hourly")
+        densify_hours(hourly).write.parquet(f"{work}/station_hourly")
     return FD.reconcile(tagged)
 
 
@@ -101,13 +102,13 @@ def prepare_jsonl_feed(spark: SparkSession, path: str, work: str | None = None)
         from gridlytics.functions.timecols import epoch_seconds
 
         clean = tagged.filter(F.col("reject_reason").isNull())
-        clean.write.mode("overwrite").parquet(f"{work}/sessions")
+        clean.write.parquet(f"{work}/sessions")
         active = F.least(F.col("charging_seconds"), F.col("duration_seconds")).cast("double")
         hourly = allocate_intervals(clean.withColumnRenamed("station_name", "station_id"), {"_kwh": "energy_kwh"},
                                     start="start", end="end", step=3600, bucket_col="event_hour",
                                     end_seconds=epoch_seconds("start").cast("double") + active)
         dense = densify_hours(hourly.groupBy("station_id", "event_hour").agg(F.sum("_kwh").alias("load_kwh")))
-        dense.write.mode("overwrite").parquet(f"{work}/station_hourly")
+        dense.write.parquet(f"{work}/station_hourly")
     return tagged.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -134,7 +135,7 @@ def referential_sample(spark: SparkSession, folder: str, station_ids: list[int]
     out_dir = out_dir or fresh_dir(spark, "sample")
     counts = []
     for name, df in out.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}.parquet")
+        df.write.parquet(f"{out_dir}/{name}.parquet")
         counts.append((name, spark.read.parquet(f"{out_dir}/{name}.parquet").count()))
     return spark.createDataFrame(counts, "table_name string, rows long")
 
@@ -219,10 +220,10 @@ def build_operation_reports(spark: SparkSession, folder: str, out_dir: str | Non
     out_dir = out_dir or fresh_dir(spark, "reports")
     counts = []
     for name, df in operation_reports(spark, folder).items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
         counts.append((name, spark.read.parquet(f"{out_dir}/{name}").count()))
     doc = spark.createDataFrame(counts, "report string, rows long")
-    doc.coalesce(1).write.mode("overwrite").json(f"{out_dir}/report_document")
+    doc.coalesce(1).write.json(f"{out_dir}/report_document")
     return doc
 
 
@@ -233,14 +234,15 @@ class PublishError(ValueError):
 def publish_bundle(spark: SparkSession, sections: dict[str, DataFrame], checks: dict[str, bool], root: str,
                    run_id: str) -> DataFrame:
     """Write an immutable generation under ``root/generations/<run_id>`` in a common envelope, then
-    replace the small ``root/latest`` pointer. Any invalid section fails before the pointer moves."""
+    append the pointer record that makes it the latest. Any invalid section fails before the pointer
+    moves."""
     generated = datetime.datetime.now().isoformat(timespec="seconds")
     gen = f"{root}/generations/{run_id}"
     rows = []
     for name, df in sections.items():
         enveloped = df.select(F.lit(run_id).alias("run_id"), F.lit(generated).alias("generated_at"),
                               F.lit(name).alias("section"), F.to_json(F.struct(*df.columns)).alias("payload"))
-        enveloped.write.mode("overwrite").json(f"{gen}/{name}")
+        enveloped.write.json(f"{gen}/{name}")
         n = spark.read.json(f"{gen}/{name}").count()
         rows.append((name, n, bool(checks.get(name, True))))
     result = spark.createDataFrame(rows, "section string, rows long, valid boolean")
@@ -248,11 +250,19 @@ def publish_bundle(spark: SparkSession, sections: dict[str, DataFrame], checks:
         spark.createDataFrame([(run_id, generated, "FAILED")], "run_id string, generated_at string, status string") \
             .write.mode("append").json(f"{root}/attempts")
         raise PublishError(f"bundle {run_id} has invalid sections; the latest pointer was not moved")
+    # The pointer is an append-only log; its newest record names the published generation, so
+    # publishing never rewrites or removes an earlier pointer.
     pointer = spark.createDataFrame([(run_id, gen, generated)], "run_id string, path string, generated_at string")
-    pointer.coalesce(1).write.mode("overwrite").json(f"{root}/latest")
+    pointer.coalesce(1).write.mode("append").json(f"{root}/latest")
     return result
 
 
+def latest_generation(spark: SparkSession, root: str) -> DataFrame:
+    """The record of the most recently published generation under ``root``."""
+    log = spark.read.json(f"{root}/latest")
+    return log.orderBy(F.desc("generated_at"), F.desc("run_id")).limit(1)
+
+
 def publish_report_bundle(spark: SparkSession, folder: str, root: str | None = None,
                           run_id: str | None = None) -> DataFrame:
     run_id = run_id or datetime.datetime.now().strftime("%Y%m%d_%H%M%S_") + uuid.uuid4().hex[:6]

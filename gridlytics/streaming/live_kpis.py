@@ -1,8 +1,8 @@
 """Finished-order revenue by end date and station, kept current from the order stream.
 
 The aggregation runs in complete mode; its state is one row per (date, station), so it is bounded
-by the calendar and the station count, not by the number of orders. Each trigger overwrites the
-result table atomically per batch id, and the checkpoint makes a restart resume where it stopped.
+by the calendar and the station count, not by the number of orders. Each trigger appends the full
+result under its batch id and the newest batch is the answer, and the checkpoint makes a restart resume where it stopped.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlytics.functions.codes import ORDER_FINISHED
 from gridlytics.session import fresh_dir
-from gridlytics.streaming.common import parquet_stream, run_until_idle
+from gridlytics.streaming.common import latest_batch, parquet_stream, run_until_idle, write_batch
 
 RESULT_SCHEMA = "dt date, station_id bigint, orders bigint, revenue double"
 
@@ -30,11 +30,11 @@ def run_live_kpis(spark: SparkSession, folder: str, pattern: str, work: str) ->
     result = f"{work}/result"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select("dt", "station_id", "orders", "revenue").write.mode("overwrite").parquet(result)
+        write_batch(batch.select("dt", "station_id", "orders", "revenue"), result, batch_id)
 
     stream = live_kpis(parquet_stream(spark, folder, pattern))
     run_until_idle(stream.writeStream.outputMode("complete").foreachBatch(publish), f"{work}/checkpoint")
-    return spark.read.parquet(result)
+    return latest_batch(spark, result)
 
 
 def stream_live_kpis(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from gridlytics.functions import codes as C
 from gridlytics.functions.timecols import epoch_seconds, hhmm_to_minutes
 from gridlytics.session import fresh_dir
 from gridlytics.sources.tables import Tables
-from gridlytics.streaming.common import parquet_stream, run_until_idle, write_batch
+from gridlytics.streaming.common import parquet_stream, read_batches, run_until_idle, write_batch
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -99,7 +99,7 @@ def run_reservation_timers(spark: SparkSession, folder: str, pattern: str, order
     run_until_idle(stream.writeStream.outputMode("append").foreachBatch(publish), f"{work}/checkpoint")
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     try:
-        events = spark.read.parquet(f"{work}/events").drop("batch_id")
+        events = read_batches(spark, f"{work}/events", OUTPUT).drop("batch_id")
     except Exception:
         events = spark.createDataFrame([], OUTPUT)
     return events.select("pile_id", "reservation_id", "event",

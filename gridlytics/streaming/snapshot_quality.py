@@ -56,4 +56,4 @@ def stream_snapshot_quality(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     run_snapshot_quality(spark, folder, "station_snapshots.parquet", t.stations, work)
     run_snapshot_quality(spark, folder, "station_snapshots.parquet", t.stations, work)
-    return spark.read.parquet(f"{work}/clean").select("station_id", "record_time", "in_use", "idle", "fault")
+    return read_batches(spark, f"{work}/clean", "station_id long").select("station_id", "record_time", "in_use", "idle", "fault")
