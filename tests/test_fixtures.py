@@ -200,3 +200,17 @@ def test_grouped_running_max_matches_window(spark):
     w = Window.partitionBy("k").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("prev_max", F.max("v").over(w))
     assert got.select("k", "id", "prev_max").exceptAll(want.select("k", "id", "prev_max")).count() == 0
+
+
+def test_readings_after_a_stop_change_nothing(spark):
+    schema = ("order_id long, seq int, sim_minute int, reading_time timestamp_ntz, energy_kwh double, "
+              "power_kw double, pile_fault int")
+    base = [(1, 1, 1, T(2025, 3, 3), 1.0, 7.0, 0), (1, 2, 2, T(2025, 3, 3), 1.5, 7.0, 0)]
+    late = base + [(1, 3, 3, T(2025, 3, 3), 4.0, 7.0, 0), (1, 4, 4, T(2025, 3, 3), 0.0, 0.0, 1)]
+    orders = spark.createDataFrame([(1, 5, 1, 2.0, 1.0)],
+                                   "id long, user_id long, target_type int, target_value double, price_snapshot double")
+    users = spark.createDataFrame([(5, 100.0)], "id long, balance double")
+    first = rate_meter_readings(spark.createDataFrame(base, schema), orders, users).first()
+    again = rate_meter_readings(spark.createDataFrame(late, schema), orders, users).first()
+    assert first.finish_type == "target" and first.energy_kwh == 2.0 and first.amount == 2.0
+    assert (again.energy_kwh, again.amount, again.finish_type, again.last_seq) == (2.0, 2.0, "target", 2)
