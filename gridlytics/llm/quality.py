@@ -95,10 +95,10 @@ def limits(docs: DataFrame) -> DataFrame:
     Returns (lang, source, one column per ratio). Documents without words have no ratios and don't
     count; if no document has words, the result is empty.
     """
-    measured = docs.select("lang", "source", text_counts("text").alias("counts")).where("counts.n_words > 0")
+    measured = docs.select("lang", "source", text_counts("text").alias("counts"))
     ratios = measured.select("lang", "source", *[c.alias(name) for name, c in _ratios("counts").items()])
     groups = materialise(ratios.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(name).alias(name) for name in RATIOS]))
+        F.count("word_length").alias("n"), *[F.kll_sketch_agg_double(name).alias(name) for name in RATIOS])).where("n > 0")
 
     def merged(level: str, *keys: str) -> DataFrame:
         return groups.groupBy(*[F.col(k).alias(f"{level}_{k}") for k in keys]).agg(

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlytics.llm import html_text, licenses, mixing, packing, quality, url_templates
+from gridlytics.llm import html_text, licenses, mixing, near_duplicates, packing, quality, repeats, url_templates
 
 TOKENIZER = "word_bpe_49k.json"
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -33,11 +33,23 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, how many stand in repeated passages, and a checksum of the others."""
+    cleaned = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by its path template."""
     return url_templates.judge(_table(spark, folder, "pages"), URL_RULES)
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least nine tenths of their three-word phrases."""
+    return near_duplicates.components_of(_table(spark, folder, "documents"), width=3, percent=90)
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Order and number of passes in which documents are read so that sources reach their weights."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
