@@ -3,13 +3,14 @@
 Documents and n-grams span a sparse incidence matrix; its product with its own transpose holds the
 overlap of every two documents. Only few of these products can reach the wanted similarity, and
 bounds that follow from the documents' sizes find them: two similar documents differ in at most
-``d`` n-grams, so if the columns are cut into ``d + 1`` blocks, they agree in at least one block
+``d`` n-grams, so if the columns are cut into more than ``d`` blocks, they agree in at least one
 entirely. Documents that share a block land in one cluster, and there the product is taken block by
 block, adding up overlaps, until it decides which of them are linked.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,35 +52,47 @@ def set_id(grams: np.ndarray) -> np.int64:
 
 
 class Blocks:
-    """Column blocks for pairs whose similarity is at least ``percent``."""
+    """Column blocks for pairs whose similarity is at least ``percent``.
+
+    Two texts that differ in ``d`` n-grams agree in all but ``d`` of the blocks that either of them
+    uses, so each class of sizes has enough blocks for a text to use more than ``d``. The rare text
+    that doesn't is cut once more with other limits, as is any equally unlucky partner.
+    """
 
     def __init__(self, percent: int):
         self.percent = percent
-        self.highs = [1]
-        while self.highs[-1] < 1 << 40:
+        self.highs, self.plans = [1], [(0, 0)]
+        while self.highs[-1] < 1 << 32:
+            low = self.highs[-1] * percent / 100
             self.highs.append(max(self.highs[-1] + 1, int(self.highs[-1] * CLASS_RATIO)))
+            differing = (100 - percent) * 2 * self.highs[-1] // (100 + percent)
+            count = differing + 1
+            while differing and count < 2 * differing + 2:
+                unused = count * math.exp(-low / count)
+                if count - unused - 2 * math.sqrt(unused) > differing:
+                    break
+                count += 1 + count // 50
+            self.plans.append((differing, count))
 
     def keys(self, grams: np.ndarray) -> list[np.ndarray]:
         """Hashes of the document's blocks, in the class of its size and in those of larger partners."""
         size, found = len(grams), []
         low, high = np.searchsorted(self.highs, [size, 100 * size // self.percent])
         for c in range(low, high + 1):
-            differing = (100 - self.percent) * 2 * self.highs[c] // (100 + self.percent)
+            differing, count = self.plans[c]
             if differing:  # else only equal sets are that similar
-                self._cut(grams, differing + 1, U64(c), found, 0)
+                self._cut(grams, differing, count, np.array([c + 1], U64), found)
         return found
 
-    def _cut(self, grams: np.ndarray, count: int, salt: np.uint64, found: list[np.ndarray], depth: int) -> None:
+    def _cut(self, grams: np.ndarray, differing: int, count: int, salt: np.ndarray, found: list[np.ndarray], again: int = 3) -> None:
         limits = (np.arange(1, count, dtype=np.float64) * (2.0**64 / count)).astype(U64)
         cuts = np.concatenate(([0], np.searchsorted(grams, limits), [len(grams)]))
         total = np.concatenate((np.zeros(1, U64), np.cumsum(mix(grams + salt), dtype=U64)))
-        block = np.arange(count, dtype=U64)
-        keys = mix(total[cuts[1:]] - total[cuts[:-1]] + mix(block + (salt << U64(20))))
-        empty = np.flatnonzero(cuts[1:] == cuts[:-1]) if depth < 3 else []
-        for b in empty:  # agreeing on an empty block says little: cut these documents' n-grams anew
-            again = mix(salt + U64(b) + U64(1 << 40))
-            self._cut(np.sort(mix(grams ^ again)), count, again, found, depth + 1)
-        found.append(np.delete(keys, empty))
+        used = np.flatnonzero(cuts[1:] > cuts[:-1])
+        found.append(mix(total[cuts[used + 1]] - total[cuts[used]] + mix(used.astype(U64) + mix(salt))))
+        if len(used) <= differing and again:
+            salt = mix(salt)
+            self._cut(np.sort(mix(grams ^ salt)), differing, count, salt, found, again - 1)
 
 
 def _first_of_each(key: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -136,14 +136,14 @@ def plan_cuts(places: np.ndarray, prices: np.ndarray, length: int) -> list[int]:
     return cuts[::-1]
 
 
-def _places(ids: np.ndarray, ends: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _places(ids: np.ndarray, ends: np.ndarray, ends_sentence: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions where the stream may be cut, and what each costs."""
     price = np.full(len(ids) + 1, -1)
     price[np.flatnonzero(ends_sentence[np.minimum(ids, len(ends_sentence) - 1)]) + 1] = SENTENCE_CUT
     price[ends] = price[0] = 0
     natural = np.flatnonzero(price >= 0)
-    for g in np.flatnonzero(np.diff(natural) > STEP):
-        price[natural[g] + STEP : natural[g + 1] : STEP] = WORD_CUT
+    for g in np.flatnonzero(np.diff(natural) > step):
+        price[natural[g] + step : natural[g + 1] : step] = WORD_CUT
     places = np.flatnonzero(price >= 0)
     return places, price[places]
 
@@ -178,7 +178,7 @@ class _Packer:
         if not len(ids):
             return []
         ends = np.cumsum([n - done for _, n, done in self.docs])
-        cuts = plan_cuts(*_places(ids, ends, self.encoder.ends_sentence), self.length)
+        cuts = plan_cuts(*_places(ids, ends, self.encoder.ends_sentence, min(STEP, max(1, self.length // 8))), self.length)
         begin = cuts[-2] if len(cuts) > 1 else 0
         cuts = cuts[:-1] + _powers_of_two(begin, len(ids)) if last else cuts[:-1]
         pieces, d, at = [], 0, 0

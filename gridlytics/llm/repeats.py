@@ -89,7 +89,9 @@ def find_repeats(docs: DataFrame, width: int) -> DataFrame:
 
     # Where blocks with one anchor differ, a factor may end inside: one text of each has its windows compared.
     known = blocks.groupBy("anchor", "block").agg(F.count(F.lit(1)).alias("n"), F.min("version").alias("first"))
-    partly = known.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
+    # Reading the same columns as the join below lets both share one shuffle.
+    partly = known.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"), F.min("first").alias("any")).where(
+        "kinds > 1 and least = 1 and any is not null")
     index = known.join(partly.select("anchor", F.lit(True).alias("partly")), "anchor", "left").where("n > 1 or partly")
     found = blocks.join(index, ["anchor", "block"])
     compare = F.col("partly") & (F.col("version") == F.col("first"))
