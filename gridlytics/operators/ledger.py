@@ -31,11 +31,13 @@ FINISH = {None: "user", "fault": "fault", "energy": "target", "amount": "target"
 def rate_meter_readings(readings: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
     """Bill each order's readings in sequence until the first stop: pile fault, energy, amount or
     minute target reached, or the user's balance used up. Energy and amount are clamped to the
-    target or balance; energy is kept to 3 decimals and money to 2."""
-    r = readings.dropDuplicates(["order_id", "seq"])
+    target, then to the balance (a negative one counts as 0); energy is kept to 3 decimals and money
+    to 2. Of repeated readings the earliest counts."""
+    reading = F.struct("reading_time", "sim_minute", "energy_kwh", "pile_fault")
+    r = readings.groupBy("order_id", "seq").agg(F.min(reading).alias("_r")).select("order_id", "seq", "_r.*")
     o = orders.select(F.col("id").alias("order_id"), "user_id", "target_type", "target_value",
                       F.col("price_snapshot").alias("price"))
-    u = users.select(F.col("id").alias("user_id"), F.col("balance").alias("_balance"))
+    u = users.select(F.col("id").alias("user_id"), F.greatest("balance", F.lit(0.0)).alias("_balance"))
     x = r.join(o, "order_id").join(u, "user_id", "left")
     w = Window.partitionBy("order_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     x = x.withColumns({"_e": F.sum("energy_kwh").over(w), "_n": F.count(F.lit(1)).over(w)})
@@ -61,12 +63,15 @@ def rate_meter_readings(readings: DataFrame, orders: DataFrame, users: DataFrame
         F.when(stop == "fault", F.col("_stop._e") - F.col("_stop.energy_kwh"))
         .when(stop == "energy", F.col("target_value"))
         .when(stop == "amount", F.col("target_value") / F.col("price"))
-        .when(stop == "balance", F.col("_balance") / F.col("price"))
+        .when(stop == "balance", F.coalesce("_balance", F.lit(0.0)) / F.col("price"))
         .when(stop == "minutes", F.col("_stop._e"))
         .otherwise(F.col("_last._e"))
     )
+    funds = F.coalesce("_balance", F.lit(0.0))
+    beyond = stop.isNotNull() & (energy * F.col("price") > funds)
+    energy, stop = F.when(beyond, funds / F.col("price")).otherwise(energy), F.when(beyond, "balance").otherwise(stop)
     energy = F.round(F.greatest(energy, F.lit(0.0)), 3)
-    amount = F.when(stop == "balance", F.round(F.col("_balance"), 2)).when(
+    amount = F.when(stop == "balance", F.round(funds, 2)).when(
         stop == "amount", F.round(F.col("target_value"), 2)).otherwise(F.round(energy * F.col("price"), 2))
     finish = F.when(stop.isin("energy", "amount", "minutes"), "target").otherwise(F.coalesce(stop, F.lit("user")))
     return y.select(
@@ -91,7 +96,8 @@ def _fold_wallet(pdf: pd.DataFrame) -> pd.DataFrame:
     balance, refunded, seen = float(opening) if opening == opening else 0.0, {}, set()
     accepted, reasons, after = [], [], []
     for row in pdf.itertuples(index=False):
-        sig = (row.kind, row.order_id, row.amount, row.create_time)
+        order = row.order_id if row.order_id == row.order_id else None  # a missing id arrives as NaN, which equals nothing
+        sig = (row.kind, order, row.amount, row.create_time)
         reason = None
         if sig in seen:
             reason = "duplicate"
@@ -196,18 +202,18 @@ MIN_LEAD_SECONDS = 60
 
 def _fold_bookings(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values(["create_time", "id"], kind="mergesort")
-    active_users, booked = set(), []
+    busy_until, booked = {}, []
     out = []
     for row in pdf.itertuples(index=False):
         if row.lead is None or row.lead != row.lead or row.lead < MIN_LEAD_SECONDS:
             reason = "too_soon"
-        elif row.user_id in active_users:
+        elif busy_until.get(row.user_id, row.made) > row.made:
             reason = "duplicate_booking"
         elif any(d == row.reserve_date and row.s < e and row.e > s for d, s, e in booked):
             reason = "overlap"
         else:
             reason = None
-            active_users.add(row.user_id)
+            busy_until[row.user_id] = row.ends
             booked.append((row.reserve_date, row.s, row.e))
         out.append((row.id, row.pile_id, row.user_id, reason is None, reason))
     return pd.DataFrame(out, columns=["reservation_id", "pile_id", "user_id", "accepted", "reason"])
@@ -215,14 +221,15 @@ def _fold_bookings(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def reservation_conflicts(reservations: DataFrame) -> DataFrame:
     """Appointment requests checked in arrival order per pile: start within 60 s of the request (or
-    before it), a second active booking by the same user on the pile, or an overlap with an accepted
+    before it), a second booking by the same user on the pile before the first has ended, or an overlap with an accepted
     booking on the same pile and date."""
     appts = reservations.filter(F.col("type") == C.RES_APPOINTMENT)
     start = F.timestamp_add("MINUTE", hhmm_to_minutes("reserve_start"), F.col("reserve_date").cast("timestamp_ntz"))
     x = appts.select(
         "id", "pile_id", "user_id", "create_time", F.col("reserve_date").cast("string").alias("reserve_date"),
         hhmm_to_minutes("reserve_start").alias("s"), hhmm_to_minutes("reserve_end").alias("e"),
-        (epoch_seconds(start) - epoch_seconds("create_time")).cast("double").alias("lead"),
+        (epoch_seconds(start) - epoch_seconds("create_time")).cast("double").alias("lead"), epoch_seconds("create_time").alias("made"),
+        (epoch_seconds(start) + 60 * (hhmm_to_minutes("reserve_end") - hhmm_to_minutes("reserve_start"))).alias("ends"),
     )
     return x.groupBy("pile_id").applyInPandas(_fold_bookings, BOOKING_SCHEMA)
 
