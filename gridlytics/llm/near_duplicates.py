@@ -213,8 +213,14 @@ def documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     # One text stands for all with its set of n-grams.
     one = rows.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).join(clusters, "node")
-    sizes = one.groupBy("root").agg(F.ceil(F.greatest(F.count(F.lit(1)) / TASK_DOCS, F.sum("n") / TASK_NGRAMS)).cast("int").alias("parts"))
-    wanted = materialise(one.join(sizes, "root").select(F.col("doc_id").alias("of"), F.col("node").alias("expected"), "root", "parts"))
+    # A large cluster is split by size: similar sets are of one size class or of two that adjoin.
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / TASK_DOCS, F.sum("n") / TASK_NGRAMS)).cast("int").alias("parts")
+    large = one.groupBy("root").agg(parts).where("parts > 1").select("root", F.lit(True).alias("large"))
+    size = F.floor(F.log("n") / (math.log(100 / percent) * (1 + 1e-9))).cast("int")
+    split = one.join(large, "root", "left").withColumn(
+        "size", F.explode(F.when(F.col("large"), F.array(size, size + 1)).otherwise(F.array(F.lit(0)))))
+    wanted = materialise(split.join(split.groupBy("root", "size").agg(parts), ["root", "size"]).groupBy("root", "node").agg(
+        F.min("doc_id").alias("of"), F.collect_list(F.struct("size", "parts")).alias("tasks")).withColumnRenamed("node", "expected"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -222,13 +228,15 @@ def documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
             same = [len(g) > 0 and set_id(g) == e for g, e in zip(grams, batch.column(1).to_pylist())]
             kept = batch.filter(pa.array(same, pa.bool_()))
             sets = pa.array([g.tobytes() for g, s in zip(grams, same) if s], pa.binary())
-            yield pa.RecordBatch.from_arrays([*kept.columns[1:], sets], ["node", "root", "parts", "grams"])
+            yield pa.RecordBatch.from_arrays([*kept.columns[1:], sets], ["node", "root", "tasks", "grams"])
 
     members = join_small(docs.select("doc_id", "text"), wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select(
-        "text", "expected", "root", "parts").mapInArrow(gather, "node bigint, root bigint, parts int, grams binary")
-    part, other = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"), F.col("other")
-    members = members.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    links = members.groupBy("root", F.least("part", other).alias("i"), F.greatest("part", other).alias("j")).applyInPandas(
+        "text", "expected", "root", "tasks").mapInArrow(
+        gather, "node bigint, root bigint, tasks array<struct<size: int, parts: int>>, grams binary")
+    members = members.select("node", "root", "grams", F.inline("tasks")).withColumn(
+        "part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    links = members.groupBy("root", "size", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")).applyInPandas(
         _links(percent), "a bigint, b bigint")
     return rows.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
 
