@@ -28,6 +28,8 @@ CLASS_RATIO = 1.5
 TASK_DOCS, TASK_NGRAMS = 1024, 1 << 22
 #: Columns of the incidence matrix that are multiplied at once.
 COLUMNS = 4096
+#: Block keys that are tied at once before the shuffle.
+TIED_KEYS = 1 << 20
 
 
 def ngram_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -109,25 +111,33 @@ def _ties(node: np.ndarray, hub: np.ndarray) -> np.ndarray:
 def _sharing(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs (a, b) that tie together all texts that agree in a block.
 
-    Each batch of texts ties its own nodes and sends on one per block, so a block that very many
+    Texts read together tie their own nodes and send on one per block, so a block that very many
     texts share stays small in the shuffle.
     """
+    def tied_rows(keys: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
+        key, node = np.concatenate(keys).view(np.int64), np.concatenate(nodes)
+        order = np.lexsort((node, key))
+        key, node = key[order], node[order]
+        new, hub = _first_of_each(key, node)
+        tied = _ties(node, hub)
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.concatenate((key[new], tied[0]))), pa.array(np.concatenate((node[new], tied[0]))),
+            pa.concat_arrays([pa.nulls(int(new.sum()), pa.int64()), pa.array(tied[1])])], ["block", "node", "hub"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = Blocks(percent)
+        keys, nodes, size = [], [], 0
         for batch in batches:
-            keys, nodes = [np.zeros(0, U64)], [np.zeros(0, np.int64)]
             for grams in ngram_sets(batch.column(0), width):
                 if len(grams) and (own := blocks.keys(grams)):
                     keys += own
                     nodes.append(np.full(sum(map(len, own)), set_id(grams)))
-            key, node = np.concatenate(keys).view(np.int64), np.concatenate(nodes)
-            order = np.lexsort((node, key))
-            key, node = key[order], node[order]
-            new, hub = _first_of_each(key, node)
-            tied = _ties(node, hub)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate((key[new], tied[0]))), pa.array(np.concatenate((node[new], tied[0]))),
-                pa.concat_arrays([pa.nulls(int(new.sum()), pa.int64()), pa.array(tied[1])])], ["block", "node", "hub"])
+                    size += len(nodes[-1])
+                if size >= TIED_KEYS:
+                    yield tied_rows(keys, nodes)
+                    keys, nodes, size = [], [], 0
+        if keys:
+            yield tied_rows(keys, nodes)
 
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by block and node; those with a hub are tied already."""

@@ -30,7 +30,7 @@ STEP = 128
 #: Tokens whose cuts are planned together; it bounds the memory of a task.
 PLANNED = 1 << 18
 #: Distinct stretches of text whose ids a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 #: Bytes of text encoded together.
 TOGETHER = 1 << 22
 
@@ -225,7 +225,6 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id: int =
                     packer.add(doc_id, ids)
                     if packer.size >= PLANNED and (pieces := packer.pack(last=False)):
                         yield out(pieces)
-                pa.default_memory_pool().release_unused()
         if pieces := packer.pack(last=True):
             yield out(pieces)
 

@@ -7,6 +7,7 @@ subtraction once the running sum is known. They are the same in every process an
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 
 U64 = np.uint64
 #: Text bytes handled at once; it bounds the memory of the running sums (a longer text goes alone).
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -84,8 +85,21 @@ def windows(first: np.ndarray, width: int) -> np.ndarray:
     return np.arange(counts.sum()) + skipped
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # other C libraries than glibc have none
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Python workers live on after a task, and what they keep adds up."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a text column into (from row, to row, bytes, offsets) of about ``size`` bytes. Null reads as empty."""
+    """Cut a text column into (from row, to row, bytes, offsets) of about ``size`` bytes. Null reads as empty.
+
+    Memory freed meanwhile is returned to the system at the end.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -98,3 +112,4 @@ def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int
         j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + size, "right")) - 1)
         yield i, j, data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
         i = j
+    release_memory()
