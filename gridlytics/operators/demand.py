@@ -83,16 +83,24 @@ def popularity_ranks(split_rows: DataFrame, held_out: str = "test") -> DataFrame
     return held.join(F.broadcast(pop), "slot")
 
 
-def energy_estimate(split_rows: DataFrame) -> DataFrame:
-    """Held-out sessions: user train mean, else slot train mean, else global train mean, clipped to
-    the exact train P1..P99."""
-    train = split_rows.filter(F.col("split") == "train")
+def held_out(split_rows: DataFrame) -> DataFrame:
+    return split_rows.filter(F.col("split").isin("validation", "test"))
+
+
+def _with_means(rows: DataFrame, train: DataFrame) -> DataFrame:
+    """Add to ``rows`` (user_id, slot, ...) the mean train energy of the user, of the slot and of all
+    sessions (``_u``, ``_s``, ``_g``), and the exact train P1 and P99 (``q0``, ``q1``)."""
     user_mean = train.groupBy("user_id").agg(F.avg("kwh").alias("_u"))
     slot_mean = train.groupBy("slot").agg(F.avg("kwh").alias("_s"))
     global_mean = train.agg(F.avg("kwh").alias("_g"))
     bounds = exact_quantiles(train, "kwh", [0.01, 0.99])
-    held = split_rows.filter(F.col("split").isin("validation", "test"))
-    x = held.join(user_mean, "user_id", "left").join(slot_mean, "slot", "left").crossJoin(global_mean).crossJoin(bounds)
+    return rows.join(user_mean, "user_id", "left").join(slot_mean, "slot", "left").crossJoin(global_mean).crossJoin(bounds)
+
+
+def energy_estimate(split_rows: DataFrame) -> DataFrame:
+    """Held-out sessions: user train mean, else slot train mean, else global train mean, clipped to
+    the exact train P1..P99."""
+    x = _with_means(held_out(split_rows), split_rows.filter(F.col("split") == "train"))
     raw = F.coalesce("_u", "_s", "_g")
     source = F.when(F.col("_u").isNotNull(), "user_mean").when(F.col("_s").isNotNull(), "slot_mean").otherwise("global_mean")
     return x.select("session_id", "split", clip(raw, F.col("q0"), F.col("q1")).alias("estimate_kwh"), source.alias("source"))
@@ -171,21 +179,16 @@ def model_ranking_metrics(ranked: DataFrame, split_rows: DataFrame) -> DataFrame
     return ranking_metrics(r, ["model", "split"])
 
 
-def energy_candidates(split_rows: DataFrame, energy_model, ids: DataFrame) -> DataFrame:
-    """Held-out sessions with the four energy candidates, clipped to the train P1..P99."""
-    base = energy_estimate(split_rows).select("session_id", F.col("estimate_kwh").alias("fallback"))
-    train = split_rows.filter(F.col("split") == "train")
-    slot_mean = train.groupBy("slot").agg(F.avg("kwh").alias("_s"))
-    user_mean = train.groupBy("user_id").agg(F.avg("kwh").alias("_u"))
-    bounds = exact_quantiles(train, "kwh", [0.01, 0.99])
-    held = split_rows.filter(F.col("split").isin("validation", "test")).join(ids, "user_id", "left")
-    pred = energy_model.transform(held.select("session_id", "_uid", "slot").filter(F.col("_uid").isNotNull()))
-    pred = pred.select("session_id", F.when(~F.isnan("prediction"), F.col("prediction")).alias("_als"))
-    x = (held.join(pred, "session_id", "left").join(base, "session_id").join(slot_mean, "slot", "left")
-         .join(user_mean, "user_id", "left").crossJoin(bounds))
+def energy_candidates(rows: DataFrame, train: DataFrame, energy_model, ids: DataFrame) -> DataFrame:
+    """The four energy candidates for the user and slot of each of ``rows``, clipped to the train
+    P1..P99: one row per candidate, with the columns of ``rows``, ``model`` and ``estimate``."""
     lo, hi = F.col("q0"), F.col("q1")
-    als = F.coalesce("_als", "fallback")
-    return x.select("session_id", "user_id", "split", "slot", "kwh", F.inline(F.array(
+    x = _with_means(rows, train).withColumn("fallback", clip(F.coalesce("_u", "_s", "_g"), lo, hi))
+    # The model knows no user -1, so those without train sessions are predicted as NaN.
+    known = x.join(ids, "user_id", "left").withColumn("_uid", F.coalesce("_uid", F.lit(-1)))
+    x = energy_model.transform(known)
+    als = F.when(~F.isnan("prediction"), F.col("prediction").cast("double")).otherwise(F.col("fallback"))
+    return x.select(*rows.columns, F.inline(F.array(
         F.struct(F.lit("als").alias("model"), clip(als, lo, hi).alias("estimate")),
         F.struct(F.lit("hybrid").alias("model"), clip(0.5 * als + 0.5 * F.col("fallback"), lo, hi).alias("estimate")),
         F.struct(F.lit("user_mean").alias("model"), F.col("fallback").alias("estimate")),

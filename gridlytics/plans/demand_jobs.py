@@ -80,20 +80,25 @@ def rank_slots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _evaluate(plan: DemandPlan):
+    """Ranked slots, metrics of the rankings and of the energy candidates, and a function that
+    estimates energy for any (user_id, slot) rows."""
     matrix, slot_model, ids, energy_model, eids = plan.models()
     ranked = plan.ranked(matrix, slot_model, ids).checkpoint(eager=True)
     rank_metrics = D.model_ranking_metrics(ranked, plan.splits)
-    energy = D.energy_candidates(plan.splits, energy_model, eids).checkpoint(eager=True)
-    energy_metrics = energy.groupBy("model", "split").agg(
+
+    def estimate(rows: DataFrame) -> DataFrame:
+        return D.energy_candidates(rows, plan.train, energy_model, eids)
+
+    energy_metrics = estimate(D.held_out(plan.splits)).groupBy("model", "split").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("kwh") - F.col("estimate"))).alias("mae")
     )
-    return ranked, rank_metrics, energy, energy_metrics
+    return ranked, rank_metrics, energy_metrics, estimate
 
 
 def train_user_demand_models(spark: SparkSession, folder: str) -> DataFrame:
     """Fit both factorisations, rank slots, estimate energy; one row per task, model and split."""
     plan = DemandPlan(spark, folder)
-    _, rank_metrics, _, energy_metrics = _evaluate(plan)
+    _, rank_metrics, energy_metrics, _ = _evaluate(plan)
     r = rank_metrics.select(
         F.lit("slot").alias("task"), "model", "split", F.col("users").alias("n"),
         "hit_at_1", "hit_at_3", "mrr", "ndcg_at_3", F.lit(None).cast("double").alias("mae"),
@@ -107,23 +112,24 @@ def train_user_demand_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def next_session_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's next expected session: best slot of the model chosen on validation HitRate@3,
-    energy from the model chosen on validation MAE, and whether the user had no train history."""
+    energy in that slot from the model chosen on validation MAE, and whether the user had no train
+    history."""
     plan = DemandPlan(spark, folder)
-    ranked, rank_metrics, energy, energy_metrics = _evaluate(plan)
+    ranked, rank_metrics, energy_metrics, estimate = _evaluate(plan)
     best_rank_model = D.pick(rank_metrics, "hit_at_3", D.RANKINGS, higher_is_better=True)
     best_energy_model = D.pick(energy_metrics, "mae", D.ENERGY_MODELS, higher_is_better=False)
     top = ranked.filter(F.col("rank") == 1).join(best_rank_model, F.col("model") == F.col("selected")).select(
-        "user_id", F.col("slot").alias("best_slot"), F.col("model").alias("slot_model")
+        "user_id", "slot", F.col("model").alias("slot_model")
     )
-    latest = energy.filter(F.col("split") == "test").join(best_energy_model, F.col("model") == F.col("selected"))
-    est = latest.select("user_id", F.col("estimate").alias("energy_kwh"), F.col("model").alias("energy_model"))
+    expected = estimate(top).join(best_energy_model, F.col("model") == F.col("selected"))
     origin = plan.lake.sessions.agg(floor_to(F.max("created"), 3600).alias("_origin"))
     train_users = plan.train.select("user_id").distinct().withColumn("_warm", F.lit(True))
     return (
-        top.join(est, "user_id", "left").join(train_users, "user_id", "left").crossJoin(origin)
+        expected.join(train_users, "user_id", "left").crossJoin(origin)
         .select(
-            "user_id", "best_slot", D.next_occurrence(F.col("best_slot"), F.col("_origin")).alias("next_time"),
-            "energy_kwh", F.col("_warm").isNull().alias("cold_start"), "slot_model", "energy_model",
+            "user_id", F.col("slot").alias("best_slot"),
+            D.next_occurrence(F.col("slot"), F.col("_origin")).alias("next_time"), F.col("estimate").alias("energy_kwh"),
+            F.col("_warm").isNull().alias("cold_start"), "slot_model", F.col("model").alias("energy_model"),
         )
     )
 
