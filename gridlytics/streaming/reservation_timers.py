@@ -4,6 +4,8 @@ queue entry when a booking on the pile expires.
 
 Reservations arrive by creation time. State is kept per pile with an event-time timeout set to the
 earliest pending timer, so timers fire only as the watermark passes them, and each fires once.
+Reservations that are cancelled, expired or fulfilled already have no timers. Event time is the wall
+clock read as UTC, so the session's time zone shifts nothing.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from gridlytics.functions import codes as C
-from gridlytics.functions.timecols import epoch_seconds, hhmm_to_minutes
+from gridlytics.functions.timecols import epoch_seconds, from_epoch, hhmm_to_minutes
 from gridlytics.session import fresh_dir
 from gridlytics.sources.tables import Tables
 from gridlytics.streaming.common import parquet_stream, read_batches, run_until_idle, write_batch
@@ -28,66 +30,66 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 OUTPUT = "pile_id long, reservation_id long, event string, event_seconds long"
 STATE = "timers string, waiting string"
 REMIND_BEFORE, APPOINTMENT_GRACE, ASSIGN_GRACE = 600, 900, 30
-# Plain copies of the codes used inside the worker function.
-RES_QUEUE, RES_APPOINTMENT, RES_ACTIVE = C.RES_QUEUE, C.RES_APPOINTMENT, C.RES_ACTIVE
-
-
-def _int(v):
-    return None if v is None or pd.isna(v) else int(v)
 
 
 def _timers(key, batches, state):
     timers, waiting = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else ([], [])
     for pdf in batches:
         for r in pdf.itertuples(index=False):
-            rid, done = int(r.id), _int(r.fulfilled_s)
-            start, end, assign, created = _int(r.start_s), _int(r.end_s), _int(r.assign_s), _int(r.created_s)
-            if r.type == RES_APPOINTMENT and start is not None:
-                if _int(r.remind_sent) == 0:
-                    timers.append([start - REMIND_BEFORE, rid, "reminder", done])
-                if end is not None:
-                    timers.append([end + APPOINTMENT_GRACE, rid, "expired", done])
-            elif r.type == RES_QUEUE and r.status == RES_ACTIVE and created is not None:
-                waiting.append([created, rid])
-            elif r.type == RES_QUEUE and assign is not None:
-                timers.append([assign + ASSIGN_GRACE, rid, "expired", done])
-            if done is not None:
-                timers.append([done, rid, "fulfilled", done])
+            rid = int(r.id)
+            if r.waits:
+                waiting.append([int(r.created_s), rid])
+            used = None if pd.isna(r.used_s) else int(r.used_s)
+            if not pd.isna(r.remind_s) and (used is None or used > r.remind_s):
+                timers.append([int(r.remind_s), rid, "reminder"])
+            if used is not None:
+                timers.append([used, rid, "fulfilled"])
+            elif not pd.isna(r.until_s):
+                timers.append([int(r.until_s), rid, "expired"])
     watermark = state.getCurrentWatermarkMs() // 1000
     timers.sort()
     waiting.sort()
-    out, keep = [], []
-    for at, rid, kind, done in timers:
-        if watermark is not None and at <= watermark:
-            if kind == "fulfilled" or done is None or done > at:
-                out.append((int(key[0]), rid, kind, at))
-                if kind == "expired" and waiting:
-                    _, nxt = waiting.pop(0)
-                    out.append((int(key[0]), nxt, "promoted", at))
-        else:
-            keep.append([at, rid, kind, done])
-    state.update((json.dumps(keep), json.dumps(waiting)))
-    if keep:
-        state.setTimeoutTimestamp(max(keep[0][0] * 1000, state.getCurrentWatermarkMs() + 1))
+    out = []
+    while timers and timers[0][0] <= watermark:
+        at, rid, kind = timers.pop(0)
+        out.append((int(key[0]), rid, kind, at))
+        if kind == "expired" and waiting and waiting[0][0] <= at:
+            out.append((int(key[0]), waiting.pop(0)[1], "promoted", at))
+    state.update((json.dumps(timers), json.dumps(waiting)))
+    if timers:
+        state.setTimeoutTimestamp(max(timers[0][0] * 1000, state.getCurrentWatermarkMs() + 1))
     if out:
         yield pd.DataFrame(out, columns=["pile_id", "reservation_id", "event", "event_seconds"])
 
 
+def with_timers(reservations: DataFrame, orders: DataFrame) -> DataFrame:
+    """When each open reservation is reminded of (``remind_s``), lapses (``until_s``) or was used by
+    an order of its user on the pile (``used_s``), and whether it ``waits`` in the queue."""
+    created, assigned = epoch_seconds("create_time"), epoch_seconds("assign_time")
+    day = epoch_seconds(F.col("reserve_date").cast("timestamp_ntz"))
+    start = day + 60 * hhmm_to_minutes("reserve_start")
+    end = F.coalesce(day + 60 * hhmm_to_minutes("reserve_end"), start)
+    is_open = F.col("status").isin(C.RES_ACTIVE, C.RES_ASSIGNED)
+    appointment = is_open & (F.col("type") == C.RES_APPOINTMENT)
+    queued = is_open & (F.col("type") == C.RES_QUEUE)
+    since = F.when(appointment, created).when(queued, assigned)
+    until = F.when(appointment, end + APPOINTMENT_GRACE).when(queued, assigned + ASSIGN_GRACE)
+    # A user's orders on one pile and day are few, so they fit in an array.
+    starts = orders.groupBy("user_id", "pile_id", F.to_date("start_time").alias("_day")).agg(
+        F.collect_list(epoch_seconds("start_time")).alias("_starts"))
+    rows = reservations.withColumn("_day", F.coalesce("reserve_date", F.to_date("assign_time"))).join(
+        starts, ["user_id", "pile_id", "_day"], "left")
+    rows = rows.withColumns({"_since": since, "until_s": until})
+    used = F.array_min(F.filter("_starts", lambda s: s.between(F.col("_since"), F.col("until_s"))))
+    remind = F.when(appointment & (F.col("remind_sent") == 0), F.greatest(start - REMIND_BEFORE, created))
+    waits = queued & (F.col("status") == C.RES_ACTIVE) & F.col("assign_time").isNull() & F.col("create_time").isNotNull()
+    return rows.select("id", "pile_id", "create_time", created.alias("created_s"), remind.alias("remind_s"), "until_s",
+                       used.alias("used_s"), F.coalesce(waits, F.lit(False)).alias("waits"))
+
+
 def timer_stream(reservations: DataFrame, orders: DataFrame, delay: str = "1 hour") -> DataFrame:
-    start = F.timestamp_add("MINUTE", hhmm_to_minutes("reserve_start"), F.col("reserve_date").cast("timestamp_ntz"))
-    end = F.timestamp_add("MINUTE", hhmm_to_minutes("reserve_end"), F.col("reserve_date").cast("timestamp_ntz"))
-    first_order = orders.select("user_id", "pile_id", F.to_date("start_time").alias("_d"), "start_time")
-    appt_done = first_order.groupBy("user_id", "pile_id", F.col("_d").alias("reserve_date")).agg(
-        F.min("start_time").alias("_appt_done"))
-    r = reservations.join(appt_done, ["user_id", "pile_id", "reserve_date"], "left")
-    r = r.select(
-        "id", "pile_id", "user_id", "type", "status", "remind_sent",
-        epoch_seconds("create_time").alias("created_s"), epoch_seconds(start).alias("start_s"),
-        epoch_seconds(end).alias("end_s"), epoch_seconds("assign_time").alias("assign_s"),
-        epoch_seconds("_appt_done").alias("fulfilled_s"),
-        F.col("create_time").cast("timestamp").alias("_event_time"),
-    )
-    return r.withWatermark("_event_time", delay).groupBy("pile_id").applyInPandasWithState(
+    rows = with_timers(reservations, orders).withColumn("_event_time", F.timestamp_seconds("created_s"))
+    return rows.withWatermark("_event_time", delay).groupBy("pile_id").applyInPandasWithState(
         _timers, OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
@@ -97,13 +99,8 @@ def run_reservation_timers(spark: SparkSession, folder: str, pattern: str, order
 
     stream = timer_stream(parquet_stream(spark, folder, pattern), orders)
     run_until_idle(stream.writeStream.outputMode("append").foreachBatch(publish), f"{work}/checkpoint")
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    try:
-        events = read_batches(spark, f"{work}/events", OUTPUT).drop("batch_id")
-    except Exception:
-        events = spark.createDataFrame([], OUTPUT)
-    return events.select("pile_id", "reservation_id", "event",
-                         F.timestamp_add("SECOND", F.col("event_seconds"), epoch).alias("event_time"))
+    events = read_batches(spark, f"{work}/events", OUTPUT)
+    return events.select("pile_id", "reservation_id", "event", from_epoch("event_seconds").alias("event_time"))
 
 
 def stream_reservation_timers(spark: SparkSession, folder: str) -> DataFrame:

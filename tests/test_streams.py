@@ -1,5 +1,7 @@
 """Streams replayed from their checkpoint must equal their batch twins and never double count."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from gridlytics.operators.ledger import rate_meter_readings
@@ -7,6 +9,7 @@ from gridlytics.plans.quality_jobs import capacity_repair
 from gridlytics.sources.tables import Tables
 from gridlytics.streaming.live_kpis import live_kpis, stream_live_kpis
 from gridlytics.streaming.rate_sessions import stream_rate_sessions
+from gridlytics.streaming.reservation_timers import _timers, stream_reservation_timers, with_timers
 from gridlytics.streaming.snapshot_quality import stream_snapshot_quality
 
 
@@ -32,3 +35,33 @@ def test_snapshot_stream_keeps_first_arrival_only(spark, sf0001):
     assert streamed.groupBy("station_id", "record_time").count().filter("count > 1").count() == 0
     batch = capacity_repair(spark, sf0001).select(*streamed.columns)
     assert batch.exceptAll(streamed).count() == 0
+
+
+def test_timers_of_open_bookings_only(spark):
+    class State:
+        exists = False
+
+        def getCurrentWatermarkMs(self):
+            return 4_000_000_000_000
+
+        def update(self, value):
+            self.get = value
+
+    at = lambda *time: dt.datetime(2025, 3, 3, *time)
+    day = dt.date(2025, 3, 3)
+    rows = [(1, 5, 1, 0, at(8), None, day, "10:00", "11:00"), (2, 5, 1, 2, at(8), None, day, "14:00", "15:00"),
+            (3, 6, 0, 0, at(12), None, None, None, None), (4, 7, 0, 0, at(9), None, None, None, None),
+            (5, 8, 0, 1, at(9), at(13), None, None, None)]
+    bookings = spark.createDataFrame([(i, u, 1, *rest, 0) for i, u, *rest in rows],
+                                     "id long, user_id long, pile_id long, type int, status int, create_time timestamp_ntz, "
+                                     "assign_time timestamp_ntz, reserve_date date, reserve_start string, reserve_end string, remind_sent int")
+    orders = spark.createDataFrame([(8, 1, at(13, 0, 10))], "user_id long, pile_id long, start_time timestamp_ntz")
+    (events,) = _timers((1,), iter([with_timers(bookings, orders).toPandas()]), State())
+    clock = lambda s: (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(s))).strftime("%H:%M:%S")
+    assert [(r.reservation_id, r.event, clock(r.event_seconds)) for r in events.itertuples()] == [
+        (1, "reminder", "09:50:00"), (1, "expired", "11:15:00"), (4, "promoted", "11:15:00"), (5, "fulfilled", "13:00:10")]
+
+
+def test_timer_stream_ends_each_booking_once(spark, sf0001):
+    ends = stream_reservation_timers(spark, sf0001).filter("event IN ('expired', 'fulfilled')")
+    assert ends.groupBy("reservation_id").count().filter("count > 1").count() == 0
