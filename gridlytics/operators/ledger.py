@@ -164,34 +164,35 @@ TARGET_LIMITS = {C.TARGET_ENERGY: 500.0, C.TARGET_AMOUNT: 100000.0, C.TARGET_MIN
 def screen_start_requests(requests: DataFrame, users: DataFrame, piles: DataFrame) -> DataFrame:
     """First failure of each start request (an order row), or NULL when it may start.
 
-    Open-order and busy-pile checks look at earlier requests of the same user or pile whose
-    sessions are still running at this start, using running maxima of their end times (computed
+    A user may have one running session and so may a pile. A request refused for its own sake (its
+    user, target or pile) holds neither, and nor does an order without an end that isn't charging.
+    Running maxima of end times find earlier sessions that still run at this start (computed
     skew-safely, see :func:`grouped_running_max`) rather than pairing requests.
     """
     u = users.select(F.col("id").alias("user_id"), F.col("status").alias("_ustatus"), F.col("balance").alias("_bal"))
     p = piles.select(F.col("id").alias("pile_id"), F.col("status").alias("_pstatus"))
-    far = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
-    end = F.coalesce("end_time", far)
-    req = requests.select(F.col("id").alias("request_id"), "user_id", "pile_id", "start_time", "end_time",
-                          "target_type", "target_value")
-    req = grouped_running_max(req, "user_id", ["start_time", "request_id"], end, "_user_busy_until")
-    req = grouped_running_max(req, "pile_id", ["start_time", "request_id"], end, "_pile_busy_until")
-    x = req.join(u, "user_id", "left").join(p, "pile_id", "left")
+    req = requests.select(F.col("id").alias("request_id"), "user_id", "pile_id", "start_time", "end_time", "status",
+                          "target_type", "target_value").join(u, "user_id", "left").join(p, "pile_id", "left")
     tt, tv = F.col("target_type"), F.col("target_value")
     limit = F.when(tt == C.TARGET_ENERGY, TARGET_LIMITS[C.TARGET_ENERGY]).when(
         tt == C.TARGET_AMOUNT, TARGET_LIMITS[C.TARGET_AMOUNT]).when(tt == C.TARGET_MINUTES, TARGET_LIMITS[C.TARGET_MINUTES])
     bad_target = (tt != C.TARGET_NONE) & (tv.isNull() | (tv <= 0) | (tv > limit) | limit.isNull())
-    reason = (
+    own = (
         F.when(F.col("_ustatus").isNull(), "unknown_user")
         .when(F.col("_ustatus") == C.USER_FROZEN, "frozen_user")
         .when(F.coalesce(F.col("_bal"), F.lit(0.0)) <= 0.005, "no_balance")
         .when(F.coalesce(bad_target, F.lit(True)), "bad_target")
         .when(F.col("_pstatus").isNull(), "unknown_pile")
         .when(F.col("_pstatus") == C.PILE_FAULT, "faulty_pile")
-        .when(F.col("_user_busy_until") > F.col("start_time"), "open_order")
-        .when(F.col("_pile_busy_until") > F.col("start_time"), "pile_busy")
     )
-    return x.select("request_id", "user_id", "pile_id", reason.alias("reason"), reason.isNull().alias("accepted"))
+    far = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
+    until = F.coalesce("end_time", F.when(F.col("status") == C.ORDER_CHARGING, far))
+    req = req.withColumn("_own", own).withColumn("_until", F.when(F.col("_own").isNull(), until))
+    req = grouped_running_max(req, "user_id", ["start_time", "request_id"], "_until", "_user_busy_until")
+    req = grouped_running_max(req, "pile_id", ["start_time", "request_id"], "_until", "_pile_busy_until")
+    reason = F.coalesce("_own", F.when(F.col("_user_busy_until") > F.col("start_time"), "open_order")
+                        .when(F.col("_pile_busy_until") > F.col("start_time"), "pile_busy"))
+    return req.select("request_id", "user_id", "pile_id", reason.alias("reason"), reason.isNull().alias("accepted"))
 
 
 # --- booking conflicts -----------------------------------------------------------------------------

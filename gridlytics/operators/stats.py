@@ -59,6 +59,13 @@ def clip(col: Column, lo: Column, hi: Column) -> Column:
     return F.least(F.greatest(col, lo), hi)
 
 
+def _join_parts(rows: DataFrame, parts: DataFrame, key: str) -> DataFrame:
+    """Join what is known of each partition's share of a key to its rows, those of a NULL key included."""
+    parts = parts.withColumnsRenamed({"_pid": "_part_pid", key: "_part_key"})
+    same = (F.col("_pid") == F.col("_part_pid")) & F.col(key).eqNullSafe(F.col("_part_key"))
+    return rows.join(parts, same).drop("_part_pid", "_part_key")
+
+
 def grouped_position(df: DataFrame, key: str, order: list, out: str = "position") -> DataFrame:
     """1-based position of each row within its ``key`` group in the order ``order`` (Columns or
     names, directions allowed), computed without putting a whole group in one task.
@@ -75,7 +82,7 @@ def grouped_position(df: DataFrame, key: str, order: list, out: str = "position"
     before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", key).orderBy(*keys[1:])))
-    return local.join(offsets, ["_pid", key]).withColumn(out, (F.col("_off") + F.col("_local")).cast("int")).drop(
+    return _join_parts(local, offsets, key).withColumn(out, (F.col("_off") + F.col("_local")).cast("int")).drop(
         "_pid", "_off", "_local")
 
 
@@ -92,7 +99,7 @@ def grouped_running_max(df: DataFrame, key: str, order: list, value, out: str) -
     before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     carried = parts.select("_pid", key, F.max("_part").over(before).alias("_carry"))
     local = Window.partitionBy("_pid", key).orderBy(*keys[1:]).rowsBetween(Window.unboundedPreceding, -1)
-    x = ranged.withColumn("_local", F.max("_val").over(local)).join(carried, ["_pid", key])
+    x = _join_parts(ranged.withColumn("_local", F.max("_val").over(local)), carried, key)
     return x.withColumn(out, F.greatest("_carry", "_local")).drop("_pid", "_val", "_carry", "_local")
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pandas as pd
 
-from gridlytics.operators.ledger import rate_meter_readings, reservation_conflicts, wallet_ledger
+from gridlytics.operators.ledger import rate_meter_readings, reservation_conflicts, screen_start_requests, wallet_ledger
 from gridlytics.streaming import rate_sessions
 
 T = dt.datetime
@@ -54,3 +54,16 @@ def test_past_booking_does_not_block_its_user(spark):
                                      "id long, user_id long, pile_id long, type int, create_time timestamp_ntz, reserve_date date, "
                                      "reserve_start string, reserve_end string")
     assert {r.reservation_id: r.reason for r in reservation_conflicts(bookings).collect()} == {1: None, 2: "duplicate_booking", 3: None}
+
+
+def test_refused_requests_hold_no_pile(spark):
+    at = lambda hour, minute=0: T(2025, 3, 3, hour, minute)
+    rows = [(1, 5, 1, at(8), at(10), 1), (2, 6, 1, at(8, 30), at(9, 30), 1), (3, 7, 1, at(9), at(9, 10), 1),
+            (4, None, 2, at(8), at(12), 1), (5, 6, 2, at(9, 40), None, 3), (6, 7, 2, at(9, 50), at(10), 1)]
+    requests = spark.createDataFrame([(*r, 0, None) for r in rows],
+                                     "id long, user_id long, pile_id long, start_time timestamp_ntz, end_time timestamp_ntz, "
+                                     "status int, target_type int, target_value double")
+    users = spark.createDataFrame([(5, 1, 9.0), (6, 0, 9.0), (7, 0, 9.0)], "id long, status int, balance double")
+    piles = spark.createDataFrame([(1, 0), (2, 0)], "id long, status int")
+    reasons = {r.request_id: r.reason for r in screen_start_requests(requests, users, piles).collect()}
+    assert reasons == {1: "frozen_user", 2: None, 3: "pile_busy", 4: "unknown_user", 5: None, 6: None}
