@@ -98,19 +98,20 @@ def allocate_active_hours(sessions: DataFrame, energy: str = "kwh_total", hours_
 
 
 def densify_hours(series: DataFrame, key: str = "station_id", ts: str = "event_hour", value: str = "load_kwh",
-                  step: int = 3600) -> DataFrame:
+                  step: int = 3600, monthly: bool = True) -> DataFrame:
     """Zero-fill each key's series between its own first and last step within each calendar month.
 
-    The fill never crosses a month, so a station idle for a whole month gets no rows for it.
+    The fill never crosses a month, so a station idle for a whole month gets no rows for it; with
+    ``monthly`` off, it spans the whole series. A NULL key is a series of its own.
     """
-    period = F.trunc(F.to_date(ts), "month")
+    period = F.trunc(F.to_date(ts), "month") if monthly else F.lit("all")
     bounds = series.groupBy(key, period.alias("_period")).agg(
         F.min(epoch_seconds(ts)).alias("_lo"), F.max(epoch_seconds(ts)).alias("_hi")
     )
     grid = bounds.select(key, F.explode(F.sequence("_lo", "_hi", F.lit(step).cast("long"))).alias("_t")).select(
         key, _to_ntz(F.col("_t")).alias(ts)
     )
-    present = series.select(key, ts, value, F.lit(True).alias("_present"))
-    return grid.join(present, [key, ts], "left").select(
+    present = series.select(F.col(key).alias("_key"), F.col(ts).alias("_ts"), value, F.lit(True).alias("_present"))
+    return grid.join(present, F.col(key).eqNullSafe(F.col("_key")) & (F.col(ts) == F.col("_ts")), "left").select(
         key, ts, F.coalesce(F.col(value), F.lit(0.0)).alias(value), F.col("_present").isNull().alias("filled")
     )

@@ -6,6 +6,7 @@ import datetime
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,9 @@ def ingest_archives(spark: SparkSession, pattern: str, raw_dir: str, manifest_di
         raise AR.ArchiveError(f"missing archives for {sorted(missing)}")
     try:
         previous = spark.read.parquet(manifest_dir).select("file_name", F.col("sha256").alias("_prev"))
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # only a first run has no manifest yet
+            raise
         previous = spark.createDataFrame([], "file_name string, _prev string")
     known = previous.groupBy("file_name").agg(F.collect_set("_prev").alias("_prev"))
     checked = manifest.join(known, "file_name", "left")
@@ -88,7 +91,7 @@ def prepare_nanos_feed(spark: SparkSession, path: str, work: str | None = None)
 
         hourly = allocate_intervals(clean, {"_kwh": "kwh"}, step=3600, bucket_col="event_hour").groupBy(
             "station_id", "event_hour").agg(F.sum("_kwh").alias("load_kwh"))
-        densify_hours(hourly).write.parquet(f"{work}/station_hourly")
+        densify_hours(hourly, monthly=False).write.parquet(f"{work}/station_hourly")
     return FD.reconcile(tagged)
 
 
@@ -107,7 +110,7 @@ def prepare_jsonl_feed(spark: SparkSession, path: str, work: str | None = None)
         hourly = allocate_intervals(clean.withColumnRenamed("station_name", "station_id"), {"_kwh": "energy_kwh"},
                                     start="start", end="end", step=3600, bucket_col="event_hour",
                                     end_seconds=epoch_seconds("start").cast("double") + active)
-        dense = densify_hours(hourly.groupBy("station_id", "event_hour").agg(F.sum("_kwh").alias("load_kwh")))
+        dense = densify_hours(hourly.groupBy("station_id", "event_hour").agg(F.sum("_kwh").alias("load_kwh")), monthly=False)
         dense.write.parquet(f"{work}/station_hourly")
     return tagged.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("rows"))
 
@@ -236,7 +239,7 @@ def publish_bundle(spark: SparkSession, sections: dict[str, DataFrame], checks:
     """Write an immutable generation under ``root/generations/<run_id>`` in a common envelope, then
     append the pointer record that makes it the latest. Any invalid section fails before the pointer
     moves."""
-    generated = datetime.datetime.now().isoformat(timespec="seconds")
+    generated = datetime.datetime.now().isoformat(timespec="microseconds")
     gen = f"{root}/generations/{run_id}"
     rows = []
     for name, df in sections.items():
@@ -263,6 +266,19 @@ def latest_generation(spark: SparkSession, root: str) -> DataFrame:
     return log.orderBy(F.desc("generated_at"), F.desc("run_id")).limit(1)
 
 
+#: Columns that tell the rows of each published section apart.
+SECTION_KEYS = {
+    "overview": ["data_day"], "stations": ["station_id"], "districts": ["district"], "trend": ["dt"],
+    "quality": ["table_name", "severity"], "forecast": ["station_id", "step"],
+    "demand": ["section", "weekday", "hour", "dt", "bin"],
+}
+
+
+def has_each_key_once(df: DataFrame, key: list[str]) -> bool:
+    """Whether ``df`` has rows and no two of them share a key."""
+    return df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] == 1
+
+
 def publish_report_bundle(spark: SparkSession, folder: str, root: str | None = None,
                           run_id: str | None = None) -> DataFrame:
     run_id = run_id or datetime.datetime.now().strftime("%Y%m%d_%H%M%S_") + uuid.uuid4().hex[:6]
@@ -278,11 +294,10 @@ def publish_report_bundle(spark: SparkSession, folder: str, root: str | None = N
         "trend": reports["operation_trend"],
         "quality": reports["quality_rollup"],
         "forecast": points,
-        "demand": demand_summary(spark, folder),
+        "demand": demand_summary(spark, folder).checkpoint(),
     }
-    checks = {name: True for name in sections}
-    checks["overview"] = reports["operation_overview"].count() == 1
-    checks["forecast"] = violations == 0
+    checks = {name: has_each_key_once(df, SECTION_KEYS[name]) for name, df in sections.items()}
+    checks["forecast"] &= violations == 0
     return publish_bundle(spark, sections, checks, root, run_id)
 
 

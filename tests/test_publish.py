@@ -2,7 +2,7 @@
 
 import pytest
 
-from gridlytics.plans.io_jobs import PublishError, latest_generation, publish_bundle
+from gridlytics.plans.io_jobs import PublishError, has_each_key_once, latest_generation, publish_bundle
 from gridlytics.session import fresh_dir
 
 
@@ -17,3 +17,10 @@ def test_invalid_bundle_does_not_move_the_pointer(spark):
     with pytest.raises(PublishError):
         publish_bundle(spark, bad, {"overview": True, "forecast": False}, root, "run-2")
     assert latest_generation(spark, root).first().run_id == "run-1"
+
+
+def test_sections_need_rows_and_unique_keys(spark):
+    rows = lambda *values: spark.createDataFrame([(v,) for v in values], "station_id int")
+    assert has_each_key_once(rows(1, 2, None), ["station_id"])
+    assert not has_each_key_once(rows(1, 1), ["station_id"])
+    assert not has_each_key_once(rows(), ["station_id"])
