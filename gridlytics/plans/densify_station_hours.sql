@@ -20,4 +20,4 @@ WITH v AS (
   SELECT station_id, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS event_hour FROM mb
 )
 SELECT g.station_id, g.event_hour, coalesce(a.load_kwh, 0.0) AS load_kwh, a.load_kwh IS NULL AS filled
-FROM g LEFT JOIN act a USING (station_id, event_hour)
+FROM g LEFT JOIN act a ON g.station_id IS NOT DISTINCT FROM a.station_id AND g.event_hour = a.event_hour
