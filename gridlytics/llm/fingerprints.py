@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLOTS = 64
-#: A mark as it stands in a fingerprint: two hexadecimal digits for the slot and five for the sample.
-MARK = 7
+#: A mark as it stands in a fingerprint: two hexadecimal digits for the slot and four for the sample, so
+#: that different samples look alike once in 65,536 times.
+MARK = 6
 
 
 def _uniform(word: Column, salt: int) -> tuple[Column, Column]:
@@ -50,7 +51,7 @@ def fingerprints(docs: DataFrame, key: list[str], texts: list[str], repeats: str
     earliest = sampled.select(*key, "kind", slot.alias("slot"), F.xxhash64("word", "step").alias("sample"), time.alias("time")).groupBy(
         *key, "kind", "slot").agg(F.min_by("sample", "time").alias("sample"))
     mark = F.when(F.col("slot").isNotNull(), F.format_string(
-        "%02x%05x", "slot", F.col("sample").bitwiseAND(F.lit(0xFFFFF))))
+        "%02x%04x", "slot", F.col("sample").bitwiseAND(F.lit(0xFFFF))))
     own = lambda i: F.array_join(F.array_sort(F.collect_list(F.when(F.col("kind") == i, mark))), "")
     return earliest.groupBy(*key).agg(*[own(i).alias(t) for i, t in enumerate(texts)])
 
