@@ -4,8 +4,9 @@ Documents and n-grams span a sparse incidence matrix; its product with its own t
 overlap of every two documents. Only few of these products can reach the wanted similarity, and
 bounds that follow from the documents' sizes find them: two similar documents differ in at most
 ``d`` n-grams, so if the columns are cut into more than ``d`` blocks, they agree in at least one
-entirely. Documents that share a block land in one cluster, and there the product is taken block by
-block, adding up overlaps, until it decides which of them are linked.
+entirely. Documents that share a block land in one cluster. A large cluster, as a common passage makes
+them, first falls apart by a bound on how much its documents differ. What is left is multiplied block by
+block, adding up overlaps, until it is decided which documents are linked.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gridlytics.llm.common import components, join_small, materialise
@@ -53,6 +54,17 @@ def set_id(grams: np.ndarray) -> np.int64:
     return np.int64(mix(np.sum(mix(grams), dtype=U64)[None] + U64(len(grams)))[0].view(np.int64))
 
 
+def parities(grams: np.ndarray) -> bytes:
+    """One bit for each of 2**k buckets, set if an odd number of n-grams falls in it; at least one bit per n-gram.
+
+    An n-gram that two texts share changes the same bit of both, so they differ in at least as many
+    n-grams as bits. Halves of the bits can be combined by exclusive or, to compare with fewer.
+    """
+    buckets = 1 << max(6, (len(grams) - 1).bit_length())
+    counts = np.bincount((grams & U64(buckets - 1)).astype(np.int64), minlength=buckets)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
 class Blocks:
     """Column blocks for pairs whose similarity is at least ``percent``.
 
@@ -178,6 +190,40 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
+def differing_bits(parity: list[bytes]) -> np.ndarray:
+    """In how many bits every two of the given parities differ, at the length of the shortest."""
+    width = min(map(len, parity))
+    packed = np.stack([np.bitwise_xor.reduce(np.frombuffer(p, np.uint8).reshape(-1, width), axis=0) for p in parity])
+    agreeing = np.zeros((len(parity), len(parity)), np.float32)  # less those that differ
+    for begin in range(0, width, COLUMNS // 8):
+        signs = np.unpackbits(packed[:, begin : begin + COLUMNS // 8], axis=1).astype(np.float32) * 2 - 1
+        agreeing += signs @ signs.T
+    return (8 * width - agreeing.astype(np.float64)) / 2
+
+
+def _tree(node: np.ndarray, linked: np.ndarray) -> pd.DataFrame:
+    """Tie each node to the smallest that links lead to; ``node`` is ascending and ``linked`` symmetric."""
+    np.fill_diagonal(linked, True)
+    label = np.arange(len(node))
+    while True:  # the smallest label among the neighbours, until nothing changes
+        least = np.array([label[near].min() for near in linked])
+        least = np.minimum(least, least[least])
+        if (least == label).all():
+            return pd.DataFrame({"a": node, "b": node[label]})[label != np.arange(len(node))]
+        label = least
+
+
+def _possible_links(percent: int):
+    """A function that ties together the rows of one task whose parities leave room for a link."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates("node").sort_values("node")
+        sizes = rows["n"].to_numpy(np.float64)
+        room = (100 - percent) * (sizes[:, None] + sizes[None, :])
+        return _tree(rows["node"].to_numpy(), (100 + percent) * differing_bits(list(rows["parity"])) <= room)
+
+    return run
+
+
 def _links(percent: int):
     """A function that links the similar documents among the rows of one task by a spanning tree."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
@@ -186,20 +232,40 @@ def _links(percent: int):
         sizes = np.array([len(s) for s in sets], np.float32)
         common = overlaps(sets)
         linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-        np.fill_diagonal(linked, True)
-        label = np.arange(len(sets))
-        while True:  # the smallest label among the neighbours, until nothing changes
-            least = np.array([label[near].min() for near in linked])
-            least = np.minimum(least, least[least])
-            if (least == label).all():
-                break
-            label = least
-        node = rows["node"].to_numpy()
-        return pd.DataFrame({"a": node, "b": node[label]})[label != np.arange(len(sets))]
+        return _tree(rows["node"].to_numpy(), linked)
 
     return run
 
 
+def _with_roots(stars: DataFrame) -> DataFrame:
+    return stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
+
+
+def _parts() -> Column:
+    """Into how many parts a group of documents is split."""
+    return F.ceil(F.greatest(F.count(F.lit(1)) / TASK_DOCS, F.sum("n") / TASK_NGRAMS)).cast("int").alias("parts")
+
+
+def _large(nodes: DataFrame) -> DataFrame:
+    """Roots of the clusters that one task can't compare."""
+    return nodes.groupBy("root").agg(_parts()).where("parts > 1").select("root", F.lit(True).alias("large"))
+
+
+def _by_size(nodes: DataFrame, percent: int) -> DataFrame:
+    """Split large clusters by size: similar sets are of one size class or of two that adjoin."""
+    size = F.floor(F.log("n") / (math.log(100 / percent) * (1 + 1e-9))).cast("int")
+    split = nodes.join(_large(nodes), "root", "left").withColumn(
+        "size", F.explode(F.when(F.col("large"), F.array(size, size + 1)).otherwise(F.array(F.lit(0)))))
+    return split.join(split.groupBy("root", "size").agg(_parts()), ["root", "size"])
+
+
+def _tasks(nodes: DataFrame) -> GroupedData:
+    """Group the documents of each (root, size) so that every two of its parts meet in one task."""
+    dealt = nodes.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return dealt.groupBy("root", "size", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+
+
 def documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): (doc_id, version, n_shingles, node, root).
 
@@ -209,27 +275,25 @@ def documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(g), set_id(g) if len(g) else None) for g in ngram_sets(batch.column(2), width)]
-            sizes, nodes = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())],
-                                             ["doc_id", "version", "n_shingles", "node"])
+            found = [(len(g), set_id(g), parities(g)) if len(g) else (0, None, None) for g in ngram_sets(batch.column(2), width)]
+            sizes, nodes, parity = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(parity, pa.binary())],
+                ["doc_id", "version", "n_shingles", "node", "parity"])
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    rows = materialise(texts.mapInArrow(measure, "doc_id bigint, version bigint, n_shingles bigint, node bigint"))
-
-    clusters = components(_sharing(docs, width, percent))
-    clusters = clusters.unionByName(clusters.select(F.col("root").alias("node"), "root").distinct())
+    rows = materialise(texts.mapInArrow(measure, "doc_id bigint, version bigint, n_shingles bigint, node bigint, parity binary"))
+    clusters = _with_roots(components(_sharing(docs, width, percent)))
 
     # One text stands for all with its set of n-grams.
-    one = rows.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).join(clusters, "node")
-    # A large cluster is split by size: similar sets are of one size class or of two that adjoin.
-    parts = F.ceil(F.greatest(F.count(F.lit(1)) / TASK_DOCS, F.sum("n") / TASK_NGRAMS)).cast("int").alias("parts")
-    large = one.groupBy("root").agg(parts).where("parts > 1").select("root", F.lit(True).alias("large"))
-    size = F.floor(F.log("n") / (math.log(100 / percent) * (1 + 1e-9))).cast("int")
-    split = one.join(large, "root", "left").withColumn(
-        "size", F.explode(F.when(F.col("large"), F.array(size, size + 1)).otherwise(F.array(F.lit(0)))))
-    wanted = materialise(split.join(split.groupBy("root", "size").agg(parts), ["root", "size"]).groupBy("root", "node").agg(
+    one = materialise(rows.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("parity").alias("parity")).join(clusters, "node"))
+    large = one.join(_large(one), "root").drop("large")
+    possible = _tasks(_by_size(large, percent).select("root", "size", "parts", "node", "n", "parity")).applyInPandas(
+        _possible_links(percent), "a bigint, b bigint")
+    finer = large.drop("root").join(_with_roots(components(possible)), "node")
+    one = one.join(_large(one), "root", "left_anti").unionByName(finer).drop("parity")
+    wanted = materialise(_by_size(one, percent).groupBy("root", "node").agg(
         F.min("doc_id").alias("of"), F.collect_list(F.struct("size", "parts")).alias("tasks")).withColumnRenamed("node", "expected"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,12 +307,8 @@ def documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     members = join_small(docs.select("doc_id", "text"), wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select(
         "text", "expected", "root", "tasks").mapInArrow(
         gather, "node bigint, root bigint, tasks array<struct<size: int, parts: int>>, grams binary")
-    members = members.select("node", "root", "grams", F.inline("tasks")).withColumn(
-        "part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    links = members.groupBy("root", "size", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")).applyInPandas(
-        _links(percent), "a bigint, b bigint")
-    return rows.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    links = _tasks(members.select("node", "root", "grams", F.inline("tasks"))).applyInPandas(_links(percent), "a bigint, b bigint")
+    return rows.drop("parity").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def components_of(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

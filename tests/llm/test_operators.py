@@ -51,8 +51,9 @@ def test_repeats_match_every_window(docs):
     assert found == expected
 
 
-@pytest.mark.parametrize("width, percent", [(3, 90), (5, 80)])
-def test_components_match_all_pairs(docs, width, percent):
+@pytest.mark.parametrize("width, percent, task_docs", [(3, 90, 1024), (5, 80, 1024), (5, 80, 1)])
+def test_components_match_all_pairs(docs, width, percent, task_docs, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TASK_DOCS", task_docs)  # with 1, every cluster counts as large
     sets = []
     for r in docs.collect():
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), r.text or ""))
@@ -91,6 +92,17 @@ def test_similar_texts_always_share_a_block():
                 assert set(np.concatenate(blocks.keys(a)).tolist()) & set(np.concatenate(blocks.keys(b)).tolist()), (percent, size)
 
 
+def test_texts_differ_in_no_fewer_ngrams_than_bits():
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    sets = [np.unique(rng.integers(0, 2**63, n, dtype=np.uint64)) for n in (1, 60, 65, 300)]
+    sets += [np.unique(np.concatenate((s[: len(s) * 9 // 10], sets[1][:7]))) for s in sets]
+    bits = near_duplicates.differing_bits([near_duplicates.parities(s) for s in sets])
+    differing = np.array([[len(np.setxor1d(a, b)) for b in sets] for a in sets])
+    assert (bits <= differing).all() and (np.diag(bits) == 0).all() and bits.max() > 0
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 101 + i) for i in range(20)] + [(7, 7)]
     found = dict(rows(components(spark.createDataFrame(edges, "a bigint, b bigint"))).keys())
