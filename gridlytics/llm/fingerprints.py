@@ -1,10 +1,10 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a set of words weighted by how often each occurs. Every word falls into one of ``SLOTS``
-slots. In each slot, gamma-distributed values that depend only on the word turn its weight into a
-sampling time, and the earliest word leaves its mark. Two texts leave the same mark in a slot with
-a probability equal to the generalised Jaccard similarity (sum of minima over sum of maxima) of
-their words there, so the share of equal marks estimates the likeness of the texts.
+A text is a set of words weighted by how often each occurs. For each of ``MARKS`` marks, gamma-distributed
+values that depend only on the word and the mark turn the weight of every word into a sampling time, and
+the earliest word of the whole text leaves the mark. Two texts have the same mark with a probability equal
+to their generalised Jaccard similarity (sum of minima over sum of maxima), so the share of equal marks
+estimates the likeness of the texts.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLOTS = 64
-#: A mark as it stands in a fingerprint: two hexadecimal digits for the slot and four for the sample, so
-#: that different samples look alike once in 65,536 times.
-MARK = 6
+MARKS = 64
+#: Hexadecimal digits of a mark: different samples look alike once in 65,536 times.
+DIGITS = 4
+#: Sampling times are compared in steps of this size; they lie between -128 and 128.
+TICK = 2.0**-39
 
 
 def _uniform(word: Column, salt: int) -> tuple[Column, Column]:
@@ -25,6 +26,16 @@ def _uniform(word: Column, salt: int) -> tuple[Column, Column]:
     return number(F.shiftrightunsigned(bits, 32)), number(bits.bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
+def _sample(word: Column, weight: Column, mark: int) -> Column:
+    """Sampling time of a word with the logarithm of its weight, and in the last 16 bits what it would leave as the mark."""
+    (u1, u2), (u3, u4), (beta, _) = (_uniform(word, 3 * mark + i) for i in range(3))
+    bits = F.xxhash64(word, F.lit(3 * mark + 2))
+    r = -F.log(u1 * u2)
+    step = F.floor(weight / r + beta)
+    time = F.log(-F.log(u3 * u4)) - r * (step - beta + 1)
+    return F.shiftleft(F.floor(time / TICK), 16).bitwiseOR((bits.bitwiseAND(F.lit(0xFFFF)) + step).bitwiseAND(F.lit(0xFFFF)))
+
+
 def fingerprints(docs: DataFrame, key: list[str], texts: list[str], repeats: str | None = None) -> DataFrame:
     """One row per ``key`` with the fingerprint of each of the ``texts`` columns under its name.
 
@@ -41,24 +52,17 @@ def fingerprints(docs: DataFrame, key: list[str], texts: list[str], repeats: str
     counted = each.select(*key, *["times"] * bool(times), "kind", F.when(F.col("word") != "", F.xxhash64("word")).alias("word")).groupBy(
         *key, *["times"] * bool(times), "kind", "word").agg(F.count(F.lit(1)).alias("n"))
 
-    (u1, u2), (u3, u4), (beta, _) = (_uniform(F.col("word"), salt) for salt in (1, 2, 3))
-    weight = F.col("n") / F.col("times") if times else F.col("n")
-    sampled = counted.select(*key, "kind", "word", F.log(weight).alias("weight"), (-F.log(u1 * u2)).alias("r"),
-                             F.log(-F.log(u3 * u4)).alias("c"), beta.alias("beta"))
-    sampled = sampled.withColumn("step", F.floor(F.col("weight") / F.col("r") + F.col("beta")))
-    slot = F.pmod("word", F.lit(SLOTS))
-    time = F.col("c") - F.col("r") * (F.col("step") - F.col("beta") + 1)
-    earliest = sampled.select(*key, "kind", slot.alias("slot"), F.xxhash64("word", "step").alias("sample"), time.alias("time")).groupBy(
-        *key, "kind", "slot").agg(F.min_by("sample", "time").alias("sample"))
-    mark = F.when(F.col("slot").isNotNull(), F.format_string(
-        "%02x%04x", "slot", F.col("sample").bitwiseAND(F.lit(0xFFFF))))
-    own = lambda i: F.array_join(F.array_sort(F.collect_list(F.when(F.col("kind") == i, mark))), "")
-    return earliest.groupBy(*key).agg(*[own(i).alias(t) for i, t in enumerate(texts)])
+    weight = F.log(F.col("n") / F.col("times") if times else F.col("n"))
+    earliest = counted.select(*key, "kind", "word", weight.alias("weight")).groupBy(*key, "kind").agg(
+        *[F.min(_sample(F.col("word"), F.col("weight"), m)).alias(f"__{m}") for m in range(MARKS)])
+    digits = [F.lpad(F.lower(F.hex(F.col(f"__{m}").bitwiseAND(F.lit(0xFFFF)))), DIGITS, "0") for m in range(MARKS)]
+    own = lambda i: F.coalesce(F.max(F.when(F.col("kind") == i, F.col("marks"))), F.lit(""))
+    return earliest.select(*key, "kind", F.when(F.col("__0").isNotNull(), F.concat(*digits)).alias("marks")).groupBy(
+        *key).agg(*[own(i).alias(t) for i, t in enumerate(texts)])
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated similarity of two texts from their fingerprints: equal marks among the slots that either uses."""
-    marks = lambda x: F.regexp_extract_all(x, F.lit(f"(.{{{MARK}}})"), F.lit(1))
-    slots = lambda x: F.transform(marks(x), lambda m: F.substring(m, 1, 2))
-    used = F.size(F.array_union(slots(a), slots(b)))
-    return F.when(used == 0, 1.0).otherwise(F.size(F.array_intersect(marks(a), marks(b))) / used)
+    """Estimated similarity of two texts from their fingerprints: the share of equal marks."""
+    marks = lambda x: F.regexp_extract_all(x, F.lit(f"(.{{{DIGITS}}})"), F.lit(1))
+    equal = F.filter(F.zip_with(marks(a), marks(b), lambda x, y: x == y), lambda same: same)
+    return F.when((a == "") & (b == ""), 1.0).otherwise(F.size(equal) / MARKS)

@@ -201,6 +201,15 @@ def test_fingerprints_estimate_weighted_similarity(spark):
     assert found[0] == 1 and found[20] == 1 and found[21] == 0
 
 
+def test_fingerprints_weigh_frequent_words(spark):
+    few = lambda name: [f"{name}{i}" for i in range(60)]
+    pairs = [(1, ["hot"] * 1000 + few("a"), ["hot"] * 1000 + few("b")), (2, ["hot"] * 1000 + few("a"), ["warm"] * 1000 + few("a"))]
+    table = spark.createDataFrame([(k, " ".join(x), " ".join(y)) for k, x, y in pairs], "k int, a string, b string")
+    found = fingerprints.fingerprints(table, ["k"], ["a", "b"]).withColumn("near", fingerprints.likeness(F.col("a"), F.col("b")))
+    near = {r.k: r.near for r in found.collect()}
+    assert abs(near[1] - 1000 / 1120) < 0.15 and abs(near[2] - 60 / 2060) < 0.15
+
+
 def test_license_places_and_expressions(docs, spark):
     text = "Licensed UNDER the-MIT license; under the mit license.\nSPDX-License-Identifier: GPL-2.0 OR (MIT AND cc-by-4.0)"
     found = {r.doc_id: r for r in licenses.scan(docs.limit(0).unionByName(spark.createDataFrame(
