@@ -3,8 +3,8 @@
 Raising every source's share of the tokens to a power between 0 and 1 evens the sources out. The
 power is found by bisection so that the entropy of the mixture lies between the natural one and that
 of equal shares. The largest source, relative to its weight, is read once and the others up to a
-limit more often. A source is read in blocks of documents in a random order: whole passes first, then
-blocks until its budget is spent.
+limit more often. A source is read in blocks of documents, in another random order in each pass: whole
+passes first, then blocks until its budget is spent.
 """
 
 from __future__ import annotations
@@ -49,16 +49,18 @@ def _block() -> Column:
 
 
 def passes(docs: DataFrame, evenness: float = 0.5, max_passes: float = 2.0) -> DataFrame:
-    """How often each block of each source is read: (source, block, weight, copies, place).
+    """When each block of each source is read: (source, block, weight, reads).
 
-    ``weight`` is the source's share of the mixture and ``place`` where its block stands in a pass.
+    ``weight`` is the source's share of the mixture. ``reads`` has the ``pass`` of each reading, and its
+    ``start`` and ``width`` as shares of all that is read of the source.
     """
     blocks = materialise(docs.groupBy("source", _block().alias("block")).agg(
         F.sum(F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)) + 1).alias("tokens")))
     sizes = blocks.groupBy("source").agg(F.sum("tokens").alias("size"))
     largest = sizes.agg(F.max("size")).first()[0]
     if largest is None:
-        return blocks.select("source", "block", F.lit(1.0).alias("weight"), F.lit(1).alias("copies"), F.lit(0.0).alias("place"))
+        return blocks.select("source", "block", F.lit(1.0).alias("weight"), F.array(F.struct(
+            F.lit(1).alias("pass"), F.lit(0.0).alias("start"), F.lit(1.0).alias("width"))).alias("reads"))
     sources = materialise(sizes.withColumn("relative", F.col("size") / largest))
     power = exponent(sources, evenness)
     sources = sources.withColumn("times", F.least(F.lit(float(max_passes)), F.pow("relative", F.lit(power - 1))))
@@ -68,9 +70,15 @@ def passes(docs: DataFrame, evenness: float = 0.5, max_passes: float = 2.0) -> D
     before = F.coalesce(F.sum("tokens").over(Window.partitionBy("source").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1)), F.lit(0))
     rest = (F.col("times") - F.floor("times")) * F.col("size")
-    return blocks.withColumn("before", before).join(sources, F.col("source").eqNullSafe(F.col("of"))).select(
-        "source", "block", "weight", (F.col("before") / F.col("size")).alias("place"),
-        (F.floor("times") + (F.col("before") + F.col("tokens") / 2 <= rest).cast("int")).cast("int").alias("copies"))
+    copies = F.floor("times") + (F.col("before") + F.col("tokens") / 2 <= rest).cast("int")
+    reads = blocks.withColumn("before", before).join(sources, F.col("source").eqNullSafe(F.col("of"))).select(
+        "source", "block", "weight", "tokens", F.explode(F.sequence(F.lit(1), copies.cast("int"))).alias("pass"))
+    whole = Window.partitionBy("source")
+    order = whole.orderBy("pass", F.xxhash64("source", "block", "pass"), "block").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.sum("tokens").over(whole)
+    start, width = F.coalesce(F.sum("tokens").over(order), F.lit(0)) / total, F.col("tokens") / total
+    return reads.withColumns({"start": start, "width": width}).groupBy("source", "block", "weight").agg(
+        F.collect_list(F.struct("pass", "start", "width")).alias("reads"))
 
 
 def mix(docs: DataFrame, evenness: float = 0.5, max_passes: float = 2.0) -> DataFrame:
@@ -81,13 +89,10 @@ def mix(docs: DataFrame, evenness: float = 0.5, max_passes: float = 2.0) -> Data
     columns of the same name. A null source is one of its own, a null text has no words, and every
     document counts one token for its end.
     """
-    plan = materialise(passes(docs, evenness, max_passes)).select(
-        F.col("source").alias("__source"), F.col("block").alias("__block"), F.struct("weight", "copies", "place").alias("__plan"))
-    most = F.max("__plan.copies").over(Window.partitionBy("__source"))
-    plan = materialise(plan.withColumn("__most", most))
+    plan = materialise(passes(docs, evenness, max_passes).select(
+        F.col("source").alias("__source"), F.col("block").alias("__block"), F.col("weight").alias("__weight"), F.col("reads").alias("__reads")))
     same = F.col("source").eqNullSafe(F.col("__source")) & (F.col("__at") == F.col("__block"))
-    rows = join_small(docs.withColumn("__at", _block()), plan, same).withColumn(
-        "__pass", F.explode(F.sequence(F.lit(1), F.col("__plan.copies"))))
-    added = {"pass": F.col("__pass"), "position": (F.col("__pass") - 1 + F.col("__plan.place")) / F.col("__most"),
-             "weight": F.col("__plan.weight")}
+    rows = join_small(docs.withColumn("__at", _block()), plan, same).withColumn("__read", F.explode("__reads"))
+    within = F.pmod(F.xxhash64("doc_id", "text", "__read.pass"), F.lit(2**32)) / 2.0**32
+    added = {"pass": F.col("__read.pass"), "position": F.col("__read.start") + F.col("__read.width") * within, "weight": F.col("__weight")}
     return rows.select(*[c for c in docs.columns if c not in added], *[c.alias(name) for name, c in added.items()])

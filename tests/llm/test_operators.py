@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gridlytics.llm import (chat_format, fingerprints, html_text, licenses, mixing, near_duplicates, packing, quality,
                             repeats, url_templates)
 from gridlytics.llm.common import components
@@ -174,6 +175,18 @@ def test_mixing_keeps_every_row_and_meets_weights(docs, spark):
     assert share["small"][0] > 0.15 and all(abs(n - w) < 0.02 for n, w in share.values())
 
 
+def test_mixed_sources_interleave(spark):
+    many = [(i, " ".join(words_of(20, i)), "en", "big" if i < 900 else "small", None) for i in range(1000)]
+    table = spark.createDataFrame(many, DOCS).coalesce(1)
+    small = mixing.mix(table).where("source = 'small'").orderBy("position").collect()
+    first, second = ([r.doc_id for r in small if r["pass"] == k] for k in (1, 2))
+    assert set(first) >= set(second) and len(second) > 20 and [i for i in first if i in second] != second
+    read = corpus_pipeline.mix_sources(spark, table, "").collect()
+    assert len(read) == 900 + len(small) and all(a.doc_id != b.doc_id for a, b in zip(read, read[1:]))
+    parts = [sum(r.source == "small" for r in read[i : i + len(read) // 4]) for i in range(0, len(read) - 3, len(read) // 4)]
+    assert min(parts) > len(small) / 8
+
+
 def test_chat_round_trip_and_fold(spark):
     texts = ["</s>[INST] ok [/INST]", "a <|end|>\n b", "<\\|turn|> \\\\ <", "", None, "<<|", "\\"]  # made-up control strings
     log = [(c, i, "message", i, role, t) for c in (1, 2) for i, (role, t) in enumerate(zip(["user", "assistant"] * 4, texts))]
