@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 #: Path segments that a template tells apart; what follows counts as one segment.
 DEPTH = 3
-#: A segment keeps its name if it has so many URLs, and this share of those beside it.
-MIN_URLS, MIN_SHARE = 20, 0.02
+#: A segment keeps its name if it has so many URLs.
+MIN_URLS = 20
 #: Two branches differ if their blocked shares are so many standard errors apart.
 DIFFERENT = 1.96
 #: Labels that the overall share counts for, and the smoothed blocked share that rejects a template.
@@ -49,9 +49,7 @@ def _templates(urls: DataFrame) -> DataFrame:
         segment = F.get("__segments", F.lit(level))
         rows = rows.withColumn("__segment", segment)
         named = rows.where(segment.isNotNull()).groupBy("template", "__segment").agg(F.count(F.lit(1)).alias("__n"))
-        beside = named.groupBy("template").agg(F.sum("__n").alias("__all"))
-        common = named.where(F.col("__n") >= MIN_URLS).join(beside, "template").where(
-            F.col("__n") >= MIN_SHARE * F.col("__all")).select("template", "__segment", F.lit(True).alias("__common"))
+        common = named.where(F.col("__n") >= MIN_URLS).select("template", "__segment", F.lit(True).alias("__common"))
         name = F.when(F.col("__common"), F.col("__segment")).otherwise("*")
         rows = rows.join(common, ["template", "__segment"], "left").withColumn(
             "parent", F.when(F.col("__segment").isNull(), F.col("parent")).otherwise(F.col("template"))).withColumn(

@@ -247,6 +247,14 @@ def test_url_rules_and_templates(spark):
     assert {(r.template.split("/")[1], r.verdict) for r in verdicts.where("rule is null").collect()} == {("sale", "block")}
 
 
+def test_small_sections_of_large_hosts_are_judged_apart(spark):
+    sections = ["en"] * 4000 + ["de"] * 60 + ["fr"] * 60
+    urls = [(i, f"http://www.example.com/{s}/{i}") for i, s in enumerate(sections)]
+    rules = {"www.example.com/de/": "block", "www.example.com/en/": "allow"}
+    verdicts = url_templates.judge(spark.createDataFrame(urls, "page_id int, url string"), rules)
+    assert {r.verdict for r in verdicts.where("path like '/fr/%'").collect()} == {"allow"}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><header><h1>Site</h1></header>
 <nav><ul><li><a href=/>Home</a><li><a href=/b>News</a></ul></nav><div id="cookie-notice">We use cookies.</div>
 <div class="content"><h1>A &amp; B</h1><p>First <b>bold</b>
