@@ -39,8 +39,8 @@ FREEDOM = {"mit": 1.0, "apache-2": 1.0, "bsd": 1.0, "isc": 1.0, "cc0": 1.0, "pub
            "cc-by-nd": 0.1, "cc-by-nc": 0.0, "all-rights-reserved": 0.0}
 UNKNOWN = 0.5
 
-TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]{1,500})", re.I)
-_TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+TAG = re.compile(r"SPDX-License-Identifier:", re.I)
+_TOKEN = re.compile(r"[()\r\n]|[A-Za-z0-9.+:-]+")
 _RANK = {"or": 1, "and": 2, "with": 3}
 
 #: Maps A-Z to a-z and every ASCII character that is no letter or digit to a space.
@@ -54,14 +54,16 @@ def identifier_label(name: str) -> str:
     return max(known, key=len) if known else name
 
 
-def postfix(expression: str) -> list[str]:
-    """The operands and operators of a licence expression in postfix order, up to the first error."""
+def postfix(text: str, start: int = 0) -> list[str]:
+    """The operands and operators of the licence expression at ``start`` in postfix order, up to the
+    first error or the end of the line."""
     out: list[str] = []
     waiting: list[str] = []
     want_operand = True
-    for token in _TOKEN.findall(expression):
+    for found in _TOKEN.finditer(text, start):
+        token = found[0]
         word = token.lower()
-        if want_operand != (word not in _RANK and word != ")"):
+        if word in "\r\n" or want_operand != (word not in _RANK and word != ")"):
             break
         if word == "(":
             waiting.append(word)
@@ -84,11 +86,11 @@ def postfix(expression: str) -> list[str]:
     return out + [w for w in reversed(waiting) if w != "("]
 
 
-def evaluate(expression: str) -> tuple[set[str], float | None]:
-    """Labels named in a licence expression, and how freely it lets a text be used."""
+def evaluate(text: str, start: int = 0) -> tuple[set[str], float | None]:
+    """Labels named in the licence expression at ``start``, and how freely it lets a text be used."""
     labels: set[str] = set()
     values: list[float] = []
-    for token in postfix(expression):
+    for token in postfix(text, start):
         if token in _RANK or token.lower() in _RANK:
             if len(values) < 2:
                 break
@@ -123,8 +125,8 @@ def scan_text(text: str, automaton) -> tuple:
         labels.add(own or notice)
         freedom.append(FREEDOM.get(own or notice, UNKNOWN))
     if " spdx license identifier " in words:
-        for tag in TAG.findall(text):
-            named, value = evaluate(tag)
+        for tag in TAG.finditer(text):
+            named, value = evaluate(text, tag.end())
             labels |= named
             freedom += [] if value is None else [value]
     n_words = words.count(" ") - 1 if len(words) > 2 else 0

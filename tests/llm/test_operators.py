@@ -233,6 +233,13 @@ def test_license_places_and_expressions(docs, spark):
     assert licenses.evaluate("(((") == (set(), None) and licenses.postfix("a OR b AND c") == ["a", "b", "c", "and", "or"]
 
 
+def test_long_license_expressions_are_read_to_the_end(spark):
+    long = "SPDX-License-Identifier: " + " AND ".join(["MIT"] * 100 + ["AGPL-3.0-only"])
+    texts = [long, "SPDX-License-Identifier: MIT */ SPDX-License-Identifier: GPL-2.0\nAND ISC"]
+    found = licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), LICENSE_PHRASES)
+    assert {r.doc_id: (r.labels, r.score) for r in found.collect()} == {0: (["agpl", "mit"], 0.2), 1: (["gpl", "mit"], 0.3)}
+
+
 def test_url_rules_and_templates(spark):
     urls = ["http://A.Net/x", "https://example.net/en/1", "http://sub.example.com/de/9?x=/", "http://x.org/fr/", "http://x.org/french",
             "http://net", "nothing", None, "http://h.example.com/en/3#a?b"]
