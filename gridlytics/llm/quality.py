@@ -22,10 +22,12 @@ from gridlytics.llm.words import SPACE, Words, mix, span_hashes, text_slices, wi
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+#: The number of lines with words is measured too, for the share of repeated ones.
+MEASURED = [*COUNTS, "n_lines"]
 REPEAT_WIDTH = 5
 
 #: Ratio -> distance above the median of its group that is always accepted.
-RATIOS = {"symbol_share": 0.05, "dup_line_share": 0.1, "repeat_share": 0.2, "word_length": 4.0}
+RATIOS = {"symbol_share": 0.05, "dup_line_share": 0.3, "repeat_share": 0.1, "word_length": 4.0}
 #: Beyond that distance, a ratio may exceed the median by so many interquartile ranges.
 SPREAD = 4.0
 #: A group with fewer documents uses the sketch of its language, and a language that of all documents.
@@ -68,22 +70,22 @@ def _slice_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
     return np.stack([
         np.diff(words.first), per_text(code_points & ~SPACE[data]), per_text(SYMBOLS[data]), dup_lines,
-        np.bincount(owner[covered], minlength=n),
+        np.bincount(owner[covered], minlength=n), np.bincount(line_owner, minlength=n),
     ])
 
 
-@F.arrow_udf(StructType([StructField(c, LongType()) for c in COUNTS]))
+@F.arrow_udf(StructType([StructField(c, LongType()) for c in MEASURED]))
 def text_counts(text: pa.Array) -> pa.Array:
     parts = [_slice_counts(data, offsets) for _, _, data, offsets in text_slices(text)]
-    table = np.concatenate(parts, axis=1) if parts else np.zeros((len(COUNTS), 0), np.int64)
-    return pa.StructArray.from_arrays([pa.array(row.astype(np.int64)) for row in table], COUNTS)
+    table = np.concatenate(parts, axis=1) if parts else np.zeros((len(MEASURED), 0), np.int64)
+    return pa.StructArray.from_arrays([pa.array(row.astype(np.int64)) for row in table], MEASURED)
 
 
 def _ratios(counts: str) -> dict[str, Column]:
     part = lambda name: F.col(f"{counts}.{name}")
     return {
         "symbol_share": F.try_divide(part("n_symbols"), part("word_chars")),
-        "dup_line_share": F.try_divide(part("n_dup_lines"), part("n_words")),
+        "dup_line_share": F.try_divide(part("n_dup_lines"), part("n_lines")),
         "repeat_share": F.try_divide(part("n_repeat_words"), part("n_words")),
         "word_length": F.try_divide(part("word_chars"), part("n_words")),
     }

@@ -164,6 +164,14 @@ def test_quality_counts_and_limits(docs, spark):
     assert kept == set(range(300))
 
 
+def test_unusual_repetition_is_rejected(spark):
+    clean = [(i, "\n".join(" ".join(words_of(12, 100 * i + k)) for k in range(20)), "en", "a", None) for i in range(300)]
+    wording, lines = words_of(200, 7), [" ".join(words_of(12, 9000 + k)) for k in range(20)]
+    odd = [(1000, " ".join(wording + wording[:19]), "en", "a", None), (1001, "\n".join(lines[:10] + ["a b c"] * 8), "en", "a", None)]
+    found = {r.doc_id: (r.base_failed, r.kept) for r in quality.judge(spark.createDataFrame(clean + odd, DOCS)).collect()}
+    assert found[1000] == found[1001] == (False, False) and all(found[i][1] for i in range(300))
+
+
 def test_mixing_keeps_every_row_and_meets_weights(docs, spark):
     mixed = mixing.mix(docs)
     assert rows(mixed.where("pass = 1").select(*docs.columns)) == rows(docs)
