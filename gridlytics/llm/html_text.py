@@ -34,7 +34,7 @@ CONTENT_TAGS = {"article", "main"}
 BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "fieldset"}
 BOILERPLATE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alertdialog", "alert",
                      "menu", "menubar", "toolbar"}
-#: Words in the class or id of elements that hold no part of the article.
+#: Words in the class or id of elements that seldom hold a part of the article.
 BOILERPLATE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "sponsor", "sponsored", "promo", "promotion",
     "cookie", "cookies", "consent", "gdpr", "notice", "notices", "popup", "modal", "overlay", "sidebar", "menu", "nav", "navbar",
@@ -47,6 +47,9 @@ WHOLE_PAGE = {"html", "body", "main", "article"}
 
 #: Price of a label that the markup rules out, of parting neighbours, and of parting a block from its element.
 CERTAIN, NEIGHBOURS, SIBLINGS = 1000.0, 1.0, 0.5
+#: Price of a boilerplate name around a block, and the part of its evidence that a block keeps under one
+#: when the heart of the page is sought.
+NAMED, KEPT = 12.0, 0.25
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(?P<cdata>.*?)\]\]>|<[!?][^>]*>"
@@ -61,6 +64,8 @@ class Element:
     parent: int
     #: Above 0 for article markup, below for boilerplate; ``-CERTAIN`` for elements that can't hold the article.
     leaning: float
+    #: Whether the class or id has a boilerplate name.
+    named: bool = False
 
 
 @dataclass
@@ -71,25 +76,25 @@ class Block:
     linked: int = 0
 
 
-def _leaning(tag: str, attributes: str, outer: Element) -> float:
+def _element(tag: str, attributes: str, parent: int, outer: Element) -> Element:
+    ruled_out = Element(tag, parent, -CERTAIN)
     if outer.leaning <= -CERTAIN or tag in BOILERPLATE_TAGS or tag == "header" and outer.leaning <= 0:
-        return -CERTAIN
-    own = 3.0 if tag in CONTENT_TAGS else 0.0
+        return ruled_out
+    own, named = 3.0 if tag in CONTENT_TAGS else 0.0, False
     if attributes and not attributes.isspace():
         for name, *values in _ATTRIBUTE.findall(attributes):
             name, value = name.lower(), "".join(values)
             if name == "hidden" or name == "aria-hidden" and value == "true":
-                return -CERTAIN
+                return ruled_out
             if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
-                return -CERTAIN
+                return ruled_out
             if name == "role" and value.lower() in BOILERPLATE_ROLES:
-                return -CERTAIN
+                return ruled_out
             if name in ("class", "id") and tag not in WHOLE_PAGE:
                 words = {w.lower() for w in _NAME.findall(value)}
-                if words & BOILERPLATE_NAMES:
-                    return -CERTAIN
+                named |= bool(words & BOILERPLATE_NAMES)
                 own += 1.5 * bool(words & CONTENT_NAMES)
-    return max(outer.leaning, own)
+    return Element(tag, parent, max(outer.leaning, own), named)
 
 
 def parse(page: str) -> tuple[list[Element], list[Block]]:
@@ -143,7 +148,7 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
                     break
             if tag == "a":
                 links += 1
-            elements.append(Element(tag, stack[-1], _leaning(tag, m["attributes"], elements[stack[-1]])))
+            elements.append(_element(tag, m["attributes"], stack[-1], elements[stack[-1]]))
             stack.append(len(elements) - 1)
     text(html.unescape(page[at:]))
     return elements, blocks
@@ -158,6 +163,30 @@ def price(block: Block, text: str, leaning: float) -> float:
     return score + 0.8 * (text[-1] in ".!?…:;\"'”»。") + 0.8 * block.heading
 
 
+def name_prices(elements: list[Element], blocks: list[Block], scores: list[float]) -> list[float]:
+    """What boilerplate names cost the blocks of each element.
+
+    The heart of a page is the element whose own blocks look most like an article. Names of elements
+    around it, such as ``has-sidebar``, tell how the page is laid out and cost nothing.
+    """
+    depth = [0] * len(elements)
+    for i, element in enumerate(elements):
+        depth[i] = depth[element.parent] + element.named
+    evidence: dict[int, float] = {}
+    for block, score in zip(blocks, scores):
+        holder = block.element if elements[block.element].tag in SCOPES else elements[block.element].parent
+        evidence[holder] = evidence.get(holder, 0.0) + max(score, 0.0) * KEPT ** depth[block.element]
+    at = max(evidence, key=evidence.__getitem__, default=0)
+    around = set()
+    while at and (around or evidence[at] > 1):
+        around.add(at)
+        at = elements[at].parent
+    prices = [0.0] * len(elements)
+    for i, element in enumerate(elements):
+        prices[i] = prices[element.parent] + NAMED * (element.named and i not in around)
+    return prices
+
+
 class Flow:
     """Maximum flow by blocking flows along shortest paths; node 0 is the source and 1 the sink."""
 
@@ -220,6 +249,8 @@ def main_text(page: str | None) -> str:
     scores = [price(b, t, elements[b.element].leaning) for b, t in kept]
     if all(s <= -CERTAIN for s in scores):
         return ""
+    names = name_prices(elements, [b for b, _ in kept], scores)
+    scores = [s - names[b.element] for s, (b, _) in zip(scores, kept)]
     groups = {e: i for i, e in enumerate(sorted({elements[b.element].parent for b, _ in kept}))}
     flow = Flow(2 + len(kept) + len(groups))
     for i, (block, _) in enumerate(kept):

@@ -286,6 +286,15 @@ def test_page_text(spark):
     assert len(found) == len(odd) and found[0] == found[1] == found[6] == found[7] == "" and found[4] == odd[4]
 
 
+@pytest.mark.parametrize("wrapper", ['class="site has-sidebar"', 'id="page" class="header-fixed"'])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_layout_names_around_the_article(wrapper, tag):
+    told = [f"Paragraph {i} tells a part of the story, and it goes on for long enough to be read as running text." for i in range(4)]
+    page = f"""<body><div {wrapper}><div class="menu"><a href=/>Home</a></div><{tag}>{"".join(f"<p>{t}</p>" for t in told)}</{tag}>
+<div class="sidebar"><p>Popular stories of the week.</p></div><div class="comments"><article><p>{told[0]}</p></article></div></div></body>"""
+    assert html_text.main_text(page) == "\n".join(told)
+
+
 @pytest.mark.parametrize("run", [
     repeats.remove_repeats, near_duplicates.components_of, near_duplicates.deduplicate, quality.judge, mixing.mix,
     lambda d: packing.pack(d, tokenizer_path()), lambda d: licenses.scan(d, LICENSE_PHRASES),
