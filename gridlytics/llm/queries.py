@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlytics.llm import html_text, licenses, mixing, near_duplicates, packing, quality, repeats, url_templates
+from gridlytics.llm import (filter_audit, html_text, licenses, mixing, near_duplicates, packing, quality, repeats,
+                            url_templates, warc)
+from gridlytics.llm.common import join_small, materialise
+from gridlytics.session import fresh_dir
 
 TOKENIZER = "word_bpe_49k.json"
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -68,3 +71,25 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of every document, and whether it passes the quality rules of its language and source."""
     return quality.judge(_table(spark, folder, "documents")).select("doc_id", *quality.COUNTS, "base_failed", "kept")
+
+
+def web_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and checksum of every page's payload as read back from newly written archives, and where it is stored."""
+    path = fresh_dir(spark, "archives")
+    warc.write(_table(spark, folder, "pages"), path)
+    payload = F.col("payload")
+    records = materialise(warc.read(spark, path).select(
+        "record_id", "record_type", "refers_to", F.length(payload).cast("long").alias("payload_bytes"), warc.base32_sha1(payload).alias("payload_digest")))
+    revisits = records.where("refers_to IS NOT NULL").select("record_id", "record_type", "refers_to")
+    # Only few records are referred to; every revisit takes the figures of the record that holds its payload.
+    holders = records.join(revisits.select(F.col("refers_to").alias("record_id")).distinct(), "record_id", "left_semi")
+    holders = materialise(holders.groupBy(F.col("record_id").alias("refers_to")).agg(
+        F.max("payload_bytes").alias("payload_bytes"), F.max("payload_digest").alias("payload_digest")))
+    found = records.where("refers_to IS NULL").unionByName(join_small(revisits, holders, "refers_to", "left"))
+    page = lambda name: F.regexp_extract(name, "^<urn:page:(-?[0-9]+):", 1).try_cast("long")
+    return found.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove, and what good documents they cost, at every step of every order."""
+    return filter_audit.audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
