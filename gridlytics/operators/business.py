@@ -143,6 +143,33 @@ def search_stations(stations: DataFrame, piles: DataFrame, text: str = "hub") ->
     )
 
 
+def _contains(column: str, text: str) -> Column:
+    """Whether a column holds ``text`` anywhere, whatever the case; a missing value holds nothing."""
+    return F.coalesce(F.contains(F.lower(column), F.lower(F.lit(text))), F.lit(False))
+
+
+def search_piles(piles: DataFrame, stations: DataFrame, text: str, status: int | None = None) -> DataFrame:
+    """Piles found by their station's name or address, or else by their own code, optionally of one status.
+
+    ``matched`` says which of the two it was. An empty text finds every pile of a known station.
+    """
+    text = text.strip()
+    places = stations.select("station_id", (_contains("station_name", text) | _contains("address", text) | F.lit(not text)).alias("_place"))
+    wanted = piles if status is None else piles.where(F.col("status") == status)
+    matched = F.when(F.col("_place"), "station").when(_contains("code", text), "code")
+    return wanted.join(places, "station_id").select(
+        F.col("id").alias("pile_id"), "station_id", "status", matched.alias("matched")).where("matched IS NOT NULL")
+
+
+def search_users(users: DataFrame, text: str) -> DataFrame:
+    """Users whose masked phone number or nickname holds ``text``; an empty text finds everyone.
+
+    The full number is neither read nor returned, so hidden digits find nobody.
+    """
+    found = _contains("phone_masked", text) | _contains("nickname", text) | F.lit(not text)
+    return users.where(found).select("id", "phone_masked", "nickname", "balance", "status")
+
+
 # --- tariffs -------------------------------------------------------------------------------------
 
 # Default time-of-use bands: (start, end, multiplier of the station's base price).
@@ -221,25 +248,24 @@ def _slot_time(date_col: str, minutes: Column) -> Column:
 def reservation_status(reservations: DataFrame, orders: DataFrame, as_of=AS_OF) -> DataFrame:
     """State of each active or assigned reservation at ``as_of``."""
     r = reservations.filter(F.col("status").isin(C.RES_ACTIVE, C.RES_ASSIGNED)).select(
-        "id", "user_id", "pile_id", "type", "status", "assign_time", "reserve_date", "remind_sent",
+        "id", "user_id", "pile_id", "type", "status", "assign_time", "expire_time", "reserve_date", "remind_sent",
         _slot_time("reserve_date", hhmm_to_minutes("reserve_start")).alias("_start"),
         _slot_time("reserve_date", hhmm_to_minutes("reserve_end")).alias("_end"),
     )
     # Orders are reduced per user and pile before joining, so no reservation is paired with every
     # order of a heavy user: an appointment needs an order on its date, a queue entry an order
     # after its assignment (that is, a latest start after it).
-    starts = orders.filter(F.col("start_time").isNotNull())
+    now = _ts(as_of)
+    starts = orders.filter(F.col("start_time") <= now)
     days = starts.select("user_id", "pile_id", F.to_date("start_time").alias("reserve_date")).distinct().withColumn(
         "_on_day", F.lit(True))
     latest = starts.groupBy("user_id", "pile_id").agg(F.max("start_time").alias("_latest"))
-    appointment = F.col("type") == C.RES_APPOINTMENT
+    appointment, queued = F.col("type") == C.RES_APPOINTMENT, F.col("type") == C.RES_QUEUE
     r = r.join(days, ["user_id", "pile_id", "reserve_date"], "left").join(latest, ["user_id", "pile_id"], "left")
-    hit = (appointment & F.col("_on_day").isNotNull()) | ((~appointment) & (F.col("_latest") > F.col("assign_time")))
+    hit = (appointment & F.col("_on_day").isNotNull()) | (queued & (F.col("_latest") > F.col("assign_time")))
     r = r.withColumn("_fulfilled", F.coalesce(hit, F.lit(False)))
-    now = _ts(as_of)
-    expired = (appointment & (now > F.col("_end") + F.expr("INTERVAL 15 MINUTES"))) | (
-        (~appointment) & (F.col("status") == C.RES_ASSIGNED) & (now > F.col("assign_time") + F.expr("INTERVAL 30 SECONDS"))
-    )
+    expired = (appointment & (now >= F.col("_end") + F.expr("INTERVAL 15 MINUTES"))) | (
+        queued & (F.col("status") == C.RES_ASSIGNED) & (now >= F.col("expire_time")))
     remind = appointment & (F.col("remind_sent") == 0) & (now >= F.col("_start") - F.expr("INTERVAL 10 MINUTES")) & (now < F.col("_start"))
     state = (
         F.when(F.col("_fulfilled"), "fulfilled")
@@ -397,52 +423,51 @@ def progress_series(readings: DataFrame) -> DataFrame:
 
 # --- network profile forecast -------------------------------------------------------------------------
 
-# Typical day curve (kWh per hour) used when there is no usable history.
-TYPICAL_CURVE = [2.0] * 6 + [8.0] + [22.0] * 3 + [14.0] * 7 + [30.0] * 4 + [8.0] * 3
+#: Hours of the day that carry more or less load than the plain average suggests.
+HOUR_FACTORS = {(7, 9): 1.10, (17, 20): 1.20, (0, 5): 0.50}
+WEEKEND_FACTOR = 1.15
 
 
 def hourly_profile_forecast(orders: DataFrame, as_of=AS_OF, days: int = 14) -> DataFrame:
-    """Next-day network energy per clock hour from the last ``days`` days of finished orders."""
-    spark = orders.sparkSession
+    """Next-day network energy per clock hour from the last ``days`` days of finished orders.
+
+    Without energy in those days, all earlier days with orders stand in for them.
+    """
     start = _ts(as_of) - F.expr(f"INTERVAL {days} DAYS")
-    recent = orders.filter(
-        (F.col("status") == C.ORDER_FINISHED) & (F.col("start_time") >= start) & (F.col("start_time") < _ts(as_of))
-    )
-    per_hour = recent.groupBy(F.hour("start_time").alias("hour")).agg((F.sum("energy") / days).alias("_avg"))
-    hours = spark.range(24).select(F.col("id").cast("int").alias("hour"))
-    weekend = 1.15 if as_of.weekday() >= 5 else 1.0
-    h = F.col("hour")
-    factor = F.lit(weekend) * F.when(h.between(7, 9), 1.10).when(h.between(17, 20), 1.20).when(h.between(0, 5), 0.50).otherwise(1.0)
-    base = hours.join(per_hour, "hour", "left").select("hour", (F.coalesce("_avg", F.lit(0.0)) * factor).alias("v"))
-    ring = base.unionByName(base.filter(F.col("hour") == 0).select(F.lit(24).alias("hour"), "v"))
-    w = Window.orderBy("hour").rowsBetween(-1, 1)
-    smooth = ring.select("hour", F.avg("v").over(w).alias("energy_kwh")).filter(F.col("hour") < 24)
-    typical = spark.createDataFrame(list(enumerate(TYPICAL_CURVE)), "hour int, typical double")
-    usable = smooth.agg(F.max(F.col("energy_kwh") > 0.01).alias("_usable"))
-    return smooth.join(typical, "hour").crossJoin(usable).select(
-        "hour", F.when(F.col("_usable"), F.col("energy_kwh")).otherwise(F.col("typical")).alias("energy_kwh")
-    )
+    past = orders.filter((F.col("status") == C.ORDER_FINISHED) & (F.col("start_time") < _ts(as_of)))
+    daily = past.groupBy(F.to_date("start_time").alias("_day"), F.hour("start_time").alias("hour")).agg(
+        F.sum(F.when(F.col("start_time") >= start, F.col("energy"))).alias("_recent"), F.sum("energy").alias("_any"))
+    per_hour = daily.groupBy("hour").agg((F.sum("_recent") / days).alias("recent"), F.avg("_any").alias("earlier"))
+    hours = orders.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
+    factor = F.lit(1.0)
+    for (first, last), value in HOUR_FACTORS.items():
+        factor = F.when(F.col("hour").between(first, last), value).otherwise(factor)
+    factor = factor * (WEEKEND_FACTOR if as_of.weekday() >= 5 else 1.0)
+    kinds = ["recent", "earlier"]
+    base = hours.join(per_hour, "hour", "left").select("hour", *[(F.coalesce(c, F.lit(0.0)) * factor).alias(c) for c in kinds])
+    ring = base.unionByName(base.filter(F.col("hour") == 0).withColumn("hour", F.lit(24)))
+    around = Window.orderBy("hour").rowsBetween(-1, 1)
+    smooth = ring.select("hour", *[F.avg(c).over(around).alias(c) for c in kinds]).filter(F.col("hour") < 24)
+    usable = smooth.agg(F.max(F.col("recent") > 0.01).alias("_usable"))
+    return smooth.crossJoin(usable).select("hour", F.when(F.col("_usable"), F.col("recent")).otherwise(F.col("earlier")).alias("energy_kwh"))
 
 
 def predicted_idle_rate(forecast: DataFrame, piles: DataFrame, hour: int) -> DataFrame:
-    """Idle share per station from the network forecast of ``hour`` and current pile states."""
-    working = F.col("status") != C.PILE_FAULT
+    """Idle share of each station's piles, from the network forecast of ``hour`` and current pile states.
+
+    Faulty piles draw no power. A pile without a status works, but isn't known to be idle.
+    """
+    working = F.coalesce(F.col("status") != C.PILE_FAULT, F.lit(True))
     per = piles.groupBy("station_id").agg(
-        F.count_if(working).alias("working_piles"),
+        F.count(F.lit(1)).alias("_piles"), F.count_if(working).alias("working_piles"),
         F.coalesce(F.sum(F.when(working, F.col("power"))), F.lit(0.0)).alias("_power"),
-        F.avg(F.when(working, F.col("power"))).alias("_mean_power"),
         F.count_if(F.col("status") == C.PILE_IDLE).alias("_idle"),
     )
     load = forecast.filter(F.col("hour") == hour).select(F.col("energy_kwh").alias("_net"))
     total = per.agg(F.sum("_power").alias("_total"))
-    x = per.crossJoin(load).crossJoin(total)
-    share = F.when(F.col("_total") > 0, F.col("_net") * F.col("_power") / F.col("_total")).otherwise(0.0)
-    busy = F.least(F.col("working_piles").cast("double"), F.ceil(F.try_divide(share, F.col("_mean_power"))))
-    predicted = 1 - busy / F.col("working_piles")
-    current = F.col("_idle") / F.col("working_piles")
-    rate = F.least(F.lit(1.0), F.greatest(F.lit(0.0), 0.6 * predicted + 0.4 * current))
-    return x.select(
-        "station_id", F.col("working_piles").cast("bigint").alias("working_piles"),
-        F.when(F.col("working_piles") > 0, rate).otherwise(0.0).alias("idle_rate"),
-    )
-
+    share = F.try_divide(F.col("_net") * F.col("_power"), F.col("_total"))
+    busy = F.least(F.col("_piles").cast("double"), share / F.greatest(F.col("_power") / F.col("_piles"), F.lit(0.1)))
+    rate = 0.6 * (F.col("_piles") - busy) / F.col("_piles") + 0.4 * F.col("_idle") / F.col("_piles")
+    return per.crossJoin(load).crossJoin(total).select(
+        "station_id", "working_piles",
+        F.when(F.col("_power") == 0, 0.0).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), rate))).alias("idle_rate"))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from gridlytics.operators import business as B
 from gridlytics.operators import ledger as L
+from gridlytics.operators import queues as Q
 from gridlytics.operators.nearest import nearest
+from gridlytics.session import fresh_dir, shared_dir
 from gridlytics.sources.tables import Tables
 
 
@@ -51,6 +53,15 @@ def search_stations(spark: SparkSession, folder: str, text: str = "hub") -> Data
     return B.search_stations(t.stations, t.piles, text)
 
 
+def search_piles(spark: SparkSession, folder: str, text: str = "11", status: int | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    return B.search_piles(t.piles, t.stations, text, status)
+
+
+def search_users(spark: SparkSession, folder: str, text: str = "ka") -> DataFrame:
+    return B.search_users(Tables(spark, folder).users, text)
+
+
 def nearest_stations(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The k nearest stations that have piles, for every placed station as a query point."""
     t = Tables(spark, folder)
@@ -83,6 +94,19 @@ def queue_positions(spark: SparkSession, folder: str) -> DataFrame:
     return B.queue_positions(Tables(spark, folder).reservations)
 
 
+def assign_queue_heads(spark: SparkSession, folder: str, as_of=B.AS_OF, target: str | None = None) -> DataFrame:
+    """Give every idle pile to the next in its queue; returns who got which pile.
+
+    The bookings in their new state are written to the new folder ``target``; the old ones stay.
+    """
+    t = Tables(spark, folder)
+    shared_dir(spark)
+    heads = Q.queue_heads(t.piles, t.reservations, as_of).checkpoint()
+    target = target or fresh_dir(spark, "bookings")
+    Q.apply_heads(t.reservations, heads, as_of).write.parquet(f"{target}/reservations.parquet")
+    return heads
+
+
 def reservation_status(spark: SparkSession, folder: str, as_of=B.AS_OF) -> DataFrame:
     t = Tables(spark, folder)
     return B.reservation_status(t.reservations, t.orders, as_of)

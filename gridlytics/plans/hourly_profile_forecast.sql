@@ -11,8 +11,4 @@ WITH per AS (
 ), smooth AS (
   SELECT hour, avg(v) OVER (ORDER BY hour ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING) AS e FROM ring
 )
-SELECT CAST(hour AS INT) AS hour,
-       CASE WHEN (SELECT max(e) FROM smooth WHERE hour < 24) > 0.01 THEN e
-            ELSE CASE WHEN hour <= 5 THEN 2.0 WHEN hour BETWEEN 7 AND 9 THEN 22.0 WHEN hour BETWEEN 10 AND 16 THEN 14.0
-                      WHEN hour BETWEEN 17 AND 20 THEN 30.0 ELSE 8.0 END END AS energy_kwh
-FROM smooth WHERE hour < 24
+SELECT CAST(hour AS INT) AS hour, e AS energy_kwh FROM smooth WHERE hour < 24
