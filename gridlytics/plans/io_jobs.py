@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlytics.operators import panel as P
+from gridlytics.operators.allocation import densify_hours
 from gridlytics.operators import reports as R
 from gridlytics.plans import forecast_jobs, load_jobs, quality_jobs
 from gridlytics.plans.demand_jobs import demand_summary
@@ -76,22 +77,18 @@ def ingest_archives(spark: SparkSession, pattern: str, raw_dir: str, manifest_di
     return out.drop("run_date")
 
 
-def prepare_nanos_feed(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:
+def prepare_nanos_feed(spark: SparkSession, path: str, work: str | None = None, busiest: int = 20) -> DataFrame:
     """Clean the nanosecond order feed; returns the reconciliation row (raw = clean + rejected +
     duplicates). When ``work`` is given, also writes rejected rows with reasons, counts per reason,
-    and the dense station-hour load of the clean rows."""
+    the dense station-hour load of the clean rows, and the stations with the most load."""
     tagged = FD.clean_nanos_orders(FD.read_nanos_orders(spark, path))
     if work:
         tagged.filter(F.col("reject_reason").isNotNull()).write.parquet(f"{work}/rejected")
         tagged.groupBy("reject_reason").count().write.parquet(f"{work}/reasons")
-        clean = tagged.filter(~F.col("duplicate") & F.col("reject_reason").isNull()).select(
-            F.col("station_id").alias("station_id"), "order_key", F.col("charge_start_time").alias("created"),
-            F.col("charge_end_time").alias("ended"), F.col("total_elec_kwh").alias("kwh"))
-        from gridlytics.operators.allocation import allocate_intervals, densify_hours
-
-        hourly = allocate_intervals(clean, {"_kwh": "kwh"}, step=3600, bucket_col="event_hour").groupBy(
-            "station_id", "event_hour").agg(F.sum("_kwh").alias("load_kwh"))
-        densify_hours(hourly, monthly=False).write.parquet(f"{work}/station_hourly")
+        densify_hours(FD.nanos_hourly(tagged), monthly=False).write.parquet(f"{work}/station_hourly")
+        hourly = spark.read.parquet(f"{work}/station_hourly")
+        loads = hourly.groupBy("station_id").agg(F.count(F.lit(1)).alias("hours"), F.sum("load_kwh").alias("load_kwh"))
+        loads.orderBy(F.desc("load_kwh"), "station_id").limit(busiest).write.parquet(f"{work}/busiest_series")
     return FD.reconcile(tagged)
 
 
@@ -101,17 +98,8 @@ def prepare_jsonl_feed(spark: SparkSession, path: str, work: str | None = None)
     tagged = FD.clean_jsonl_sessions(FD.read_jsonl_sessions(spark, path)).filter(~F.col("duplicate"))
     outcome = F.coalesce("reject_reason", F.lit("clean"))
     if work:
-        from gridlytics.operators.allocation import allocate_intervals, densify_hours
-        from gridlytics.functions.timecols import epoch_seconds
-
-        clean = tagged.filter(F.col("reject_reason").isNull())
-        clean.write.parquet(f"{work}/sessions")
-        active = F.least(F.col("charging_seconds"), F.col("duration_seconds")).cast("double")
-        hourly = allocate_intervals(clean.withColumnRenamed("station_name", "station_id"), {"_kwh": "energy_kwh"},
-                                    start="start", end="end", step=3600, bucket_col="event_hour",
-                                    end_seconds=epoch_seconds("start").cast("double") + active)
-        dense = densify_hours(hourly.groupBy("station_id", "event_hour").agg(F.sum("_kwh").alias("load_kwh")), monthly=False)
-        dense.write.parquet(f"{work}/station_hourly")
+        tagged.filter(F.col("reject_reason").isNull()).write.parquet(f"{work}/sessions")
+        densify_hours(FD.jsonl_hourly(tagged), monthly=False).write.parquet(f"{work}/station_hourly")
     return tagged.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlytics.functions.timecols import epoch_seconds
+from gridlytics.operators.allocation import allocate_intervals
 
 MAX_SECONDS = 72 * 3600
 
@@ -25,25 +26,21 @@ def first_reason(checks: list[tuple[str, Column]]) -> Column:
 
 
 def _nanos_to_ts(col: str) -> Column:
-    micros = F.floor(F.col(col) / 1000).cast("long")
+    # Division of whole numbers: a double can't hold today's nanoseconds exactly.
+    micros = F.expr(f"{col} div 1000") - (F.pmod(col, F.lit(1000)) != F.col(col) % 1000).cast("int")
     return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def read_nanos_orders(spark: SparkSession, path: str) -> DataFrame:
-    """Read the order feed; int64 nanosecond times are converted with integer division.
+    """Read the order feed. Times in int64 nanoseconds become timestamps, cut to microseconds, and stay
+    beside them as ``<name>_nanos``.
 
     Files whose times carry the Parquet nanosecond timestamp type need
     ``spark.sql.legacy.parquet.nanosAsLong=true`` in the session so they load as int64.
     """
     df = spark.read.parquet(path)
-    schema = df.schema
-    cols = []
-    for f in schema.fields:
-        if f.name in ("charge_start_time", "charge_end_time") and isinstance(f.dataType, T.LongType):
-            cols.append(_nanos_to_ts(f.name).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return df.select(*cols)
+    nanos = [c for c in ("charge_start_time", "charge_end_time") if isinstance(df.schema[c].dataType, T.LongType)]
+    return df.withColumns({**{f"{c}_nanos": F.col(c) for c in nanos}, **{c: _nanos_to_ts(c) for c in nanos}})
 
 
 SIX_COLUMNS = ["station_id", "pile_id", "charge_start_time", "charge_end_time", "total_elec_kwh", "total_fee"]
@@ -51,7 +48,9 @@ SIX_COLUMNS = ["station_id", "pile_id", "charge_start_time", "charge_end_time",
 
 def clean_nanos_orders(orders: DataFrame, max_kwh: float = 1000.0, max_kw: float = 1000.0) -> DataFrame:
     """Surrogate key from the six identifying columns, duplicate flag, and first reject reason."""
-    key = F.sha2(F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in SIX_COLUMNS]), 256)
+    # As JSON that keeps nulls, a missing value and an empty one give different keys.
+    exact = [f"{c}_nanos" if f"{c}_nanos" in orders.columns else c for c in SIX_COLUMNS]
+    key = F.sha2(F.to_json(F.struct(*exact), {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256)
     d = orders.withColumn("order_key", key)
     first = Window.partitionBy("order_key").orderBy(*SIX_COLUMNS)
     d = d.withColumn("duplicate", F.row_number().over(first) > 1)
@@ -79,6 +78,16 @@ def reconcile(tagged: DataFrame) -> DataFrame:
     )
 
 
+def _hourly(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("station_id", "event_hour").agg(F.sum("_kwh").alias("load_kwh"))
+
+
+def nanos_hourly(tagged: DataFrame) -> DataFrame:
+    """Hourly load per station of the clean orders, spread evenly over their time."""
+    clean = tagged.filter(~F.col("duplicate") & F.col("reject_reason").isNull())
+    return _hourly(allocate_intervals(clean, {"_kwh": "total_elec_kwh"}, "charge_start_time", "charge_end_time", 3600, "event_hour"))
+
+
 JSONL_SCHEMA = T.StructType([
     T.StructField("ObjectId2", T.LongType()),
     T.StructField("Station_Name", T.StringType()),
@@ -124,3 +133,11 @@ def clean_jsonl_sessions(sessions: DataFrame, max_kwh: float = 300.0, slack_seco
     d = sessions.withColumn("duplicate", F.row_number().over(first) > 1)
     return d.withColumns({"reject_reason": F.when(~F.col("duplicate"), first_reason(checks)),
                           "duration_seconds": seconds})
+
+
+def jsonl_hourly(tagged: DataFrame) -> DataFrame:
+    """Hourly load per station name of the clean sessions, spread over their active charging time."""
+    clean = tagged.filter(~F.col("duplicate") & F.col("reject_reason").isNull()).withColumnRenamed("station_name", "station_id")
+    active = F.least("charging_seconds", "duration_seconds").cast("double")
+    return _hourly(allocate_intervals(clean, {"_kwh": "energy_kwh"}, "start", "end", 3600, "event_hour",
+                                      end_seconds=epoch_seconds("start").cast("double") + active))
