@@ -1,8 +1,8 @@
 """Finished-order revenue by end date and station, kept current from the order stream.
 
-The aggregation runs in complete mode; its state is one row per (date, station), so it is bounded
-by the calendar and the station count, not by the number of orders. Each trigger appends the full
-result under its batch id and the newest batch is the answer, and the checkpoint makes a restart resume where it stopped.
+The aggregation runs in update mode: a trigger writes only the days and stations that its orders
+change. Readers take the newest figures of each. From time to time the current result is written as a
+whole, so that they needn't read all earlier changes. The state is one row per date and station.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from gridlytics.functions.codes import ORDER_FINISHED
 from gridlytics.session import fresh_dir
-from gridlytics.streaming.common import latest_batch, parquet_stream, run_until_idle, write_batch
+from gridlytics.streaming.common import parquet_stream, read_batches, run_until_idle, write_batch
 
 RESULT_SCHEMA = "dt date, station_id bigint, orders bigint, revenue double"
+#: Batches between two writes of the whole result.
+COMPACT_EVERY = 50
 
 
 def live_kpis(orders: DataFrame) -> DataFrame:
@@ -25,16 +27,26 @@ def live_kpis(orders: DataFrame) -> DataFrame:
     )
 
 
-def run_live_kpis(spark: SparkSession, folder: str, pattern: str, work: str) -> DataFrame:
-    """Run the stream over the matching files of ``folder`` until idle; results go to ``work``/result."""
-    result = f"{work}/result"
+def current_kpis(spark: SparkSession, work: str) -> DataFrame:
+    """The result so far: the last whole one and the changes written since."""
+    whole = read_batches(spark, f"{work}/whole", RESULT_SCHEMA)
+    upto = whole.agg(F.max("batch_id")).first()[0]
+    upto = -1 if upto is None else upto
+    rows = read_batches(spark, f"{work}/changes", RESULT_SCHEMA, F.col("batch_id") > upto).unionByName(whole.where(F.col("batch_id") == upto))
+    newest = rows.groupBy("dt", "station_id").agg(F.max_by(F.struct("orders", "revenue"), "batch_id").alias("newest"))
+    return newest.select("dt", "station_id", "newest.*")
 
+
+def run_live_kpis(spark: SparkSession, folder: str, pattern: str, work: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Run the stream over the matching files of ``folder`` until idle; results stand below ``work``."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("dt", "station_id", "orders", "revenue"), result, batch_id)
+        write_batch(batch, f"{work}/changes", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            write_batch(current_kpis(spark, work), f"{work}/whole", batch_id)
 
     stream = live_kpis(parquet_stream(spark, folder, pattern))
-    run_until_idle(stream.writeStream.outputMode("complete").foreachBatch(publish), f"{work}/checkpoint")
-    return latest_batch(spark, result)
+    run_until_idle(stream.writeStream.outputMode("update").foreachBatch(publish), f"{work}/checkpoint")
+    return current_kpis(spark, work)
 
 
 def stream_live_kpis(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from gridlytics.operators.ledger import rate_meter_readings
 from gridlytics.plans.quality_jobs import capacity_repair
 from gridlytics.sources.tables import Tables
-from gridlytics.streaming.live_kpis import live_kpis, stream_live_kpis
-from gridlytics.streaming.rate_sessions import stream_rate_sessions
+from gridlytics.streaming.common import parquet_stream
+from gridlytics.streaming.live_kpis import live_kpis, run_live_kpis, stream_live_kpis
+from gridlytics.streaming.rate_sessions import _is_missing, _without, run_rate_sessions, stream_rate_sessions
 from gridlytics.streaming.reservation_timers import _timers, stream_reservation_timers, with_timers
-from gridlytics.streaming.snapshot_quality import stream_snapshot_quality
+from gridlytics.streaming.snapshot_quality import (clean_snapshots, quarantined_snapshots, run_snapshot_quality,
+                                                   stream_snapshot_quality)
 
 
 def _same(a, b):
@@ -30,11 +32,53 @@ def test_billing_stream_settles_like_batch(spark, sf0001):
     assert streamed.groupBy("order_id").count().filter("count > 1").count() == 0
 
 
-def test_snapshot_stream_keeps_first_arrival_only(spark, sf0001):
-    streamed = stream_snapshot_quality(spark, sf0001)
-    assert streamed.groupBy("station_id", "record_time").count().filter("count > 1").count() == 0
-    batch = capacity_repair(spark, sf0001).select(*streamed.columns)
-    assert batch.exceptAll(streamed).count() == 0
+def _files(df, folder, parts):
+    """Write the rows as several files, each a batch of its own, one after the other."""
+    for part in parts:
+        df.where(part).coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def test_snapshot_stream_withdraws_rows_that_come_again(spark, sf0001, tmp_path):
+    tables = Tables(spark, sf0001)
+    expected = capacity_repair(spark, sf0001)
+    assert _same(stream_snapshot_quality(spark, sf0001), expected.select("station_id", "record_time", "in_use", "idle", "fault"))
+    # Copies of clean rows come one and two batches after the first.
+    raw = tables.snapshots.withColumn("part", F.pmod(F.xxhash64("station_id", "record_time"), F.lit(3)))
+    copied = expected.where("minute(record_time) = 0 AND hour(record_time) = 5").select("station_id", "record_time")
+    again = raw.join(copied, ["station_id", "record_time"], "left_semi")
+    rows = raw.unionByName(again.withColumn("part", F.lit(3))).unionByName(again.withColumn("part", F.lit(4)))
+    folder = _files(rows, f"{tmp_path}/arrivals", [f"part = {k}" for k in range(5)])
+    work = f"{tmp_path}/work"
+    for _ in range(2):
+        run_snapshot_quality(spark, folder, "*.parquet", tables.stations, work)
+        assert _same(clean_snapshots(spark, work), expected.join(copied, ["station_id", "record_time"], "left_anti").select(clean_snapshots(spark, work).columns))
+        assert quarantined_snapshots(spark, work).count() + clean_snapshots(spark, work).count() == rows.count()
+
+
+def test_orders_may_arrive_after_their_readings(spark, sf0001, tmp_path):
+    t = Tables(spark, sf0001)
+    batch = rate_meter_readings(t.readings, t.orders, t.users).filter(F.col("finish_type") != "user")
+    readings = _files(t.readings, f"{tmp_path}/readings", ["order_id % 2 = 0", "order_id % 2 = 1"])
+    orders = _files(t.orders, f"{tmp_path}/orders", ["id % 3 <> 0", "id % 3 = 0"])
+    streamed = run_rate_sessions(spark, parquet_stream(spark, readings), parquet_stream(spark, orders), t.users, f"{tmp_path}/work")
+    assert _same(streamed, batch.select(*streamed.columns)) and streamed.where("order_id % 3 = 0").count() > 0
+
+
+def test_numbers_passed_over():
+    missing = [[0, 4], [7, 7]]
+    assert _is_missing(missing, 7) and not _is_missing(missing, 5)
+    assert _without(missing, 2) == [[0, 1], [3, 4], [7, 7]] and _without(missing, 7) == [[0, 4]] and _without(missing, 9) == missing
+
+
+def test_kpis_write_only_what_changes(spark, sf0001, tmp_path):
+    orders = Tables(spark, sf0001).orders
+    folder = _files(orders, f"{tmp_path}/orders", ["end_time < '2025-04-01'", "end_time >= '2025-04-01' AND end_time < '2025-04-03'", "end_time >= '2025-04-03'"])
+    found = run_live_kpis(spark, folder, "*.parquet", f"{tmp_path}/work", compact_every=2)
+    assert _same(found, live_kpis(orders))
+    second = spark.read.parquet(f"{tmp_path}/work/changes").where("batch_id = 1")
+    assert {str(r.dt) for r in second.select("dt").distinct().collect()} == {"2025-04-01", "2025-04-02"}
+    assert {r.batch_id for r in spark.read.parquet(f"{tmp_path}/work/whole").select("batch_id").distinct().collect()} == {1}
 
 
 def test_timers_of_open_bookings_only(spark):
