@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -72,40 +72,45 @@ def merge_spans(spans: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[new], np.arange(len(spans) + 1)).astype(np.int32)), merged)
 
 
+def _row() -> Column:
+    """Tells documents apart, also those with the same id or the same text."""
+    return F.xxhash64(F.struct("doc_id", "text"))
+
+
 def find_repeats(docs: DataFrame, width: int) -> DataFrame:
-    """The spans of repeated windows of ``docs`` (doc_id, text) as (doc_id, version, spans), one row per
-    text that has any. ``version`` is a hash of the text that tells rows of one id apart."""
+    """The spans of repeated windows of ``docs`` (doc_id, text) as (row, spans), one row per document
+    that has any. ``row`` is a hash of id and text (:func:`_row`)."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, _, data, offsets in text_slices(batch.column(2)):
+            for i, _, data, offsets in text_slices(batch.column(1)):
                 text, *columns = _blocks(data, offsets, width)
-                rows = pa.array(text + i)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), *map(pa.array, columns)],
-                    ["doc_id", "version", "start", "windows", "anchor", "block"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text + i)), *map(pa.array, columns)],
+                                                 ["row", "start", "windows", "anchor", "block"])
 
-    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    blocks = texts.mapInArrow(parse, "doc_id bigint, version bigint, start bigint, windows bigint, anchor bigint, block bigint")
+    texts = docs.select(_row().alias("row"), "text")
+    # The joins below would each add a filter of their own; with all of them here, they share shuffles.
+    blocks = texts.mapInArrow(parse, "row bigint, start bigint, windows bigint, anchor bigint, block bigint").where(
+        "anchor IS NOT NULL AND block IS NOT NULL")
 
     # Where blocks with one anchor differ, a factor may end inside: one text of each has its windows compared.
-    known = blocks.groupBy("anchor", "block").agg(F.count(F.lit(1)).alias("n"), F.min("version").alias("first"))
+    known = blocks.groupBy("anchor", "block").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first"))
     # Reading the same columns as the join below lets both share one shuffle.
     partly = known.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"), F.min("first").alias("any")).where(
         "kinds > 1 and least = 1 and any is not null")
     index = known.join(partly.select("anchor", F.lit(True).alias("partly")), "anchor", "left").where("n > 1 or partly")
     found = blocks.join(index, ["anchor", "block"])
-    compare = F.col("partly") & (F.col("version") == F.col("first"))
-    factors = found.groupBy("doc_id", "version").agg(
+    compare = F.col("partly") & (F.col("row") == F.col("first"))
+    factors = found.groupBy("row").agg(
         F.collect_list(F.when(F.col("n") > 1, F.struct("start", "windows"))).alias("whole"),
         F.collect_list(F.when(compare, F.struct("start", "windows"))).alias("compare"))
     factors = materialise(factors.select(
-        F.col("doc_id").alias("__id"), F.col("version").alias("__version"), merge_spans("whole").alias("whole"), merge_spans("compare").alias("compare")))
+        F.col("row").alias("__row"), merge_spans("whole").alias("whole"), merge_spans("compare").alias("compare")))
 
     def compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Two hashes of every window in the given spans: of its first half and of all its words."""
         for batch in batches:
-            ranges = batch.column(3)
-            for i, j, data, offsets in text_slices(batch.column(2)):
+            ranges = batch.column(2)
+            for i, j, data, offsets in text_slices(batch.column(1)):
                 words = Words(data, offsets)
                 part = ranges.slice(i, j - i)
                 row = np.repeat(np.arange(j - i), np.diff(np.asarray(part.offsets)))
@@ -114,21 +119,18 @@ def find_repeats(docs: DataFrame, width: int) -> DataFrame:
                 row, begin = np.repeat(row, count), np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
                 at, hashes = words.first[row] + begin, words.hashes()
                 halves = [span_hashes(hashes, at, at + n).view(np.int64) for n in (width // 2, width)]
-                rows = pa.array(row + i)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(begin), *map(pa.array, halves)],
-                    ["doc_id", "version", "start", "half", "window"])
-
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("version") == F.col("__version"))
-    open_ends = factors.where(F.size("compare") > 0).select("__id", "__version", "compare")
-    compared = join_small(texts, open_ends, same, items="compare").select("doc_id", "version", "text", "compare").mapInArrow(
-        compare_windows, "doc_id bigint, version bigint, start bigint, half bigint, window bigint")
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + i)), pa.array(begin), *map(pa.array, halves)],
+                                                 ["row", "start", "half", "window"])
+
+    open_ends = factors.where(F.size("compare") > 0).select("__row", "compare")
+    compared = join_small(texts, open_ends, F.col("row") == F.col("__row"), items="compare").select("row", "text", "compare").mapInArrow(
+        compare_windows, "row bigint, start bigint, half bigint, window bigint")
     compared = materialise(compared)
     again = compared.groupBy("half", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    ends = compared.join(again, ["half", "window"]).select("doc_id", "version", "start", F.lit(1).cast("long").alias("windows"))
-    whole = factors.select(F.col("__id").alias("doc_id"), F.col("__version").alias("version"), F.inline("whole"))
-    return whole.unionByName(ends).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "windows")).alias("spans")).select(
-        "doc_id", "version", merge_spans("spans").alias("spans"))
+    ends = compared.join(again, ["half", "window"]).select("row", "start", F.lit(1).cast("long").alias("windows"))
+    whole = factors.select(F.col("__row").alias("row"), F.inline("whole"))
+    return whole.unionByName(ends).groupBy("row").agg(F.collect_list(F.struct("start", "windows")).alias("spans")).select(
+        "row", merge_spans("spans").alias("spans"))
 
 
 def _cut(text: bytes, spans: list[tuple[int, int]], words: Words, first: int, begin: int) -> bytes:
@@ -148,9 +150,8 @@ def remove_repeats(docs: DataFrame, width: int = 35) -> DataFrame:
     ``n_removed``; they replace columns of the same name. Other texts stay as they are; a null text
     has no words and stays null. Repeated rows count as separate documents.
     """
-    spans = materialise(find_repeats(docs, width)).select(F.col("doc_id").alias("__id"), F.col("version").alias("__version"), "spans")
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__version"))
-    cleaned = join_small(docs, spans.withColumnRenamed("spans", "__spans"), same, "left", items="__spans").withColumn(
+    spans = materialise(find_repeats(docs, width)).select(F.col("row").alias("__row"), F.col("spans").alias("__spans"))
+    cleaned = join_small(docs, spans, _row() == F.col("__row"), "left", items="__spans").withColumn(
         "__clean", _clean(width)("text", "__spans"))
     added = {name: F.col(f"__clean.{name}") for name in ("n_words", "n_removed")}
     return cleaned.select(*[F.col("__clean.text").alias(c) if c == "text" else F.col(c) for c in docs.columns if c not in added],
