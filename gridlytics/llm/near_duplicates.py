@@ -15,7 +15,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -201,7 +200,7 @@ def differing_bits(parity: list[bytes]) -> np.ndarray:
     return (8 * width - agreeing.astype(np.float64)) / 2
 
 
-def _tree(node: np.ndarray, linked: np.ndarray) -> pd.DataFrame:
+def _tree(node: np.ndarray, linked: np.ndarray) -> pa.Table:
     """Tie each node to the smallest that links lead to; ``node`` is ascending and ``linked`` symmetric."""
     np.fill_diagonal(linked, True)
     label = np.arange(len(node))
@@ -209,30 +208,37 @@ def _tree(node: np.ndarray, linked: np.ndarray) -> pd.DataFrame:
         least = np.array([label[near].min() for near in linked])
         least = np.minimum(least, least[least])
         if (least == label).all():
-            return pd.DataFrame({"a": node, "b": node[label]})[label != np.arange(len(node))]
+            tied = label != np.arange(len(node))
+            return pa.table({"a": node[tied], "b": node[label[tied]]})
         label = least
 
 
+def _distinct_nodes(rows: pa.Table) -> tuple[np.ndarray, pa.Table]:
+    """Nodes in ascending order, and one row for each."""
+    node, first = np.unique(rows["node"].to_numpy(), return_index=True)
+    return node, rows.take(pa.array(first))
+
+
 def _possible_links(percent: int):
     """A function that ties together the rows of one task whose parities leave room for a link."""
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("node").sort_values("node")
-        sizes = rows["n"].to_numpy(np.float64)
+    def run(rows: pa.Table) -> pa.Table:
+        node, rows = _distinct_nodes(rows)
+        sizes = rows["n"].to_numpy().astype(np.float64)
         room = (100 - percent) * (sizes[:, None] + sizes[None, :])
-        return _tree(rows["node"].to_numpy(), (100 + percent) * differing_bits(list(rows["parity"])) <= room)
+        return _tree(node, (100 + percent) * differing_bits(rows["parity"].to_pylist()) <= room)
 
     return run
 
 
 def _links(percent: int):
     """A function that links the similar documents among the rows of one task by a spanning tree."""
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("node").sort_values("node")
-        sets = [np.frombuffer(x, U64) for x in rows["grams"]]
+    def run(rows: pa.Table) -> pa.Table:
+        node, rows = _distinct_nodes(rows)
+        sets = [np.frombuffer(x, U64) for x in rows["grams"].to_pylist()]
         sizes = np.array([len(s) for s in sets], np.float32)
         common = overlaps(sets)
         linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-        return _tree(rows["node"].to_numpy(), linked)
+        return _tree(node, linked)
 
     return run
 
@@ -289,7 +295,7 @@ def documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     one = materialise(rows.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("parity").alias("parity")).join(clusters, "node"))
     large = one.join(_large(one), "root").drop("large")
-    possible = _tasks(_by_size(large, percent).select("root", "size", "parts", "node", "n", "parity")).applyInPandas(
+    possible = _tasks(_by_size(large, percent).select("root", "size", "parts", "node", "n", "parity")).applyInArrow(
         _possible_links(percent), "a bigint, b bigint")
     finer = large.drop("root").join(_with_roots(components(possible)), "node")
     one = one.join(_large(one), "root", "left_anti").unionByName(finer).drop("parity")
@@ -307,7 +313,7 @@ def documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     members = join_small(docs.select("doc_id", "text"), wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select(
         "text", "expected", "root", "tasks").mapInArrow(
         gather, "node bigint, root bigint, tasks array<struct<size: int, parts: int>>, grams binary")
-    links = _tasks(members.select("node", "root", "grams", F.inline("tasks"))).applyInPandas(_links(percent), "a bigint, b bigint")
+    links = _tasks(members.select("node", "root", "grams", F.inline("tasks"))).applyInArrow(_links(percent), "a bigint, b bigint")
     return rows.drop("parity").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
