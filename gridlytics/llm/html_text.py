@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -30,6 +31,9 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
           "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "body", "article", "section", "div", "blockquote"}
 
+#: Elements nested deeper stand beside each other, as in browsers.
+DEPTH = 512
+
 CONTENT_TAGS = {"article", "main"}
 BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "fieldset"}
 BOILERPLATE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alertdialog", "alert",
@@ -54,6 +58,7 @@ NAMED, KEPT = 12.0, 0.25
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(?P<cdata>.*?)\]\]>|<[!?][^>]*>"
     r"|<(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>", re.S)
+_ARTICLE_MARKUP = re.compile(r"<(?:article|main|h1)\b", re.I)
 _ATTRIBUTE = re.compile(r"(class|id|role|hidden|style|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 _NAME = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
@@ -115,9 +120,30 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
         block.parts.append(raw)
         block.linked += len(raw) * bool(links)
 
-    while (m := _MARKUP.search(page, at)) is not None:
+    # Nothing after the last ">" can be a tag, and without this bound every open "<" would be searched to the end.
+    last_tag = page.rfind(">") + 1
+    #: Elements that are not closed again from here on.
+    open_ended: set[str] = set()
+    articles = [m.start() for m in _ARTICLE_MARKUP.finditer(page)]
+    body = 0
+
+    def closing(tag: str) -> re.Match | None:
+        """The next end tag of an element."""
+        found = None if tag in open_ended else re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at, last_tag)
+        if found is None:
+            open_ended.add(tag)
+        return found
+
+    def wraps_page() -> bool:
+        """Whether a form is the frame of a whole page, as some servers write it, and not a form to fill in."""
+        end = found.start() if (found := closing("form")) else len(page)
+        return 2 * (end - at) > len(page) - body and bisect_left(articles, at) < bisect_left(articles, end)
+
+    while (m := _MARKUP.search(page, at, last_tag)) is not None:
         text(html.unescape(page[at : m.start()]))
         at = m.end()
+        if m[0].startswith("<!--") and (at < m.start() + 7 or not m[0].endswith("-->")):
+            at = len(page)
         if m["cdata"]:
             text(m["cdata"])
         if not m["tag"]:
@@ -133,7 +159,7 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
                     links -= elements[stack.pop()].tag == "a"
                 links -= elements[stack.pop()].tag == "a"
         elif tag in RAW:
-            if not m["attributes"].endswith("/") and (close := re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)):
+            if not m["attributes"].endswith("/") and (close := closing(tag)):
                 at = close.end()
             elif tag in ("script", "style", "textarea", "title"):
                 at = len(page)
@@ -148,7 +174,11 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
                     break
             if tag == "a":
                 links += 1
-            elements.append(_element(tag, m["attributes"], stack[-1], elements[stack[-1]]))
+            if len(stack) > DEPTH:
+                links -= elements[stack.pop()].tag == "a"
+            body = at if tag == "body" else body
+            elements.append(_element("div" if tag == "form" and wraps_page() else tag, m["attributes"], stack[-1], elements[stack[-1]]))
+            elements[-1].tag = tag
             stack.append(len(elements) - 1)
     text(html.unescape(page[at:]))
     return elements, blocks

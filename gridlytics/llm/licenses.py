@@ -9,6 +9,7 @@ licence and ``and`` binds them to the stricter one.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -117,10 +118,11 @@ def _automaton(phrases: dict[str, str], notices: dict[str, str]):
 def scan_text(text: str, automaton) -> tuple:
     words = b" ".join(text.encode("utf-8", "replace").translate(_NORMAL).split()).decode("utf-8", "replace")
     words = f" {words} "
-    starts, base, labels, freedom = [], set(), set(), []
+    starts, base, labels, freedom, spaces = [], set(), set(), [], []
     for end, (length, own, notice) in automaton.iter(words):
         if own is not None:
-            starts.append(words.count(" ", 0, end - length + 1) - 1)
+            spaces = spaces or [m.start() for m in re.finditer(" ", words)]
+            starts.append(bisect_left(spaces, end - length + 1) - 1)
             base.add(own)
         labels.add(own or notice)
         freedom.append(FREEDOM.get(own or notice, UNKNOWN))

@@ -2,8 +2,8 @@
 
 Raising every source's share of the tokens to a power between 0 and 1 evens the sources out. The
 power is found by bisection so that the entropy of the mixture lies between the natural one and that
-of equal shares. The largest source, relative to its weight, is read once and the others up to a
-limit more often. A source is read in blocks of documents, in another random order in each pass: whole
+of equal shares, unless a source would then be read more often than a limit allows. The largest source
+is read once and the others more often, down to the smallest. A source is read in blocks of documents, in another random order in each pass: whole
 passes first, then blocks until its budget is spent.
 """
 
@@ -32,16 +32,18 @@ def _entropies(sources: DataFrame, exponents: list[float]) -> list[float]:
     return [math.log(z) - e * m / z for e, z, m in zip(exponents, row[::2], row[1::2])]
 
 
-def exponent(sources: DataFrame, evenness: float) -> float:
+def exponent(sources: DataFrame, evenness: float, max_passes: float) -> float:
     """Largest exponent whose mixture is at least ``evenness`` of the way (0 to 1) from the natural
-    entropy of ``sources`` (with ``relative`` sizes) to that of equal shares."""
+    entropy of ``sources`` (with ``relative`` sizes) to that of equal shares, or the one that reads the
+    smallest source ``max_passes`` times if that is larger."""
     even, natural = _entropies(sources, [0.0, 1.0])
     target, low, high = natural + evenness * (even - natural), 0.0, 1.0
     for _ in range(ROUNDS):
         tried = [low + (high - low) * k / TRIED for k in range(TRIED + 1)]
         enough = sum(h >= target - 1e-12 for h in _entropies(sources, tried))
         low, high = tried[max(enough - 1, 0)], tried[min(enough, TRIED)]
-    return low
+    smallest = sources.agg(F.min("relative")).first()[0]
+    return max(low, 1 + math.log(max_passes) / math.log(smallest)) if smallest < 1 else low
 
 
 def _block() -> Column:
@@ -62,8 +64,8 @@ def passes(docs: DataFrame, evenness: float = 0.5, max_passes: float = 2.0) -> D
         return blocks.select("source", "block", F.lit(1.0).alias("weight"), F.array(F.struct(
             F.lit(1).alias("pass"), F.lit(0.0).alias("start"), F.lit(1.0).alias("width"))).alias("reads"))
     sources = materialise(sizes.withColumn("relative", F.col("size") / largest))
-    power = exponent(sources, evenness)
-    sources = sources.withColumn("times", F.least(F.lit(float(max_passes)), F.pow("relative", F.lit(power - 1))))
+    power = exponent(sources, evenness, max_passes)
+    sources = sources.withColumn("times", F.pow("relative", F.lit(power - 1)))
     total = sources.agg(F.sum(F.col("size") * F.col("times")).alias("total"))
     sources = sources.join(F.broadcast(total)).select(
         F.col("source").alias("of"), "size", "times", (F.col("size") * F.col("times") / F.col("total")).alias("weight"))

@@ -75,9 +75,12 @@ def _purity(labelled: DataFrame) -> DataFrame:
         "template", ((b + PRIOR_LABELS * prior) / (n + PRIOR_LABELS)).alias("blocked_share"))
 
 
-def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
+def judge(pages: DataFrame, rules: dict[str, str], labelled: DataFrame | None = None) -> DataFrame:
     """Allow or block the URLs of ``pages`` (page_id, url).
 
+    ``labelled`` (url, blocked) may give URLs that are known to be good (0) or bad (1); their templates
+    learn from them as from those that the rules decide.
+
     ``rules`` maps ``host/path`` to allow or block. Returns (page_id, host, path, rule, verdict,
     template, blocked_share). A null URL, or one without ``://``, has an empty host and path, fits no
     rule and is judged with others of its kind. Repeated rows are returned as often as they occur;
@@ -87,7 +90,11 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     rows = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
         "rule", fitting_rule(F.col("host"), F.col("path"), rules))
     by_rule = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()], F.lit(None).cast("string"))
-    rows = _templates(rows.withColumn("__verdict", by_rule).withColumn("blocked", (by_rule == "block").cast("int")))
-    judged = rows.join(_purity(rows), "template", "left")
+    rows = rows.withColumn("__verdict", by_rule).withColumn("blocked", (by_rule == "block").cast("int")).withColumn("__known", F.lit(False))
+    if labelled is not None:
+        known = labelled.select(host.alias("host"), path.alias("path"), F.col("blocked").cast("int").alias("blocked"), F.lit(True).alias("__known"))
+        rows = rows.unionByName(known, allowMissingColumns=True)
+    rows = _templates(rows)
+    judged = rows.where(~F.col("__known")).join(_purity(rows), "template", "left")
     learned = F.when(F.col("blocked_share") >= REJECTED, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("__verdict", learned).alias("verdict"), "template", "blocked_share")

@@ -1,9 +1,11 @@
 """Training-data operators against brute-force versions and exact round trips, on small invented rows."""
 
 import hashlib
+import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -183,6 +185,46 @@ def test_mixing_keeps_every_row_and_meets_weights(docs, spark):
     assert share["small"][0] > 0.15 and all(abs(n - w) < 0.02 for n, w in share.values())
 
 
+def test_weights_are_powers_of_the_shares(spark):
+    sizes = {"a": 900, "b": 90, "c": 10}
+    table = spark.createDataFrame([(i, None, "en", s, None) for i, s in enumerate(x for x, n in sizes.items() for _ in range(n))], DOCS)
+    for evenness, limit in ((0.5, 100.0), (0.5, 2.0), (0.0, 2.0)):
+        weight = {r.source: r.weight for r in mixing.passes(table, evenness, limit).select("source", "weight").distinct().collect()}
+        power = math.log(weight["b"] / weight["a"]) / math.log(0.1)
+        total = sum(n**power for n in sizes.values())
+        assert all(abs(weight[s] - n**power / total) < 1e-9 for s, n in sizes.items())
+        times = {s: weight[s] / weight["a"] * 900 / n for s, n in sizes.items()}
+        entropy = lambda shares: -sum(x / sum(shares) * math.log(x / sum(shares)) for x in shares)
+        target = entropy(sizes.values()) + evenness * (math.log(3) - entropy(sizes.values()))
+        assert max(times.values()) < limit + 1e-6 and (abs(entropy(weight.values()) - target) < 1e-3 or max(times.values()) > limit - 1e-6)
+
+
+def test_labelled_urls_reject_a_template(spark):
+    pages = spark.createDataFrame([(i, f"http://x.example/{'bad' if i % 2 else 'good'}/{i}") for i in range(80)], "page_id int, url string")
+    known = spark.createDataFrame([(f"http://x.example/{'bad' if i % 2 else 'good'}/k{i}", i % 2) for i in range(800)], "url string, blocked int")
+    verdicts = {r.page_id: r.verdict for r in url_templates.judge(pages, {}, known).collect()}
+    assert verdicts == {i: "block" if i % 2 else "allow" for i in range(80)}
+    assert {r.verdict for r in url_templates.judge(pages, {}).collect()} == {"allow"}
+
+
+def test_long_broken_texts_take_seconds():
+    automaton = licenses._automaton(LICENSE_PHRASES, licenses.NOTICES)
+    began = time.process_time()
+    n_words, starts, *_ = licenses.scan_text("cc by nc " * 300_000, automaton)
+    assert (n_words, len(starts), starts[:2], starts[-1]) == (900_000, 300_000, [0, 3], 899_997)
+    for piece in ("<a ", "<svg>", "<form>", "<!-- x "):
+        html_text.parse("<p>text</p>" + piece * 50_000)
+    assert time.process_time() - began < 60
+
+
+def test_a_form_around_the_page_keeps_its_article():
+    article = "".join(f"<p>Sentence number {i} of the article tells a little more about it.</p>" for i in range(9))
+    page = f"<html><head><script>{'x' * 9000}</script></head><body><form action='/'><h1>The title of the page</h1>{article}</form></body></html>"
+    assert html_text.main_text(page).count("Sentence") == 9
+    fields = "<p>Tell us what you think about our shop in a few words.</p>" * 3
+    assert "shop" not in html_text.main_text(f"<body><article>{article}</article><form><h1>Write to us</h1>{fields}</form></body>")
+
+
 def test_mixed_sources_interleave(spark):
     many = [(i, " ".join(words_of(20, i)), "en", "big" if i < 900 else "small", None) for i in range(1000)]
     table = spark.createDataFrame(many, DOCS).coalesce(1)
