@@ -16,9 +16,11 @@ from gridlytics.operators import reports as R
 from gridlytics.plans import forecast_jobs, load_jobs, quality_jobs
 from gridlytics.plans.demand_jobs import demand_summary
 from gridlytics.plans.lake import Lake
+from gridlytics.plans.model_jobs import predict_direct_load
 from gridlytics.session import fresh_dir
 from gridlytics.sources import archives as AR
 from gridlytics.sources import feeds as FD
+from gridlytics.sources.audit import SUCCESS, RunAudit
 from gridlytics.sources.layers import write_layer
 from gridlytics.sources.tables import DATE_COLUMN, LAKE_TABLES, Tables
 
@@ -289,26 +291,32 @@ def publish_report_bundle(spark: SparkSession, folder: str, root: str | None = N
     return publish_bundle(spark, sections, checks, root, run_id)
 
 
-def run_health_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """SUCCESS or DEGRADED for a run of the lake jobs, from its audit facts: quality warnings and
-    errors, the conservation audit, forecast-grid violations and models that fell back to a
-    baseline."""
+def summarise_run(stages: DataFrame, report: DataFrame, violations: int, winners: DataFrame) -> DataFrame:
+    """One row on a run: SUCCESS, or DEGRADED if a stage failed, a forecast is invalid or a chosen model got worse.
+
+    ``stages`` are its audit rows, ``report`` its rule report, and ``winners`` says which model forecasts each
+    station and horizon. Falling back on a baseline is counted, but is no fault.
+    """
+    failed = lambda severity: F.coalesce(F.sum(F.when(F.col("severity") == severity, F.col("failed_rows"))), F.lit(0)).cast("bigint")
+    parts = [
+        stages.agg(F.count(F.lit(1)).alias("stages"), F.count_if(F.col("status") != SUCCESS).alias("failed_stages"),
+                   F.coalesce(F.sum("rows"), F.lit(0)).alias("written_rows")),
+        report.agg(failed("WARN").alias("warning_rows"), failed("ERROR").alias("error_rows")),
+        winners.agg(F.count_if(F.col("winner") == "baseline").alias("fallback_models"), F.count_if("test_degraded").alias("degraded_models")),
+    ]
+    row = parts[0].crossJoin(parts[1]).crossJoin(parts[2]).withColumn("violations", F.lit(violations).cast("bigint"))
+    degraded = (F.col("failed_stages") > 0) | (F.col("violations") > 0) | (F.col("degraded_models") > 0)
+    return row.withColumn("status", F.when(degraded, "DEGRADED").otherwise("SUCCESS"))
+
+
+def run_health_summary(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Run the load stages and sum up how they went, from their audit rows, the rule report and the direct models."""
+    target = target or fresh_dir(spark, "run")
     plan = forecast_jobs.ForecastPlan(spark, folder, materialize=True)
-    lake = plan.lake
-    report = lake.rule_report()
-    audit = load_jobs.check_conservation(lake)
+    try:
+        load_jobs.write_station_load(plan.lake, target)
+    except load_jobs.ConservationError:
+        pass  # the audit has it, and the summary tells
     points = plan.intervals().withColumn("time", F.timestamp_add("HOUR", F.col("step") - 1, F.col("origin")))
-    violations = forecast_jobs.M.validate_forecast(points, lake.stations).agg(F.count(F.lit(1)).alias("violations"))
-    champions = plan.champions().agg(
-        F.count_if(F.col("needs_optimization")).alias("fallback_models"),
-        F.count_if(F.col("champion").isNull()).alias("degraded_models"),
-    )
-    q = report.agg(
-        F.sum(F.when(F.col("severity") == "WARN", F.col("failed_rows"))).cast("bigint").alias("warning_rows"),
-        F.sum(F.when(F.col("severity") == "ERROR", F.col("failed_rows"))).cast("bigint").alias("error_rows"),
-    )
-    out = q.crossJoin(violations).crossJoin(champions).withColumn(
-        "conservation_passed", F.lit(bool(audit["passed"])))
-    degraded = (F.col("violations") > 0) | (F.col("degraded_models") > 0) | ~F.col("conservation_passed")
-    return out.withColumn("status", F.when(degraded, "DEGRADED").otherwise("SUCCESS")).withColumn(
-        "details", F.lit(json.dumps({"max_relative_error": audit["max_relative_error"]})))
+    violations = forecast_jobs.M.validate_forecast(points, plan.lake.stations).count()
+    return summarise_run(RunAudit(spark, target).rows(), plan.lake.rule_report(), violations, predict_direct_load(spark, folder))

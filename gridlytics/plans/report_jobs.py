@@ -100,7 +100,7 @@ def fill_with_provenance(spark: SparkSession, folder: str) -> DataFrame:
     stations = lake.tables.stations.select("station_id", "device_count")
     fallback = (
         dur.join(day, F.col("dt") == F.col("_d"), "left_semi").join(stations, "station_id", "left")
-        .select("station_id", F.try_divide(F.col("faulty").cast("double"), F.col("device_count")).alias("fault_rate"),
+        .select("station_id", F.when(F.col("device_count") > 0, F.col("faulty") / F.col("device_count")).alias("fault_rate"),
                 "utilization")
     )
     return R.fill_with_provenance(primary, fallback, "station_id", ["fault_rate", "utilization"])
