@@ -34,31 +34,17 @@ class Lake:
     def raw(self, source: str) -> DataFrame:
         return self.tables.source(source)
 
-    def parents_for_profile(self) -> DataFrame:
-        return Q.unique_parents(self.raw("session"))
-
-    def tagged(self, source: str, parents: DataFrame | None = None) -> DataFrame:
-        """Raw rows with context columns, ``quality_flags`` and ``error_rules``."""
-        if parents is None and source in self._tagged:
-            return self._tagged[source]
-        explicit = parents is not None
-        if source == "bms" and parents is None:
-            parents = self.parents_for_profile()
-        ctx = Q.attach_context(source, self.raw(source), self.raw("station"), self.raw("weather"), parents)
-        out = Q.tag_rules(ctx, Q.rules_for(source))
-        if not explicit:
-            self._tagged[source] = out
-        return out
+    def tagged(self, source: str) -> DataFrame:
+        """Raw rows with what they refer to, ``quality_flags`` and ``error_rules``."""
+        if source not in self._tagged:
+            self._tagged[source] = Q.tag_rules(Q.attach_context(source, self.raw(source), self.raw), Q.rules_for(source))
+        return self._tagged[source]
 
     def tagged_for_clean(self, source: str) -> DataFrame:
         """As :meth:`tagged`, but battery rows are checked against the clean sessions."""
         if source != "bms":
             return self.tagged(source)
-        parents = self.clean("session").select(
-            "session_id", F.col("created").alias("_created"), F.col("ended").alias("_ended")
-        )
-        ctx = Q.attach_context("bms", self.raw("bms"), parents=parents)
-        return Q.tag_rules(ctx, Q.rules_for("bms"))
+        return Q.tag_rules(Q.attach_context(source, self.raw(source), self.clean), Q.rules_for(source))
 
     def quarantine(self, source: str) -> DataFrame:
         return Q.split_quarantine(self.tagged_for_clean(source))[1]

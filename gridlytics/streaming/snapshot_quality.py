@@ -26,7 +26,7 @@ REPAIRED = ["in_use", "idle", "fault", "fault_raw", "idle_raw", "conflict"]
 
 def classify_batch(batch: DataFrame, stations: DataFrame, seen: DataFrame) -> DataFrame:
     """Tag one micro-batch; ``seen`` holds the keys of earlier batches."""
-    rows = Q.with_key_count(batch.join(Q.station_context(stations), "station_id", "left"), KEY, "_copies")
+    rows = Q.with_key_count(Q.look_up(batch, "station", stations, "station_id"), KEY, "_copies")
     rows = rows.join(seen.select(*KEY).distinct().withColumn("_seen", F.lit(True)), KEY, "left")
     rules = [r for r in Q.rules_for("snapshot") if r.rule_id in ("required", "snapshot_domain", "foreign_key")]
     rules.append(Q.Rule("duplicate", Q.ERROR, (F.col("_copies") > 1) | F.col("_seen").isNotNull()))

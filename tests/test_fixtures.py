@@ -41,7 +41,7 @@ def test_reversed_and_empty_intervals_allocate_nothing(spark):
 def test_capacity_repair_and_conflict(spark):
     df = spark.createDataFrame([(12, 12, 0, 1, 40.0), (12, 6, 5, 1, 20.0)],
                                "_capacity int, in_use int, idle int, fault int, charging_power_kw double")
-    out = Q.repair_capacity(df).collect()
+    out = Q.repair_capacity(df, "_capacity").collect()
     assert [r.conflict for r in out] == [True, False]
     assert out[0].fault == 0
     assert all(r.in_use + r.idle + r.fault == 12 for r in out)
@@ -53,11 +53,12 @@ def _tag(spark, source, df):
 
 def test_negative_current_is_info_and_kept(spark):
     df = spark.createDataFrame(
-        [(1, T(2025, 3, 3, 1), 50.0, 400.0, -64.0, 4.0, 3.9, 30.0, 29.0, 10.0, 50.0, T(2025, 3, 3), T(2025, 3, 4), None, None, 1)],
+        [(1, T(2025, 3, 3, 1), 50.0, 400.0, -64.0, 4.0, 3.9, 30.0, 29.0, 10.0, 50.0, (T(2025, 3, 3), T(2025, 3, 4)), None, 1)],
         "session_id long, record_time timestamp_ntz, soc double, pack_voltage_v double, charge_current_a double, "
         "max_cell_voltage_v double, min_cell_voltage_v double, max_temperature_c double, min_temperature_c double, "
-        "available_energy_kw double, available_capacity_ah double, _created timestamp_ntz, _ended timestamp_ntz, "
-        "_prev_soc double, _prev_time timestamp_ntz, _duplicates long")
+        "available_energy_kw double, available_capacity_ah double, "
+        "_session struct<created: timestamp_ntz, ended: timestamp_ntz>, "
+        "_earlier struct<soc: double, record_time: timestamp_ntz>, _duplicates long")
     row = _tag(spark, "bms", df)
     assert "negative_current" in row.quality_flags and row.error_rules == []
 
@@ -65,11 +66,12 @@ def test_negative_current_is_info_and_kept(spark):
 def test_session_ending_before_it_starts_is_rejected(spark):
     df = spark.createDataFrame(
         [(1, 5.0, 5.0, T(2025, 3, 4, 1), T(2025, 3, 3, 1), 1, 1, 1.0, "Tue", "ios", 1, 7, "A", 0, 1, 0, 1, 0, 0, 0, 0, 0,
-          4, 1, "A", dt.date(2025, 3, 4), 1)],
+          (4, 1, "A"), (dt.date(2025, 3, 4),), 1)],
         "session_id long, kwh_total double, charging_fees double, created timestamp_ntz, ended timestamp_ntz, "
         "start_hour int, end_hour int, charge_time_hrs double, weekday_text string, platform string, user_id long, "
         "station_id long, district string, manager_vehicle int, facility_type int, mon int, tues int, wed int, "
-        "thurs int, fri int, sat int, sun int, _capacity int, _type int, _district string, _weather_dt date, "
+        "thurs int, fri int, sat int, sun int, "
+        "_station struct<device_count: int, facility_type: int, district: string>, _weather struct<dt: date>, "
         "_duplicates long")
     row = _tag(spark, "session", df)
     assert "session_domain" in row.error_rules
