@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlytics.functions import codes as C
-from gridlytics.functions.timecols import hhmm_to_minutes, minutes_to_hhmm
+from gridlytics.functions.timecols import epoch_seconds, hhmm_to_minutes, minutes_to_hhmm
 from gridlytics.operators.stats import grouped_position, rank_rows
 
 AS_OF = datetime.datetime(2025, 6, 1)
@@ -200,30 +200,75 @@ def default_tariff_schedule(stations: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def station_tariffs(rules: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station: its price ``bands`` in order of preference, and the ``other`` price where no band fits.
+
+    Bands with the smaller period come first, then the smaller id. Outside all bands the rule with the
+    smallest start (then id) counts, else the station's base price. Of rules for the same minutes only
+    the preferred one is kept, so a station's list is bounded by its bands, not by its rules.
+    """
+    priced = rules.select("station_id", "period", "id", (F.col("price") + F.col("service_fee")).alias("unit"),
+                          hhmm_to_minutes("start_time").alias("from"), hhmm_to_minutes("end_time").alias("to"))
+    spans = priced.groupBy("station_id", "from", "to").agg(
+        F.min(F.struct("period", "id", "unit", "from", "to")).alias("band"), F.min(F.struct("id", "unit")).alias("lowest"))
+    start = F.coalesce("from", F.lit(1 << 30))
+    per = spans.groupBy("station_id").agg(
+        F.sort_array(F.collect_list("band")).alias("bands"),
+        F.min(F.struct(start.alias("from"), "lowest")).getField("lowest").getField("unit").alias("first_rule"))
+    base = stations.select("station_id", F.col("price").alias("base"))
+    return per.join(base, "station_id", "full").select("station_id", "bands", F.coalesce("first_rule", "base").alias("other"))
+
+
+def unit_price(minute) -> Column:
+    """Price at a minute of the day from the ``bands`` and ``other`` price of a row; 1.0 if it has neither."""
+    fits = F.filter("bands", lambda band: (band["from"] <= minute) & (minute < band["to"]))
+    return F.round(F.coalesce(F.get(fits, F.lit(0))["unit"], F.col("other"), F.lit(1.0)), 3)
+
+
+def minute_of_day(ts) -> Column:
+    return F.hour(ts) * 60 + F.minute(ts)
+
+
 def price_lookup(orders: DataFrame, rules: DataFrame, stations: DataFrame) -> DataFrame:
-    """Unit price (price + service fee) fixed at each order's start from its station's bands.
+    """Unit price (price + service fee) fixed at each order's start from its station's tariff.
 
-    Order of preference: the matching band with the smallest period; the rule with the smallest
-    start then id; the station's base price; 1.0. Rounded to 3 decimals.
+    Every order meets its station's whole tariff as one row, so orders aren't multiplied by bands.
     """
-    o = orders.filter(F.col("start_time").isNotNull()).select(
-        F.col("id").alias("order_id"), "station_id",
-        (F.hour("start_time") * 60 + F.minute("start_time")).alias("_m"),
-    )
-    r = rules.select(
-        "station_id", "id", "period", (F.col("price") + F.col("service_fee")).alias("_unit"),
-        hhmm_to_minutes("start_time").alias("_s"), hhmm_to_minutes("end_time").alias("_e"),
-    )
-    joined = o.join(r, "station_id", "left")
-    matches = (F.col("_s") <= F.col("_m")) & (F.col("_m") < F.col("_e"))
-    picked = joined.groupBy("order_id", "station_id").agg(
-        F.min_by("_unit", F.when(matches, F.struct("period", "id"))).alias("_band"),
-        F.min_by("_unit", F.when(F.col("id").isNotNull(), F.struct(F.coalesce("_s", F.lit(1 << 30)), "id"))).alias("_first"),
-    )
-    base = stations.select("station_id", F.col("price").alias("_base"))
-    return picked.join(base, "station_id", "left").select(
-        "order_id", F.round(F.coalesce("_band", "_first", "_base", F.lit(1.0)), 3).alias("unit_price")
-    )
+    started = orders.where(F.col("start_time").isNotNull()).select(F.col("id").alias("order_id"), "station_id", "start_time")
+    return started.join(station_tariffs(rules, stations), "station_id", "left").select(
+        "order_id", unit_price(minute_of_day("start_time")).alias("unit_price"))
+
+
+def tariff_what_if(sessions: DataFrame, rules: DataFrame, stations: DataFrame) -> DataFrame:
+    """Revenue per station as charged, at the price when charging starts, and at the price when energy is drawn.
+
+    A session draws its energy evenly from ``created`` to ``ended``. A day falls into pieces of constant
+    price; how long a session lies in a piece, over any number of days, follows from how much of that piece
+    has passed at its end and at its start. So a session stays one row, however long it is. Rules with a
+    missing value are ignored.
+    """
+    tariffs = station_tariffs(rules.dropna(), stations)
+    edges = F.flatten(F.transform("bands", lambda band: F.array(band["from"], band["to"])))
+    edges = F.array_sort(F.array_distinct(F.array_compact(F.concat(F.coalesce(edges, F.array().cast("array<int>")), F.array(F.lit(0), F.lit(1440))))))
+    pieces = tariffs.withColumn("edges", edges).withColumn("pieces", F.transform(
+        F.slice("edges", 1, F.size("edges") - 1),
+        lambda start, i: F.struct((start * 60).alias("from"), (F.get("edges", i + 1) * 60).alias("to"), unit_price(start).alias("unit"))))
+
+    def passed(seconds, piece):
+        """Seconds of a daily piece that have passed at a time."""
+        length = piece["to"] - piece["from"]
+        today = F.pmod(seconds, F.lit(86400)) - piece["from"]
+        return F.floor(seconds / 86400) * length + F.least(F.greatest(today, F.lit(0)), length)
+
+    start, end = epoch_seconds("created"), epoch_seconds("ended")
+    without = F.array(F.struct(F.lit(0).alias("from"), F.lit(86400).alias("to"), F.lit(1.0).alias("unit")))
+    drawn = F.aggregate(F.coalesce("pieces", without), F.lit(0.0),
+                        lambda cost, piece: cost + piece["unit"] * (passed(end, piece) - passed(start, piece)))
+    kwh = F.col("kwh_total").cast("double")
+    priced = sessions.join(pieces, "station_id", "left").select(
+        "station_id", kwh.alias("kwh"), F.col("charging_fees").cast("double").alias("charged"),
+        (kwh * unit_price(minute_of_day("created"))).alias("at_start"), (kwh * drawn / (end - start)).alias("by_use"))
+    return priced.groupBy("station_id").agg(*[F.sum(c).alias(c) for c in ("kwh", "charged", "at_start", "by_use")])
 
 
 # --- bookings ------------------------------------------------------------------------------------

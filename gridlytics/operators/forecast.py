@@ -166,8 +166,11 @@ def champion_rows(backtest: DataFrame, champions: DataFrame, key: str = "station
     return backtest.join(c, [key, "candidate"], "left_semi")
 
 
-def prediction_intervals(points: DataFrame, residuals: DataFrame) -> DataFrame:
-    """Per station and step P10/P90 of residuals (exact, interpolated), widened to hold the point."""
+def prediction_intervals(points: DataFrame, residuals: DataFrame, keep: tuple[str, ...] = ("origin",)) -> DataFrame:
+    """Per station and step P10/P90 of residuals (exact, interpolated), widened to hold the point.
+
+    The columns ``keep`` of the points stay.
+    """
     q = residuals.filter(F.col("residual").isNotNull()).groupBy("station_id", "step").agg(
         F.percentile("residual", [0.1, 0.9]).alias("_r")
     )
@@ -176,10 +179,23 @@ def prediction_intervals(points: DataFrame, residuals: DataFrame) -> DataFrame:
         "station_id", "step", "forecast_kwh",
         F.greatest(F.lit(0.0), F.least(p, p + F.coalesce(F.col("_r")[0], F.lit(0.0)))).alias("lower_kwh"),
         F.greatest(p, p + F.coalesce(F.col("_r")[1], F.lit(0.0))).alias("upper_kwh"),
-        "origin",
+        *keep,
     )
 
 
+def interval_coverage(forecasts: DataFrame, residuals: DataFrame, slack: float = 1e-6) -> DataFrame:
+    """How many actual hours of each station lie within the forecast bands drawn from ``residuals``, and how wide these are.
+
+    ``residuals`` must come from earlier days than ``forecasts``, so that no day shapes its own band.
+    """
+    known = forecasts.where("actual IS NOT NULL AND forecast IS NOT NULL").withColumnRenamed("forecast", "forecast_kwh")
+    bands = prediction_intervals(known, residuals, keep=("actual",))
+    inside = F.col("actual").between(F.col("lower_kwh") - slack, F.col("upper_kwh") + slack)
+    return bands.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(inside).alias("inside"),
+        F.avg(inside.cast("double")).alias("coverage"), F.avg(F.col("upper_kwh") - F.col("lower_kwh")).alias("mean_width_kwh"))
+
+
 def backtest_blocks(rows: DataFrame, blocks: int = 3) -> DataFrame:
     """Metrics for ``blocks`` consecutive blocks of origin days per station (earlier blocks larger)."""
     days = rows.select("station_id", "origin").distinct()

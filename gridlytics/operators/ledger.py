@@ -156,6 +156,27 @@ def wallet_ledger(events: DataFrame, users: DataFrame, orders: DataFrame) -> Dat
     return x.groupBy("user_id").applyInPandas(_fold_wallet, LEDGER_SCHEMA)
 
 
+def reconcile_payments(orders: DataFrame, events: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Orders whose bill or refund differs from what the wallet moved for them by ``tolerance`` or more.
+
+    Every event counts, also one delivered twice, since double debits are what is looked for. Events of an
+    order that doesn't exist show up with ``known`` false. Orders still charging have no final bill yet and
+    are left out with their events. Orders and events are stacked and meet in one aggregation, which combines
+    an order with very many events before the shuffle.
+    """
+    money = ["billed", "debited", "refund_due", "refunded"]
+    bills = orders.select(F.col("id").alias("order_id"), F.col("amount").alias("billed"), F.col("refund_amount").alias("refund_due"),
+                          F.lit(True).alias("known"), F.coalesce(F.col("status") == C.ORDER_CHARGING, F.lit(False)).alias("open"))
+    moved = events.where(F.col("order_id").isNotNull()).select(
+        "order_id", F.when(F.col("kind") == "debit", F.col("amount")).alias("debited"),
+        F.when(F.col("kind") == "refund", F.col("amount")).alias("refunded"))
+    books = bills.unionByName(moved, allowMissingColumns=True).groupBy("order_id").agg(
+        F.coalesce(F.max("known"), F.lit(False)).alias("known"), F.coalesce(F.max("open"), F.lit(False)).alias("open"),
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in money])
+    differs = (F.abs(F.col("billed") - F.col("debited")) >= tolerance) | (F.abs(F.col("refund_due") - F.col("refunded")) >= tolerance)
+    return books.where(~F.col("open") & differs).select("order_id", "known", *money)
+
+
 # --- start requests ----------------------------------------------------------------------------------
 
 TARGET_LIMITS = {C.TARGET_ENERGY: 500.0, C.TARGET_AMOUNT: 100000.0, C.TARGET_MINUTES: 1440.0}

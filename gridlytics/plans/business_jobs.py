@@ -11,6 +11,7 @@ from gridlytics.operators import business as B
 from gridlytics.operators import ledger as L
 from gridlytics.operators import queues as Q
 from gridlytics.operators.nearest import nearest
+from gridlytics.plans.lake import Lake
 from gridlytics.session import fresh_dir, shared_dir
 from gridlytics.sources.tables import Tables
 
@@ -90,6 +91,11 @@ def price_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return B.price_lookup(t.orders, t.price_rules, t.stations)
 
 
+def tariff_what_if(spark: SparkSession, folder: str) -> DataFrame:
+    lake = Lake(spark, folder)
+    return B.tariff_what_if(lake.sessions, lake.tables.price_rules, lake.tables.stations)
+
+
 def queue_positions(spark: SparkSession, folder: str) -> DataFrame:
     return B.queue_positions(Tables(spark, folder).reservations)
 
@@ -164,6 +170,11 @@ def wallet_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return L.wallet_ledger(t.wallet, t.users, t.orders)
 
 
+def reconcile_order_payments(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return L.reconcile_payments(t.orders, t.wallet)
+
+
 def screen_start_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every order row screened as the start request that opened it."""
     t = Tables(spark, folder)

@@ -101,6 +101,13 @@ def prediction_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return ForecastPlan(spark, folder).intervals().drop("origin")
 
 
+def interval_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of test hours whose load lies in the champion's band from validation residuals; it should be near 80%."""
+    plan = ForecastPlan(spark, folder)
+    champions = plan.champions()
+    return M.interval_coverage(M.champion_rows(plan.test(), champions), M.champion_rows(plan.validation(), champions))
+
+
 def backtest_blocks(spark: SparkSession, folder: str) -> DataFrame:
     plan = ForecastPlan(spark, folder)
     return M.backtest_blocks(M.champion_rows(plan.test(), plan.champions()))
