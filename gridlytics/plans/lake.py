@@ -20,19 +20,23 @@ from gridlytics.sources.tables import LAKE_TABLES, Tables
 class Lake:
     SOURCES = list(LAKE_TABLES)
 
-    def __init__(self, spark: SparkSession, folder: str, materialize: bool = False):
-        """``materialize`` checkpoints the clean sources and the hourly panel to the shared
+    def __init__(self, spark: SparkSession, folder: str, materialize: bool = False,
+                 replaced: dict[str, DataFrame] | None = None):
+        """``replaced`` holds raw rows to use instead of the folder's table of a source.
+
+        ``materialize`` checkpoints the clean sources and the hourly panel to the shared
         checkpoint folder the first time they are used. Jobs that read them many times set it, so
         each is computed once; single-use jobs leave it off and stay one lazy plan."""
         self.spark = spark
         self.folder = folder
         self.materialize = materialize
+        self.replaced = replaced or {}
         self.tables = Tables(spark, folder)
         self._tagged: dict[str, DataFrame] = {}
         self._clean: dict[str, DataFrame] = {}
 
     def raw(self, source: str) -> DataFrame:
-        return self.tables.source(source)
+        return self.replaced[source] if source in self.replaced else self.tables.source(source)
 
     def tagged(self, source: str) -> DataFrame:
         """Raw rows with what they refer to, ``quality_flags`` and ``error_rules``."""
