@@ -10,9 +10,9 @@ import os
 import duckdb
 import pandas as pd
 
-from gridlytics.plans import business_jobs, demand_jobs, forecast_jobs, io_jobs, load_jobs, quality_jobs, report_jobs
+from gridlytics.plans import business_jobs, dashboard_jobs, demand_jobs, forecast_jobs, io_jobs, load_jobs, quality_jobs, report_jobs
 
-JOB_MODULES = [quality_jobs, load_jobs, report_jobs, business_jobs, forecast_jobs, demand_jobs, io_jobs]
+JOB_MODULES = [quality_jobs, load_jobs, report_jobs, business_jobs, forecast_jobs, demand_jobs, io_jobs, dashboard_jobs]
 
 
 def job(name: str):
