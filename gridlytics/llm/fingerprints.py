@@ -13,27 +13,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARKS = 64
+#: The marks are drawn in so many groups of rows: one aggregate of them all is too long for the JVM to compile.
+PARTS = 2
 #: Hexadecimal digits of a mark: different samples look alike once in 65,536 times.
 DIGITS = 4
 #: Sampling times are compared in steps of this size; they lie between -128 and 128.
 TICK = 2.0**-39
 
 
-def _uniform(word: Column, salt: int) -> tuple[Column, Column]:
-    """Two independent numbers between 0 and 1 that depend only on the word."""
-    bits = F.xxhash64(word, F.lit(salt))
-    number = lambda x: (x + 0.5) / 2.0**32
-    return number(F.shiftrightunsigned(bits, 32)), number(bits.bitwiseAND(F.lit(0xFFFFFFFF)))
+def _uniform(bits: Column, low: int, width: int) -> Column:
+    """A number between 0 and 1 from ``width`` of the given bits, counted from bit ``low``."""
+    return (F.shiftrightunsigned(bits, low).bitwiseAND(F.lit((1 << width) - 1)) + 0.5) / float(1 << width)
 
 
 def _sample(word: Column, weight: Column, mark: int) -> Column:
-    """Sampling time of a word with the logarithm of its weight, and in the last 16 bits what it would leave as the mark."""
-    (u1, u2), (u3, u4), (beta, _) = (_uniform(word, 3 * mark + i) for i in range(3))
-    bits = F.xxhash64(word, F.lit(3 * mark + 2))
-    r = -F.log(u1 * u2)
+    """Sampling time of a word with the logarithm of its weight, and in the last 16 bits what it would leave as the mark.
+
+    All its random numbers come from two hashes that depend only on the word and the mark.
+    """
+    first, second = (F.xxhash64(word.bitwiseXOR(F.lit(2 * mark + i).cast("long"))) for i in range(2))
+    r = -F.log(_uniform(second, 0, 21) * _uniform(second, 21, 21))
+    beta = _uniform(second, 42, 22)
     step = F.floor(weight / r + beta)
-    time = F.log(-F.log(u3 * u4)) - r * (step - beta + 1)
-    return F.shiftleft(F.floor(time / TICK), 16).bitwiseOR((bits.bitwiseAND(F.lit(0xFFFF)) + step).bitwiseAND(F.lit(0xFFFF)))
+    time = F.log(-F.log(_uniform(first, 0, 32) * _uniform(first, 32, 32))) - r * (step - beta + 1)
+    return F.shiftleft(F.floor(time / TICK), 16).bitwiseOR((first + step).bitwiseAND(F.lit(0xFFFF)))
 
 
 def fingerprints(docs: DataFrame, key: list[str], texts: list[str], repeats: str | None = None) -> DataFrame:
@@ -52,13 +55,15 @@ def fingerprints(docs: DataFrame, key: list[str], texts: list[str], repeats: str
     counted = each.select(*key, *["times"] * bool(times), "kind", F.when(F.col("word") != "", F.xxhash64("word")).alias("word")).groupBy(
         *key, *["times"] * bool(times), "kind", "word").agg(F.count(F.lit(1)).alias("n"))
 
-    weight = F.log(F.col("n") / F.col("times") if times else F.col("n"))
-    earliest = counted.select(*key, "kind", "word", weight.alias("weight")).groupBy(*key, "kind").agg(
-        *[F.min(_sample(F.col("word"), F.col("weight"), m)).alias(f"__{m}") for m in range(MARKS)])
-    digits = [F.lpad(F.lower(F.hex(F.col(f"__{m}").bitwiseAND(F.lit(0xFFFF)))), DIGITS, "0") for m in range(MARKS)]
-    own = lambda i: F.coalesce(F.max(F.when(F.col("kind") == i, F.col("marks"))), F.lit(""))
-    return earliest.select(*key, "kind", F.when(F.col("__0").isNotNull(), F.concat(*digits)).alias("marks")).groupBy(
-        *key).agg(*[own(i).alias(t) for i, t in enumerate(texts)])
+    # White space at either end of a text leaves an empty word, which has no weight.
+    weight = F.when(F.col("word").isNotNull(), F.log(F.col("n") / F.col("times") if times else F.col("n")))
+    dealt = counted.select(*key, "kind", "word", weight.alias("weight"), F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    earliest = dealt.select(*key, "kind", "part", F.xxhash64("word", "part").alias("word"), "weight").groupBy(*key, "kind", "part").agg(
+        *[F.min(_sample(F.col("word"), F.col("weight"), m)).alias(f"__{m}") for m in range(MARKS // PARTS)])
+    digits = [F.lpad(F.lower(F.hex(F.col(f"__{m}").bitwiseAND(F.lit(0xFFFF)))), DIGITS, "0") for m in range(MARKS // PARTS)]
+    own = lambda i, part: F.coalesce(F.max(F.when((F.col("kind") == i) & (F.col("part") == part), F.col("marks"))), F.lit(""))
+    return earliest.select(*key, "kind", "part", F.when(F.col("__0").isNotNull(), F.concat(*digits)).alias("marks")).groupBy(
+        *key).agg(*[F.concat(*[own(i, part) for part in range(PARTS)]).alias(t) for i, t in enumerate(texts)])
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -273,6 +273,13 @@ def test_fingerprints_weigh_frequent_words(spark):
     assert abs(near[1] - 1000 / 1120) < 0.15 and abs(near[2] - 60 / 2060) < 0.15
 
 
+def test_fingerprints_ignore_white_space_around_a_text(spark):
+    texts = ["a b", " a\tb \n", "", None, "  "]
+    found = fingerprints.fingerprints(spark.createDataFrame(list(enumerate(texts)), "k int, a string"), ["k"], ["a"]).orderBy("k").collect()
+    assert found[0].a == found[1].a and len(found[0].a) == fingerprints.MARKS * fingerprints.DIGITS
+    assert [r.a for r in found[2:]] == ["", "", ""]
+
+
 def test_license_places_and_expressions(docs, spark):
     text = "Licensed UNDER the-MIT license; under the mit license.\nSPDX-License-Identifier: GPL-2.0 OR (MIT AND cc-by-4.0)"
     found = {r.doc_id: r for r in licenses.scan(docs.limit(0).unionByName(spark.createDataFrame(
