@@ -21,8 +21,9 @@ class Lake:
     SOURCES = list(LAKE_TABLES)
 
     def __init__(self, spark: SparkSession, folder: str, materialize: bool = False,
-                 replaced: dict[str, DataFrame] | None = None):
-        """``replaced`` holds raw rows to use instead of the folder's table of a source.
+                 replaced: dict[str, DataFrame] | None = None, clean: dict[str, DataFrame] | None = None):
+        """``replaced`` holds raw rows to use instead of the folder's table of a source, and ``clean`` the
+        clean rows of sources that need no checking any more, such as written layers.
 
         ``materialize`` checkpoints the clean sources and the hourly panel to the shared
         checkpoint folder the first time they are used. Jobs that read them many times set it, so
@@ -33,7 +34,7 @@ class Lake:
         self.replaced = replaced or {}
         self.tables = Tables(spark, folder)
         self._tagged: dict[str, DataFrame] = {}
-        self._clean: dict[str, DataFrame] = {}
+        self._clean: dict[str, DataFrame] = dict(clean or {})
 
     def raw(self, source: str) -> DataFrame:
         return self.replaced[source] if source in self.replaced else self.tables.source(source)
@@ -58,18 +59,18 @@ class Lake:
         if source in self._clean:
             return self._clean[source]
         good = Q.split_quarantine(self.tagged_for_clean(source))[0]
-        if source == "weather":
-            good = Q.repair_weather(good)
-        elif source == "session":
-            good = Q.repair_sessions(good)
-        elif source == "snapshot":
-            good = Q.repair_capacity(good)
-        elif source == "bms":
-            good = Q.repair_bms(good)
-        out = self._keep(Q.drop_context(good))
+        out = self._keep(self.repaired(source, good))
         self._clean[source] = out
         return out
 
+    def repaired(self, source: str, good: DataFrame) -> DataFrame:
+        """Tagged rows without ERROR hits, with repaired values and derived measures."""
+        return Q.drop_context(Q.REPAIRS.get(source, lambda rows: rows)(good))
+
+    def use_clean(self, source: str, rows: DataFrame) -> None:
+        """Take the clean rows of a source from here on, instead of deriving them from raw rows."""
+        self._clean[source] = rows
+
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.materialize:
             return df

@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from gridlytics.sources.layers import write_layer
 
@@ -27,12 +28,13 @@ class RunAudit:
         row = (stage, SUCCESS if passed else FAILED, rows, json.dumps(facts, default=str), datetime.now(timezone.utc).isoformat())
         self.spark.createDataFrame([row], SCHEMA).coalesce(1).write.mode("append").json(self.path)
 
-    def write(self, stage: str, df: DataFrame, path: str, date_col: str) -> DataFrame:
-        """Write a layer by date and note how many rows went into it; returns the written layer."""
+    def write(self, stage: str, df: DataFrame, path: str, date_col: str | None = None) -> DataFrame:
+        """Write a layer, by date if it has one, and note how many rows went into it; returns the written layer."""
         seen = Observation(stage)
         write_layer(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, date_col)
         self.add(stage, rows=seen.get["rows"])
-        return self.spark.read.parquet(path)
+        dated = [StructField("dt", DateType())] if date_col and "dt" not in df.columns else []
+        return self.spark.read.schema(StructType(df.schema.fields + dated)).parquet(path)  # an empty layer has no files
 
     def rows(self) -> DataFrame:
         return self.spark.read.schema(SCHEMA).json(self.path)
