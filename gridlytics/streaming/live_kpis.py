@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlytics.functions.codes import ORDER_FINISHED
 from gridlytics.session import fresh_dir
-from gridlytics.streaming.common import parquet_stream, read_batches, run_until_idle, write_batch
+from gridlytics.streaming.common import parquet_stream, read_batches, run_until_idle, table_files, write_batch
 
 RESULT_SCHEMA = "dt date, station_id bigint, orders bigint, revenue double"
 #: Batches between two writes of the whole result.
@@ -37,20 +37,22 @@ def current_kpis(spark: SparkSession, work: str) -> DataFrame:
     return newest.select("dt", "station_id", "newest.*")
 
 
-def run_live_kpis(spark: SparkSession, folder: str, pattern: str, work: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
+def run_live_kpis(spark: SparkSession, folder: str, pattern: str, work: str, compact_every: int = COMPACT_EVERY,
+                  max_files: int | None = 1) -> DataFrame:
     """Run the stream over the matching files of ``folder`` until idle; results stand below ``work``."""
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{work}/changes", batch_id)
         if (batch_id + 1) % compact_every == 0:
             write_batch(current_kpis(spark, work), f"{work}/whole", batch_id)
 
-    stream = live_kpis(parquet_stream(spark, folder, pattern))
+    stream = live_kpis(parquet_stream(spark, folder, pattern, max_files))
     run_until_idle(stream.writeStream.outputMode("update").foreachBatch(publish), f"{work}/checkpoint")
     return current_kpis(spark, work)
 
 
 def stream_live_kpis(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "live-kpis")
-    run_live_kpis(spark, folder, "charge_orders.parquet", work)
+    run = lambda: run_live_kpis(spark, table_files(folder, "charge_orders"), "*", work, max_files=None)
+    run()
     # A second start on the same checkpoint finds nothing new and leaves the result unchanged.
-    return run_live_kpis(spark, folder, "charge_orders.parquet", work)
+    return run()

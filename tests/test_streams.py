@@ -24,6 +24,18 @@ def test_live_kpis_equal_batch_after_restart(spark, sf0001):
     assert _same(streamed, live_kpis(Tables(spark, sf0001).orders))
 
 
+def _split_table(spark, source, target, table, parts=3):
+    """A table of ``source`` as a folder of several files, each with rows of all times."""
+    rows = Tables(spark, source).table(table)
+    rows.repartition(parts).write.parquet(f"{target}/{table}.parquet")
+
+
+def test_live_kpis_of_a_table_in_several_files(spark, sf0001, tmp_path):
+    _split_table(spark, sf0001, tmp_path, "charge_orders")
+    cents = lambda kpis: kpis.withColumn("revenue", F.round("revenue", 2))  # the order of addition may differ
+    assert _same(cents(stream_live_kpis(spark, str(tmp_path))), cents(live_kpis(Tables(spark, sf0001).orders)))
+
+
 def test_billing_stream_settles_like_batch(spark, sf0001):
     t = Tables(spark, sf0001)
     streamed = stream_rate_sessions(spark, sf0001)
