@@ -23,7 +23,7 @@ from gridlytics.functions import codes as C
 from gridlytics.functions.timecols import epoch_seconds, from_epoch, hhmm_to_minutes
 from gridlytics.session import fresh_dir
 from gridlytics.sources.tables import Tables
-from gridlytics.streaming.common import parquet_stream, read_batches, run_until_idle, write_batch
+from gridlytics.streaming.common import parquet_stream, read_batches, run_until_idle, table_files, write_batch
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -93,11 +93,12 @@ def timer_stream(reservations: DataFrame, orders: DataFrame, delay: str = "1 hou
         _timers, OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def run_reservation_timers(spark: SparkSession, folder: str, pattern: str, orders: DataFrame, work: str) -> DataFrame:
+def run_reservation_timers(spark: SparkSession, folder: str, pattern: str, orders: DataFrame, work: str,
+                           max_files: int | None = 1) -> DataFrame:
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{work}/events", batch_id)
 
-    stream = timer_stream(parquet_stream(spark, folder, pattern), orders)
+    stream = timer_stream(parquet_stream(spark, folder, pattern, max_files), orders)
     run_until_idle(stream.writeStream.outputMode("append").foreachBatch(publish), f"{work}/checkpoint")
     events = read_batches(spark, f"{work}/events", OUTPUT)
     return events.select("pile_id", "reservation_id", "event", from_epoch("event_seconds").alias("event_time"))
@@ -106,5 +107,6 @@ def run_reservation_timers(spark: SparkSession, folder: str, pattern: str, order
 def stream_reservation_timers(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     work = fresh_dir(spark, "reservation-timers")
-    run_reservation_timers(spark, folder, "reservations.parquet", t.orders, work)
-    return run_reservation_timers(spark, folder, "reservations.parquet", t.orders, work)
+    run = lambda: run_reservation_timers(spark, table_files(folder, "reservations"), "*", t.orders, work, max_files=None)
+    run()
+    return run()
