@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridlytics.operators import quality as Q
 from gridlytics.session import fresh_dir
 from gridlytics.sources.tables import Tables
-from gridlytics.streaming.common import parquet_stream, read_batches, run_until_idle, write_batch
+from gridlytics.streaming.common import parquet_stream, read_batches, run_until_idle, table_files, write_batch
 
 KEY = ["station_id", "record_time"]
 KEYS_SCHEMA = "station_id bigint, record_time timestamp_ntz, dt date"
@@ -33,7 +33,8 @@ def classify_batch(batch: DataFrame, stations: DataFrame, seen: DataFrame) -> Da
     return Q.tag_rules(rows, rules)
 
 
-def run_snapshot_quality(spark: SparkSession, folder: str, pattern: str, stations: DataFrame, work: str) -> None:
+def run_snapshot_quality(spark: SparkSession, folder: str, pattern: str, stations: DataFrame, work: str,
+                         max_files: int | None = 1) -> None:
     """Run the stream over the matching files of ``folder`` until idle; its sinks stand below ``work``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("dt", F.to_date("record_time")).persist()
@@ -58,7 +59,7 @@ def run_snapshot_quality(spark: SparkSession, folder: str, pattern: str, station
         for rows in (withdrawn, tagged, batch):
             rows.unpersist()
 
-    run_until_idle(parquet_stream(spark, folder, pattern).writeStream.foreachBatch(handle), f"{work}/checkpoint")
+    run_until_idle(parquet_stream(spark, folder, pattern, max_files).writeStream.foreachBatch(handle), f"{work}/checkpoint")
 
 
 def clean_snapshots(spark: SparkSession, work: str) -> DataFrame:
@@ -76,7 +77,8 @@ def quarantined_snapshots(spark: SparkSession, work: str) -> DataFrame:
 
 def stream_snapshot_quality(spark: SparkSession, folder: str) -> DataFrame:
     work, stations = fresh_dir(spark, "snapshot-quality"), Tables(spark, folder).stations
-    run_snapshot_quality(spark, folder, "station_snapshots.parquet", stations, work)
+    run = lambda: run_snapshot_quality(spark, table_files(folder, "station_snapshots"), "*", stations, work, max_files=None)
+    run()
     # A second start on the same checkpoint finds nothing new and leaves the result unchanged.
-    run_snapshot_quality(spark, folder, "station_snapshots.parquet", stations, work)
+    run()
     return clean_snapshots(spark, work).select(*KEY, "in_use", "idle", "fault")
