@@ -22,18 +22,25 @@ def test_bills_stay_within_the_balance(spark):
 
 def test_late_reading_in_a_second_batch_is_billed():
     class State:
-        exists, get = False, None
+        exists, get, hasTimedOut = False, None, False
+
+        def getCurrentWatermarkMs(self):
+            return 0
+
+        def setTimeoutTimestamp(self, at):
+            assert at > 0
 
         def update(self, value):
             self.exists, self.get = True, value
 
     def batch(*seqs):
-        return iter([pd.DataFrame({"seq": seqs, "energy_kwh": 1.0, "price": 1.0, "balance": 3.0, "pile_fault": 0, "sim_minute": 1,
-                                   "target_type": 0, "target_value": float("nan"), "user_id": 9})])
+        return pd.DataFrame({"is_order": False, "seq": seqs, "energy_kwh": 1.0, "price": 1.0, "balance": 3.0, "pile_fault": 0,
+                             "sim_minute": 1, "target_type": 0, "target_value": float("nan"), "user_id": 9})
 
     state = State()
-    assert list(rate_sessions._settle((1,), batch(1, 3), state)) == []
-    (bill,) = rate_sessions._settle((1,), batch(2, 3), state)
+    order = batch(0).assign(is_order=True)
+    assert list(rate_sessions._settle((1,), iter([order, batch(1, 3)]), state)) == []
+    (bill,) = rate_sessions._settle((1,), iter([batch(2, 3)]), state)
     assert bill.iloc[0].to_dict()["amount"] == 3.0 and bill.iloc[0]["readings_used"] == 3
 
 

@@ -44,6 +44,15 @@ def test_billing_stream_settles_like_batch(spark, sf0001):
     assert streamed.groupBy("order_id").count().filter("count > 1").count() == 0
 
 
+def test_billing_stream_of_tables_in_several_files(spark, sf0001, tmp_path):
+    t = Tables(spark, sf0001)
+    for table in ("meter_readings", "charge_orders", "app_users"):
+        _split_table(spark, sf0001, tmp_path, table)
+    streamed = stream_rate_sessions(spark, str(tmp_path))
+    batch = rate_meter_readings(t.readings, t.orders, t.users).filter(F.col("finish_type") != "user")
+    assert _same(streamed, batch.select(*streamed.columns))
+
+
 def _files(df, folder, parts):
     """Write the rows as several files, each a batch of its own, one after the other."""
     for part in parts:
@@ -68,6 +77,13 @@ def test_snapshot_stream_withdraws_rows_that_come_again(spark, sf0001, tmp_path)
         assert quarantined_snapshots(spark, work).count() + clean_snapshots(spark, work).count() == rows.count()
 
 
+def test_snapshot_stream_of_a_table_in_several_files(spark, sf0001, tmp_path):
+    for table in ("station_snapshots", "stations"):
+        _split_table(spark, sf0001, tmp_path, table)
+    streamed = stream_snapshot_quality(spark, str(tmp_path))
+    assert _same(streamed, capacity_repair(spark, sf0001).select(streamed.columns))
+
+
 def test_orders_may_arrive_after_their_readings(spark, sf0001, tmp_path):
     t = Tables(spark, sf0001)
     batch = rate_meter_readings(t.readings, t.orders, t.users).filter(F.col("finish_type") != "user")
@@ -118,6 +134,12 @@ def test_timers_of_open_bookings_only(spark):
         (1, "reminder", "09:50:00"), (1, "expired", "11:15:00"), (4, "promoted", "11:15:00"), (5, "fulfilled", "13:00:10")]
 
 
+def test_timers_of_a_table_in_several_files(spark, sf0001, tmp_path):
+    for table in ("reservations", "charge_orders"):
+        _split_table(spark, sf0001, tmp_path, table)
+    assert _same(stream_reservation_timers(spark, str(tmp_path)), stream_reservation_timers(spark, sf0001))
+
+
 def test_timer_stream_ends_each_booking_once(spark, sf0001):
     ends = stream_reservation_timers(spark, sf0001).filter("event IN ('expired', 'fulfilled')")
     assert ends.groupBy("reservation_id").count().filter("count > 1").count() == 0
