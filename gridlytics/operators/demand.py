@@ -134,48 +134,66 @@ def fit_energy_model(matrix: DataFrame, settings: dict = ALS_SETTINGS):
     return _als(False, "mean_kwh", settings).fit(data), ids
 
 
+def slot_recommendations(model, ids: DataFrame) -> DataFrame:
+    """One row per known user: the scores of the slots in one array."""
+    return model.recommendForAllUsers(SLOTS).join(ids, "_uid").select("user_id", "recommendations")
+
+
 def slot_scores(model, ids: DataFrame) -> DataFrame:
     """Every known user scored on all 168 slots (NaN scores become NULL)."""
-    recs = model.recommendForAllUsers(SLOTS)
-    return recs.join(ids, "_uid").select("user_id", F.inline("recommendations")).select(
+    return slot_recommendations(model, ids).select("user_id", F.inline("recommendations")).select(
         "user_id", "slot", F.when(~F.isnan("rating"), F.col("rating")).alias("als_score")
     )
 
 
-def rank_slots(split_rows: DataFrame, matrix: DataFrame, scores: DataFrame, users: DataFrame) -> DataFrame:
-    """Score of every slot for every user under the four rankings, and each slot's rank (ties to
-    the lower slot). ``users`` lists the users to rank."""
-    spark = split_rows.sparkSession
-    slots = spark.range(SLOTS).select(F.col("id").cast("int").alias("slot"))
+def slot_rankings(split_rows: DataFrame, matrix: DataFrame, recommendations: DataFrame, users: DataFrame) -> DataFrame:
+    """All slots of every user in the order of each of the four rankings: (user_id, model, ranked).
+
+    ``ranked`` holds (slot, score), best first, ties to the lower slot. ``users`` lists the users to rank. The
+    slots of a user stay in one row, so none of them is shuffled or sorted as a row of its own.
+    """
+    slots = F.sequence(F.lit(0), F.lit(SLOTS - 1))
     train = split_rows.filter(F.col("split") == "train")
-    pop = popularity(train).select("slot", F.col("pop_visits").cast("double").alias("_pop"))
-    grid = users.select("user_id").distinct().crossJoin(F.broadcast(slots))
-    x = (grid.join(F.broadcast(pop), "slot")
-         .join(matrix.select("user_id", "slot", F.col("rating").alias("_hist")), ["user_id", "slot"], "left")
-         .join(scores, ["user_id", "slot"], "left")
-         .fillna(0.0, ["_hist"]))
-    x = x.withColumn("_als", F.coalesce("als_score", "_pop"))
-    per_user = Window.partitionBy("user_id")
-
-    def scaled(c: str) -> Column:
-        lo, hi = F.min(c).over(per_user), F.max(c).over(per_user)
-        return F.when(hi > lo, (F.col(c) - lo) / (hi - lo)).otherwise(0.0)
-
-    x = x.withColumn("_hybrid", 0.5 * scaled("_als") + 0.35 * scaled("_hist") + 0.15 * scaled("_pop"))
-    long = x.select("user_id", "slot", F.inline(F.array(
-        F.struct(F.lit("popular").alias("model"), F.col("_pop").alias("score")),
-        F.struct(F.lit("history").alias("model"), F.col("_hist").alias("score")),
-        F.struct(F.lit("als").alias("model"), F.col("_als").alias("score")),
-        F.struct(F.lit("hybrid").alias("model"), F.col("_hybrid").alias("score")),
-    )))
-    w = Window.partitionBy("user_id", "model").orderBy(F.desc("score"), "slot")
-    return long.withColumn("rank", F.row_number().over(w))
+    pop = popularity(train).agg(F.array_sort(F.collect_list(F.struct("slot", F.col("pop_visits").cast("double").alias("visits")))).alias("_p"))
+    hist = matrix.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("slot", "rating"))).alias("_h"))
+    scores = recommendations.select("user_id", F.map_from_entries("recommendations").alias("_a"))
+    x = users.select("user_id").distinct().join(hist, "user_id", "left").join(scores, "user_id", "left").crossJoin(
+        F.broadcast(pop.select(F.col("_p.visits").alias("_pop"))))
+
+    def als(slot: Column) -> Column:
+        score = F.col("_a")[slot].cast("double")
+        return F.coalesce(F.when(~F.isnan(score), score), F.col("_pop")[slot])
+
+    x = x.select("user_id", "_pop", F.transform(slots, lambda slot: F.coalesce(F.col("_h")[slot], F.lit(0.0))).alias("_hist"),
+                 F.transform(slots, als).alias("_als"))
+    x = x.select("*", *[f(c).alias(c + end) for c in ("_pop", "_hist", "_als") for f, end in ((F.array_min, "_lo"), (F.array_max, "_hi"))])
+
+    def scaled(c: str, slot: Column) -> Column:
+        lo, hi = F.col(c + "_lo"), F.col(c + "_hi")
+        return F.when(hi > lo, (F.col(c)[slot] - lo) / (hi - lo)).otherwise(0.0)
+
+    x = x.withColumn("_hybrid", F.transform(
+        slots, lambda slot: 0.5 * scaled("_als", slot) + 0.35 * scaled("_hist", slot) + 0.15 * scaled("_pop", slot)))
+
+    def ranked(c: str) -> Column:
+        best_first = F.array_sort(F.transform(slots, lambda slot: F.struct((-F.col(c)[slot]).alias("below"), slot.alias("slot"))))
+        return F.transform(best_first, lambda r: F.struct(r["slot"].alias("slot"), (-r["below"]).alias("score")))
+
+    return x.select("user_id", F.inline(F.array(*[
+        F.struct(F.lit(model).alias("model"), ranked(c).alias("ranked"))
+        for model, c in zip(RANKINGS, ("_pop", "_hist", "_als", "_hybrid"))])))
+
+
+def rank_slots(rankings: DataFrame) -> DataFrame:
+    """Score and rank of every slot for every user under the four rankings, one row each."""
+    rows = rankings.select("user_id", "model", F.posexplode("ranked").alias("_before", "_slot"))
+    return rows.select("user_id", "_slot.slot", "model", "_slot.score", (F.col("_before") + 1).alias("rank"))
 
 
 def model_ranking_metrics(ranked: DataFrame, split_rows: DataFrame) -> DataFrame:
-    """Ranking metrics per model and held-out split."""
+    """Ranking metrics per model and held-out split; ``ranked`` has each user's ``slots``, best first."""
     held = split_rows.filter(F.col("split").isin("validation", "test")).select("user_id", "slot", "split")
-    r = ranked.join(held, ["user_id", "slot"]).select("model", "split", F.col("rank").alias("r"))
+    r = ranked.join(held, "user_id").select("model", "split", F.array_position("slots", F.col("slot")).alias("r")).where("r > 0")
     return ranking_metrics(r, ["model", "split"])
 
 

@@ -35,7 +35,7 @@ class DemandPlan:
         return matrix, slot_model, ids, energy_model, eids
 
     def ranked(self, matrix, slot_model, ids) -> DataFrame:
-        return D.rank_slots(self.splits, matrix, D.slot_scores(slot_model, ids), self.users())
+        return D.slot_rankings(self.splits, matrix, D.slot_recommendations(slot_model, ids), self.users())
 
 
 def build_user_slot_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,14 +76,14 @@ def rank_slots(spark: SparkSession, folder: str) -> DataFrame:
     plan = DemandPlan(spark, folder)
     matrix = plan.matrix()
     model, ids = D.fit_slot_model(matrix)
-    return plan.ranked(matrix, model, ids).select("user_id", "model", "slot", "score", "rank")
+    return D.rank_slots(plan.ranked(matrix, model, ids)).select("user_id", "model", "slot", "score", "rank")
 
 
 def _evaluate(plan: DemandPlan):
     """Ranked slots, metrics of the rankings and of the energy candidates, and a function that
     estimates energy for any (user_id, slot) rows."""
     matrix, slot_model, ids, energy_model, eids = plan.models()
-    ranked = plan.ranked(matrix, slot_model, ids).checkpoint(eager=True)
+    ranked = plan.ranked(matrix, slot_model, ids).select("user_id", "model", F.col("ranked.slot").alias("slots")).checkpoint(eager=True)
     rank_metrics = D.model_ranking_metrics(ranked, plan.splits)
 
     def estimate(rows: DataFrame) -> DataFrame:
@@ -118,8 +118,8 @@ def next_session_forecast(spark: SparkSession, folder: str) -> DataFrame:
     ranked, rank_metrics, energy_metrics, estimate = _evaluate(plan)
     best_rank_model = D.pick(rank_metrics, "hit_at_3", D.RANKINGS, higher_is_better=True)
     best_energy_model = D.pick(energy_metrics, "mae", D.ENERGY_MODELS, higher_is_better=False)
-    top = ranked.filter(F.col("rank") == 1).join(best_rank_model, F.col("model") == F.col("selected")).select(
-        "user_id", "slot", F.col("model").alias("slot_model")
+    top = ranked.join(best_rank_model, F.col("model") == F.col("selected")).select(
+        "user_id", F.col("slots")[0].alias("slot"), F.col("model").alias("slot_model")
     )
     expected = estimate(top).join(best_energy_model, F.col("model") == F.col("selected"))
     origin = plan.lake.sessions.agg(floor_to(F.max("created"), 3600).alias("_origin"))

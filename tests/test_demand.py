@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gridlytics.operators.demand import energy_candidates, fit_energy_model
+from gridlytics.operators.demand import energy_candidates, fit_energy_model, model_ranking_metrics, rank_slots, slot_rankings
 from gridlytics.session import shared_dir
 
 
@@ -18,3 +18,22 @@ def test_new_user_gets_the_energy_of_the_slot(spark):
     assert len(got) == 8
     assert got[5, "als"] == got[5, "user_mean"] == 10.0
     assert got[7, "als"] == got[7, "slot_mean"] == pytest.approx(highest)
+
+
+def test_each_user_has_all_slots_in_order(spark):
+    splits = spark.createDataFrame([(1, 5, "train"), (1, 5, "train"), (1, 9, "train"), (2, 5, "test")], "user_id long, slot int, split string")
+    matrix = spark.createDataFrame([(1, 9, 2.0), (1, 5, 1.0)], "user_id long, slot int, rating double")
+    scores = spark.createDataFrame([(1, [(9, 0.25), (7, 0.5), (3, float("nan"))])], "user_id long, recommendations array<struct<slot: int, rating: float>>")
+    rankings = slot_rankings(splits, matrix, scores, splits)
+    # A user's slots stay together: as rows of their own, they would fill the memory of the task that ranks them.
+    assert rankings.count() == 2 * 4
+    best = {(r.user_id, r.model): [(s.slot, s.score) for s in r.ranked[:4]] for r in rankings.collect()}
+    assert best[1, "popular"] == best[2, "popular"] == best[2, "als"] == [(5, 2.0), (9, 1.0), (0, 0.0), (1, 0.0)]
+    assert best[1, "history"] == [(9, 2.0), (5, 1.0), (0, 0.0), (1, 0.0)]
+    assert best[1, "als"] == [(5, 2.0), (7, 0.5), (9, 0.25), (0, 0.0)]
+    assert [s for s, _ in best[2, "hybrid"]] == [5, 9, 0, 1]
+    rows = rank_slots(rankings)
+    assert rows.count() == 2 * 4 * 168
+    assert [r["rank"] for r in rows.where("user_id = 1 and model = 'als' and slot = 9").collect()] == [3]
+    metrics = model_ranking_metrics(rankings.select("user_id", "model", F.col("ranked.slot").alias("slots")), splits)
+    assert {r.model: (r.users, r.mrr) for r in metrics.collect()} == dict.fromkeys(["popular", "als", "hybrid"], (1, 1.0)) | {"history": (1, 1 / 6)}
