@@ -107,8 +107,13 @@ def hms_seconds(text: Column) -> Column:
 
 
 def read_jsonl_sessions(spark: SparkSession, path: str, time_format: str = "M/d/yyyy H:mm") -> DataFrame:
-    """Gzipped JSON lines with an explicit schema, mapped to the session shape, in file order."""
-    raw = spark.read.schema(JSONL_SCHEMA).json(path).withColumn("_line", F.monotonically_increasing_id())
+    """Gzipped JSON lines with an explicit schema, mapped to the session shape.
+
+    ``_line`` keeps their order: by file name, then within the file. Each file is read by one task, so a large
+    feed should have many.
+    """
+    raw = spark.read.schema(JSONL_SCHEMA).json(path).withColumn(
+        "_line", F.struct(F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("line")))
     return raw.select(
         "_line",
         F.col("ObjectId2").alias("session_id"),

@@ -102,3 +102,11 @@ def test_models_of_both_feeds(spark, order_feed, session_feed, tmp_path):
     assert found["orders", 24, "test"].mae < 0.6 * found["orders", 24, "test"].constant_mae
     hourly = spark.read.parquet(f"{tmp_path}/out/orders/hourly")
     assert hourly.where("forecast_1 < 0 OR forecast_24 < 0").count() == 0 and hourly.where("forecast_6 IS NOT NULL").count() > 0
+
+
+def test_first_of_repeated_sessions_over_several_files(spark, tmp_path):
+    for k, name in enumerate(["b", "a"]):  # made-up sessions; the later file is the larger one, which is read first
+        lines = [f'{{"ObjectId2": {i}, "Energy__kWh_": {k + 1}.0}}' for i in ([1] if name == "a" else [1, 2, 3, 4, 5])]
+        (tmp_path / f"{name}.json").write_text("\n".join(lines))
+    tagged = FD.clean_jsonl_sessions(FD.read_jsonl_sessions(spark, str(tmp_path)))
+    assert [r.energy_kwh for r in tagged.where("session_id = 1 and not duplicate").collect()] == [2.0]
