@@ -29,7 +29,11 @@ TASK_DOCS, TASK_NGRAMS = 1024, 1 << 22
 #: Columns of the incidence matrix that are multiplied at once.
 COLUMNS = 4096
 #: Block keys that are tied at once before the shuffle.
-TIED_KEYS = 1 << 20
+TIED_KEYS = 1 << 19
+#: Leading bits of a block key by which keys are shuffled; 32 more tell the blocks of one part apart.
+PART_BITS = 12
+#: The bits of a node that stand for it while clusters are sought.
+SHORT = (1 << 48) - 1
 
 
 def ngram_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -119,21 +123,47 @@ def _ties(node: np.ndarray, hub: np.ndarray) -> np.ndarray:
     return np.unique(np.stack((node, hub))[:, node != hub], axis=1)
 
 
-def _sharing(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs (a, b) that tie together all texts that agree in a block.
+def _packed(node: np.ndarray) -> np.ndarray:
+    """The lower 48 bits of each node, as three numbers of 16 bits."""
+    return node.astype("<i8").view("<u2").reshape(-1, 4)[:, :3]
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    parts = np.frombuffer(data, "<u2").reshape(-1, 3)
+    return np.pad(parts, ((0, 0), (0, 1))).view("<i8").ravel()
+
 
-    Texts read together tie their own nodes and send on one per block, so a block that very many
-    texts share stays small in the shuffle.
+def _binary(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of ``data`` between each two of the given rows."""
+    width = data.itemsize * (data.shape[1] if data.ndim > 1 else 1)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [
+        None, pa.py_buffer((cuts * width).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def packed_blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Rows of block keys (part, blocks, nodes), packed by the first bits of the keys, with 10 bytes for each.
+
+    Most blocks stand in one text only, so they are what fills the shuffle. Texts read together tie their
+    own nodes and send on one per block, so a block that very many texts share stays small there. Such
+    ties are rows without ``blocks``.
     """
     def tied_rows(keys: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
-        key, node = np.concatenate(keys).view(np.int64), np.concatenate(nodes)
+        key, node = np.concatenate(keys), np.concatenate(nodes)
         order = np.lexsort((node, key))
         key, node = key[order], node[order]
         new, hub = _first_of_each(key, node)
         tied = _ties(node, hub)
-        return pa.RecordBatch.from_arrays([
-            pa.array(np.concatenate((key[new], tied[0]))), pa.array(np.concatenate((node[new], tied[0]))),
-            pa.concat_arrays([pa.nulls(int(new.sum()), pa.int64()), pa.array(tied[1])])], ["block", "node", "hub"])
+        key, node = key[new], node[new]
+        part = (key >> U64(64 - PART_BITS)).astype(np.int32)
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        cuts = np.append(first, len(key))
+        parts, blocks, packed = [part[first]], [_binary((key >> U64(32 - PART_BITS)).astype("<u4"), cuts)], [_binary(_packed(node), cuts)]
+        if tied.size:
+            parts.append((tied[0, :1] & ((1 << PART_BITS) - 1)).astype(np.int32))  # any will do
+            blocks.append(pa.nulls(1, pa.binary()))
+            packed.append(pa.array([_packed(tied.ravel()).tobytes()], pa.binary()))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(parts)), pa.concat_arrays(blocks), pa.concat_arrays(packed)], ["part", "blocks", "nodes"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = Blocks(percent)
@@ -150,24 +180,30 @@ def _sharing(docs: DataFrame, width: int, percent: int) -> DataFrame:
         if keys:
             yield tied_rows(keys, nodes)
 
-    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by block and node; those with a hub are tied already."""
-        block, first = None, None
-        for batch in batches:
-            done = batch.column(2).is_valid().to_numpy(zero_copy_only=False)
-            all_keys, all_nodes = (batch.column(i).to_numpy() for i in (0, 1))
-            tied = np.stack((all_nodes[done], batch.column(2).drop_null().to_numpy()))
-            key, node = all_keys[~done], all_nodes[~done]
-            if len(key):
-                new, hub = _first_of_each(key, node)
-                if key[0] == block:
-                    hub = np.where(key == block, first, hub)
-                block, first = key[-1], hub[-1]
-                tied = np.concatenate((tied, _ties(node, hub)), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(tied[0]), pa.array(tied[1])], ["a", "b"])
-
-    rows = docs.select("text").mapInArrow(cut, "block bigint, node bigint, hub bigint")
-    return rows.repartition("block").sortWithinPartitions("block", "node").mapInArrow(tie, "a bigint, b bigint").distinct()
+    return docs.select("text").mapInArrow(cut, "part int, blocks binary, nodes binary")
+
+
+def _sharing(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) that tie together all texts that agree in a block; they hold the ``SHORT`` bits of nodes.
+
+    Blocks or nodes whose bits agree by chance only make a cluster larger.
+    """
+    def tie(rows: pa.Table) -> pa.Table:
+        keys, nodes, tied = [], [], []
+        for blocks, packed in zip(rows["blocks"].to_pylist(), rows["nodes"].to_pylist()):
+            if blocks is None:
+                tied.append(_unpacked(packed).reshape(2, -1))
+            else:
+                keys.append(np.frombuffer(blocks, "<u4"))
+                nodes.append(_unpacked(packed))
+        if keys:
+            key, node = np.concatenate(keys), np.concatenate(nodes)
+            order = np.lexsort((node, key))
+            tied.append(_ties(node[order], _first_of_each(key[order], node[order])[1]))
+        a, b = np.concatenate(tied, axis=1)
+        return pa.table({"a": a, "b": b})
+
+    return packed_blocks(docs, width, percent).groupBy("part").applyInArrow(tie, "a bigint, b bigint").distinct()
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -289,11 +325,12 @@ def documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
     rows = materialise(texts.mapInArrow(measure, "doc_id bigint, version bigint, n_shingles bigint, node bigint, parity binary"))
-    clusters = _with_roots(components(_sharing(docs, width, percent)))
+    clusters = _with_roots(components(_sharing(docs, width, percent))).withColumnRenamed("node", "short")
 
     # One text stands for all with its set of n-grams.
     one = materialise(rows.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("parity").alias("parity")).join(clusters, "node"))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("parity").alias("parity")).join(
+        clusters, F.col("node").bitwiseAND(F.lit(SHORT)) == F.col("short")).drop("short"))
     large = one.join(_large(one), "root").drop("large")
     possible = _tasks(_by_size(large, percent).select("root", "size", "parts", "node", "n", "parity")).applyInArrow(
         _possible_links(percent), "a bigint, b bigint")

@@ -95,6 +95,14 @@ def test_similar_texts_always_share_a_block():
                 assert set(np.concatenate(blocks.keys(a)).tolist()) & set(np.concatenate(blocks.keys(b)).tolist()), (percent, size)
 
 
+def test_block_keys_are_shuffled_with_ten_bytes_each(spark):
+    """Made-up texts of 300 distinct words; a row for each key took 20 bytes and more."""
+    texts = spark.range(40).selectExpr("concat_ws(' ', transform(sequence(1, 300), x -> concat(id, '-', x))) AS text")
+    sent = near_duplicates.packed_blocks(texts, 5, 80).collect()
+    keys = sum(len(r.blocks) // 4 for r in sent)
+    assert keys > 40 * 60 and sum(len(r.blocks) + len(r.nodes) for r in sent) == 10 * keys
+
+
 def test_texts_differ_in_no_fewer_ngrams_than_bits():
     import numpy as np
 
