@@ -30,9 +30,9 @@ STEP = 128
 #: Tokens whose cuts are planned together; it bounds the memory of a task.
 PLANNED = 1 << 18
 #: Distinct stretches of text whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1 << 17
 #: Bytes of text encoded together.
-TOGETHER = 1 << 22
+TOGETHER = 1 << 20
 
 _LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz"))
 _MARK = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"))
