@@ -2,15 +2,17 @@
 
 Billing and screening are expressed with running windows. The wallet and booking rules cannot be:
 whether an event is accepted depends on which earlier events were accepted, so each key's events
-are folded in order inside one ``applyInPandas`` group (a user's wallet, a pile's bookings). Groups
-are bounded by one key's history, not by the table.
+are folded in order by one task. A pile's bookings are one ``applyInPandas`` group. Wallets are many and
+short, so a task reads the events of all its users as one stream, user after user.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,51 +92,51 @@ LEDGER_SCHEMA = ("id long, user_id long, kind string, order_id long, amount doub
                  "accepted boolean, reason string, balance_after double")
 
 
-def _fold_wallet(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["create_time", "id"], kind="mergesort")
-    opening = pdf["opening"].iloc[0] if len(pdf) else 0.0
-    balance, refunded, seen = float(opening) if opening == opening else 0.0, {}, set()
-    accepted, reasons, after = [], [], []
-    for row in pdf.itertuples(index=False):
-        order = row.order_id if row.order_id == row.order_id else None  # a missing id arrives as NaN, which equals nothing
-        sig = (row.kind, order, row.amount, row.create_time)
-        reason = None
-        if sig in seen:
-            reason = "duplicate"
-        elif row.kind == "topup":
-            if row.frozen:
-                reason = "frozen"
-            elif not (0 < row.amount <= MAX_TOPUP):
-                reason = "topup_range"
-        elif row.kind == "debit":
-            if not row.amount > 0:
-                reason = "debit_range"
-            elif row.amount > balance + 1e-9:
-                reason = "overdraw"
-        elif row.kind == "refund":
-            done = refunded.get(row.order_id, 0.0)
-            limit = (row.order_amount if row.order_amount == row.order_amount else 0.0) + REFUND_SLACK
-            if not row.amount > 0:
-                reason = "refund_range"
-            elif done + row.amount > limit + 1e-9:
-                reason = "refund_exceeds_order"
-        else:
-            reason = "unknown_kind"
-        seen.add(sig)
-        if reason is None:
-            if row.kind == "debit":
-                balance -= row.amount
+def _fold_wallets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Judge events that come sorted by user and time; a user's events may span batches."""
+    user, balance, refunded, seen = object(), 0.0, {}, set()
+    for batch in batches:
+        missing = {"opening": 0.0, "order_amount": 0.0, "amount": float("nan")}
+        column = {c: batch[c].fill_null(missing[c]).to_pylist() if c in missing else batch[c].to_pylist()
+                  for c in ("user_id", "kind", "order_id", "amount", "frozen", "opening", "order_amount")}
+        times = batch["create_time"].cast(pa.int64()).to_pylist()
+        accepted, reasons, after = [], [], []
+        for user_id, kind, order, amount, frozen, opening, order_amount, time in zip(*column.values(), times):
+            if user_id != user:
+                user, balance, refunded, seen = user_id, opening, {}, set()
+            sig = (kind, order, amount, time)
+            reason = None
+            if sig in seen:
+                reason = "duplicate"
+            elif kind == "topup":
+                if frozen:
+                    reason = "frozen"
+                elif not (0 < amount <= MAX_TOPUP):
+                    reason = "topup_range"
+            elif kind == "debit":
+                if not amount > 0:
+                    reason = "debit_range"
+                elif amount > balance + 1e-9:
+                    reason = "overdraw"
+            elif kind == "refund":
+                if not amount > 0:
+                    reason = "refund_range"
+                elif refunded.get(order, 0.0) + amount > order_amount + REFUND_SLACK + 1e-9:
+                    reason = "refund_exceeds_order"
             else:
-                balance += row.amount
-            if row.kind == "refund":
-                refunded[row.order_id] = refunded.get(row.order_id, 0.0) + row.amount
-            balance = round(balance, 2)
-        accepted.append(reason is None)
-        reasons.append(reason)
-        after.append(balance)
-    out = pdf[["id", "user_id", "kind", "order_id", "amount", "create_time"]].copy()
-    out["accepted"], out["reason"], out["balance_after"] = accepted, reasons, after
-    return out
+                reason = "unknown_kind"
+            seen.add(sig)
+            if reason is None:
+                balance = round(balance - amount if kind == "debit" else balance + amount, 2)
+                if kind == "refund" and order is not None:
+                    refunded[order] = refunded.get(order, 0.0) + amount
+            accepted.append(reason is None)
+            reasons.append(reason)
+            after.append(balance)
+        kept = ["id", "user_id", "kind", "order_id", "amount", "create_time"]
+        yield pa.RecordBatch.from_arrays(
+            [*[batch[c] for c in kept], pa.array(accepted, pa.bool_()), pa.array(reasons, pa.string()), pa.array(after, pa.float64())],
+            [*kept, "accepted", "reason", "balance_after"])
 
 
 def wallet_ledger(events: DataFrame, users: DataFrame, orders: DataFrame) -> DataFrame:
@@ -153,7 +155,8 @@ def wallet_ledger(events: DataFrame, users: DataFrame, orders: DataFrame) -> Dat
     amounts = orders.select(F.col("id").alias("order_id"), F.col("amount").alias("order_amount"))
     x = events.select("id", "user_id", "kind", "order_id", "amount", "create_time").join(
         frozen, "user_id", "left").join(amounts, "order_id", "left").fillna(False, ["frozen"])
-    return x.groupBy("user_id").applyInPandas(_fold_wallet, LEDGER_SCHEMA)
+    in_order = x.repartition("user_id").sortWithinPartitions("user_id", F.asc_nulls_last("create_time"), "id")
+    return in_order.mapInArrow(_fold_wallets, LEDGER_SCHEMA)
 
 
 def reconcile_payments(orders: DataFrame, events: DataFrame, tolerance: float = 0.005) -> DataFrame:

@@ -54,6 +54,20 @@ def test_repeated_topup_counts_once(spark):
     assert ledger == {1: (True, None, 10.0), 2: (False, "duplicate", 10.0), 3: (True, None, 6.0)}
 
 
+def test_users_of_one_task_have_wallets_of_their_own(spark):
+    """Made-up events; the large order id needs all its digits, also beside events without an order."""
+    large = 2**60 + 1
+    events = spark.createDataFrame([(u * 10 + i, u, *e, T(2025, 3, 3 + i)) for u in (5, 6, 7) for i, e in enumerate(
+        [("topup", None, 10.0 * u), ("debit", large, 55.0), ("refund", large, 4.0), ("refund", large, 4.0)])],
+        "id long, user_id long, kind string, order_id long, amount double, create_time timestamp_ntz").coalesce(1)
+    users = spark.createDataFrame([(5, 0, 0.0), (6, 0, 0.0)], "id long, status int, balance double")
+    found = wallet_ledger(events, users, spark.createDataFrame([(large, 4.0)], "id long, amount double")).collect()
+    assert {r.order_id for r in found} == {None, large}
+    assert {r.id: r.reason for r in found if r.reason} == {51: "overdraw", 53: "refund_exceeds_order", 63: "refund_exceeds_order",
+                                                           73: "refund_exceeds_order"}
+    assert {r.id: r.balance_after for r in found if r.id % 10 == 3} == {53: 54.0, 63: 9.0, 73: 19.0}
+
+
 def test_past_booking_does_not_block_its_user(spark):
     rows = [(1, 7, T(2025, 3, 3, 8), dt.date(2025, 3, 3), "10:00", "11:00"), (2, 7, T(2025, 3, 3, 9), dt.date(2025, 3, 3), "12:00", "13:00"),
             (3, 7, T(2025, 3, 4, 8), dt.date(2025, 3, 4), "10:00", "11:00")]
