@@ -7,11 +7,12 @@ A slot is ``weekday * 24 + hour`` (Monday = 0) of a session's start, so there ar
 from __future__ import annotations
 
 import datetime
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlytics.functions.timecols import epoch_seconds, monday_weekday
+from gridlytics.functions.timecols import EPOCH, epoch_seconds, monday_weekday
 from gridlytics.operators.stats import clip, dense_ids, exact_quantiles
 
 SLOTS = 168
@@ -27,13 +28,15 @@ def slot_of(ts: str = "created") -> Column:
 def leave_last_out(sessions: DataFrame) -> DataFrame:
     """Each user's latest session (by created, ties to the larger id) is test, the one before is
     validation, the rest train. Found by two aggregations, so a very active user is combined
-    map-side rather than sorted inside one task."""
-    key = F.struct("created", "session_id")
+    map-side rather than sorted inside one task. Both parts of the order are in one number, and users
+    are looked up by hash, so no task sorts its sessions."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("created"))
+    key = micros.cast("decimal(19,0)") * F.lit(Decimal(2**64)) + F.col("session_id")
     s = sessions.select("session_id", "user_id", "station_id", "created", F.col("kwh_total").cast("double").alias("kwh"))
     top1 = s.groupBy("user_id").agg(F.max(key).alias("_t1"))
-    s1 = s.join(top1, "user_id")
+    s1 = s.join(top1.hint("shuffle_hash"), "user_id")
     top2 = s1.filter(key != F.col("_t1")).groupBy("user_id").agg(F.max(key).alias("_t2"))
-    s2 = s1.join(top2, "user_id", "left")
+    s2 = s1.join(top2.hint("shuffle_hash"), "user_id", "left")
     split = F.when(key == F.col("_t1"), "test").when(key == F.col("_t2"), "validation").otherwise("train")
     return s2.select("session_id", "user_id", "station_id", "created", "kwh", split.alias("split"), slot_of().alias("slot"))
 

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gridlytics.operators.demand import energy_candidates, fit_energy_model, model_ranking_metrics, rank_slots, slot_rankings
+from gridlytics.operators.demand import (
+    energy_candidates, fit_energy_model, leave_last_out, model_ranking_metrics, rank_slots, slot_rankings)
 from gridlytics.session import shared_dir
 
 
@@ -37,3 +38,12 @@ def test_each_user_has_all_slots_in_order(spark):
     assert [r["rank"] for r in rows.where("user_id = 1 and model = 'als' and slot = 9").collect()] == [3]
     metrics = model_ranking_metrics(rankings.select("user_id", "model", F.col("ranked.slot").alias("slots")), splits)
     assert {r.model: (r.users, r.mrr) for r in metrics.collect()} == dict.fromkeys(["popular", "als", "hybrid"], (1, 1.0)) | {"history": (1, 1 / 6)}
+
+
+def test_latest_sessions_are_held_out_without_sorting(spark):
+    sessions = spark.sql("""select session_id, user_id, 1 station_id, timestamp_ntz '2025-01-01 00:00:00' + make_dt_interval(0, 0, 0, seconds) created, 1 kwh_total
+        from values (1L, 1L, 0.000001), (-9L, 1L, 0.000002), (7L, 1L, 0.000002), (8L, 2L, 0), (9L, 3L, 5), (2L, 3L, 6), (3L, 3L, 4) t(session_id, user_id, seconds)""")
+    splits = leave_last_out(sessions)
+    assert {r.session_id: r.split for r in splits.collect()} == {
+        7: "test", -9: "validation", 1: "train", 8: "test", 2: "test", 9: "validation", 3: "train"}
+    assert "Sort" not in splits._jdf.queryExecution().executedPlan().toString()
