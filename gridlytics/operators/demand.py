@@ -7,8 +7,11 @@ A slot is ``weekday * 24 + hour`` (Monday = 0) of a session's start, so there ar
 from __future__ import annotations
 
 import datetime
+from collections.abc import Iterator
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,8 +141,27 @@ def fit_energy_model(matrix: DataFrame, settings: dict = ALS_SETTINGS):
 
 
 def slot_recommendations(model, ids: DataFrame) -> DataFrame:
-    """One row per known user: the scores of the slots in one array."""
-    return model.recommendForAllUsers(SLOTS).join(ids, "_uid").select("user_id", "recommendations")
+    """One row per known user: the scores of the slots in one array.
+
+    The factors of the few slots go along with the tasks, so scores needn't be shuffled and sorted one by one.
+    """
+    items = model.itemFactors.orderBy("id").collect()
+    slots = np.array([item.id for item in items], np.int32)
+    factors = np.array([item.features for item in items], np.float32).T
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            users = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
+            ratings = np.zeros((len(users), len(slots)), np.float32)
+            for of_users, of_slots in zip(users.T, factors):
+                ratings += of_users[:, None] * of_slots
+            scored = pa.StructArray.from_arrays([pa.array(np.tile(slots, len(users))), pa.array(ratings.ravel())], ["slot", "rating"])
+            ends = pa.array(np.arange(len(users) + 1, dtype=np.int32) * len(slots), pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, scored)], ["user_id", "recommendations"])
+
+    known = model.userFactors.join(ids, F.col("id") == F.col("_uid")).select("user_id", "features")
+    kind = ids.schema["user_id"].dataType.simpleString()
+    return known.mapInArrow(score, f"user_id {kind}, recommendations array<struct<slot: int, rating: float>>")
 
 
 def slot_scores(model, ids: DataFrame) -> DataFrame:

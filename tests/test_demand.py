@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlytics.operators.demand import (
-    energy_candidates, fit_energy_model, leave_last_out, model_ranking_metrics, rank_slots, slot_rankings)
+    energy_candidates, fit_energy_model, fit_slot_model, leave_last_out, model_ranking_metrics, rank_slots, slot_rankings, slot_recommendations)
 from gridlytics.session import shared_dir
 
 
@@ -40,6 +40,18 @@ def test_each_user_has_all_slots_in_order(spark):
     assert {r.model: (r.users, r.mrr) for r in metrics.collect()} == dict.fromkeys(["popular", "als", "hybrid"], (1, 1.0)) | {"history": (1, 1 / 6)}
 
 
+def test_scores_are_those_of_the_model_and_stay_in_one_row(spark):
+    shared_dir(spark)
+    matrix = spark.createDataFrame([(7, 5, 1.0), (7, 9, 2.0), (8, 9, 3.0), (6, 100, 1.5)], "user_id long, slot int, rating double")
+    model, ids = fit_slot_model(matrix, dict(rank=2, maxIter=2, regParam=0.1, alpha=20.0, seed=1))
+    found = slot_recommendations(model, ids)
+    expected = model.transform(ids.crossJoin(matrix.select("slot").distinct())).select("user_id", "slot", "prediction")
+    scores = {(r.user_id, s.slot): s.rating for r in found.collect() for s in r.recommendations}
+    assert len(scores) == 9 and scores == pytest.approx({(r.user_id, r.slot): r.prediction for r in expected.collect()})
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan
+
+
 def test_latest_sessions_are_held_out_without_sorting(spark):
     sessions = spark.sql("""select session_id, user_id, 1 station_id, timestamp_ntz '2025-01-01 00:00:00' + make_dt_interval(0, 0, 0, seconds) created, 1 kwh_total
         from values (1L, 1L, 0.000001), (-9L, 1L, 0.000002), (7L, 1L, 0.000002), (8L, 2L, 0), (9L, 3L, 5), (2L, 3L, 6), (3L, 3L, 4) t(session_id, user_id, seconds)""")
