@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridlytics.operators import panel
 from gridlytics.plans import load_jobs
-from gridlytics.plans.io_jobs import summarise_run
+from gridlytics.plans.io_jobs import run_health_summary, summarise_run
 from gridlytics.plans.lake import Lake
 from gridlytics.sources.audit import RunAudit
 from gridlytics.sources.layers import write_layer
@@ -59,3 +59,10 @@ def test_health_follows_the_stages(spark):
 
     assert status() == "SUCCESS"
     assert status(stage="FAILED") == status(violations=1) == status(degraded=True) == "DEGRADED"
+
+
+def test_one_run_computes_the_panel_once(spark, sf0001, tmp_path, monkeypatch):
+    compute, computed = panel.station_hourly_panel, []
+    monkeypatch.setattr(panel, "station_hourly_panel", lambda *inputs: computed.append(1) or compute(*inputs))
+    row = run_health_summary(spark, sf0001, f"{tmp_path}/run").first()
+    assert len(computed) == 1 and row.stages == 5 and row.written_rows > 0
